@@ -33,6 +33,17 @@ def classify_records(raw: DataFrame, spec: RecordSpec) -> DataFrame:
     return raw.select("*", F.struct(*cols).alias("rec"), reason.alias("reason"))
 
 
+def keep_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows of ``df`` whose boolean column ``flag`` is true, without a filter node.
+
+    A filter on a decoded column would be pushed by the optimizer below any
+    repartition into the scan, and would evaluate the whole decode a second
+    time; emitting each row zero or one times through a generator keeps the
+    decode where it is and computes it once.
+    """
+    return df.select("*", F.explode(F.when(F.col(flag), F.array(F.lit(True)))).alias("__keep")).drop("__keep")
+
+
 def _fail_on(reason: Column, what: str) -> Column:
     return F.when(reason.isNotNull(),
                   F.raise_error(F.concat(F.lit(f"invalid {what}: "), reason))).isNull()
@@ -52,11 +63,15 @@ def decode_records(raw: DataFrame, spec: RecordSpec, on_error: str = "fail",
         raise ValueError(f"on_error must be one of {ON_ERROR}")
     classified = classify_records(raw, spec)
     if on_error == "fail":
-        valid = classified.filter(_fail_on(F.col("reason"), spec.name))
+        flag = _fail_on(F.col("reason"), spec.name)
     else:
-        valid = classified.filter(F.col("reason").isNull())
+        flag = F.col("reason").isNull()
+    valid = keep_where(classified.withColumn("__ok", flag), "__ok")
     out = valid.select("partition", "offset", "timestamp", *[F.col(f"rec.{n}").alias(n) for n in spec.names])
-    return out.dropDuplicates(["partition", "offset"]) if distinct else out
+    # Copies of a record agree in every column, so removing duplicate rows is
+    # removing duplicate (partition, offset) pairs; as a plain distinct it runs
+    # as a hash aggregate with map-side merging.
+    return out.distinct() if distinct else out
 
 
 def quarantined(raw: DataFrame, spec: RecordSpec, known_types_only: bool = False) -> DataFrame:
@@ -70,8 +85,8 @@ def quarantined(raw: DataFrame, spec: RecordSpec, known_types_only: bool = False
     if known_types_only:
         reason = F.coalesce(reason, F.when(
             ~F.col("rec.transactionType").isin(INSERTION, WITHDRAWAL), F.lit("unknown transactionType")))
-    out = (classified.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-           .select("topic", "partition", "offset", "timestamp", "key", "value", "reason"))
+    flagged = classified.withColumn("reason", reason).withColumn("__bad", F.col("reason").isNotNull())
+    out = keep_where(flagged, "__bad").select("topic", "partition", "offset", "timestamp", "key", "value", "reason")
     return out.dropDuplicates(RECORD_ID)
 
 
@@ -115,7 +130,7 @@ def rekey(raw: DataFrame, spec: RecordSpec, field: str) -> DataFrame:
     All valid records pass, whatever their content, so a consumer that
     partitions by key sees every record of one field value together.
     """
-    classified = classify_records(raw, spec).filter(F.col("reason").isNull())
+    classified = keep_where(classify_records(raw, spec).withColumn("__ok", F.col("reason").isNull()), "__ok")
     return (classified.select("partition", "offset", "timestamp",
                               long_to_key(F.col(f"rec.{field}")).alias("key"), "value")
             .dropDuplicates(["partition", "offset"]))
