@@ -65,7 +65,7 @@ def field_value(wrapped: Column, field: Field) -> tuple[Column, Column]:
     if field.kind == "int":
         big = F.try_variant_get(raw, "$", "bigint")
         ok = kind.isin(*_INT_TYPES) & big.between(INT_MIN, INT_MAX)
-        return big.cast("int"), F.coalesce(ok, F.lit(False))
+        return big.try_cast("int"), F.coalesce(ok, F.lit(False))
     if field.kind == "number":
         # Through the decimal text, so the double is the correctly rounded one.
         num = F.try_variant_get(raw, "$", "string").cast("double")
