@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstream.session import checkpoint_root
+
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 # How per-slice totals combine across slices.
 _MERGE = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.sum}
@@ -52,14 +54,25 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], slice_c
     for i, (out, (value, agg)) in enumerate(specs.items()):
         vals[out] = (f"__v{i}", agg)
         base = base.withColumn(f"__v{i}", F.col(value) if isinstance(value, str) else value)
+    # The input is shuffled by (keys, slice) once and checkpointed to the
+    # shared folder: the window and the slice totals both read it, keeping its
+    # partitioning, so the input plan (decoding, de-duplication) runs once.
+    checkpoint_root(df.sparkSession)
+    part = base.repartition(*keys, s).checkpoint(eager=True)
     end = Window.currentRow if inclusive else -1
     w_local = Window.partitionBy(*keys, s).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    local = base.select("*", *[_AGG[agg](v).over(w_local).alias(f"{v}_l") for v, agg in vals.values()])
-    totals = base.groupBy(*keys, s).agg(*[_AGG[agg](v).alias(f"{v}_t") for v, agg in vals.values()])
+    local = part.select("*", *[_AGG[agg](v).over(w_local).alias(f"{v}_l") for v, agg in vals.values()])
+    totals = part.groupBy(*keys, s).agg(*[_AGG[agg](v).alias(f"{v}_t") for v, agg in vals.values()])
     w_prev = Window.partitionBy(*keys).orderBy(s).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(*keys, s, *[_MERGE[agg](f"{v}_t").over(w_prev).alias(f"{v}_b")
                                        for v, agg in vals.values()])
-    joined = local.join(before, [*keys, s])
+    # Null-safe equality: a plain equi-join would make the optimizer add
+    # not-null filters to one side only, and the two uses of the exchange
+    # above would no longer be recognised as the same.
+    b = before.select(*[F.col(c).alias(f"__j_{c}") for c in [*keys, s]],
+                      *[f"{v}_b" for v, _ in vals.values()])
+    cond = [local[c].eqNullSafe(b[f"__j_{c}"]) for c in [*keys, s]]
+    joined = local.join(b, cond).drop(*[f"__j_{c}" for c in [*keys, s]])
     for out, (v, agg) in vals.items():
         joined = joined.withColumn(out, _combine(agg, F.col(f"{v}_b"), F.col(f"{v}_l")))
     drop = [s] + [c for v, _ in vals.values() for c in (v, f"{v}_l", f"{v}_b")]

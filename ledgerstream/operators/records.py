@@ -33,15 +33,16 @@ def classify_records(raw: DataFrame, spec: RecordSpec) -> DataFrame:
     return raw.select("*", F.struct(*cols).alias("rec"), reason.alias("reason"))
 
 
-def keep_where(df: DataFrame, flag: str) -> DataFrame:
-    """Rows of ``df`` whose boolean column ``flag`` is true, without a filter node.
-
-    A filter on a decoded column would be pushed by the optimizer below any
-    repartition into the scan, and would evaluate the whole decode a second
-    time; emitting each row zero or one times through a generator keeps the
-    decode where it is and computes it once.
+def emit_where(df: DataFrame, flag: str, column: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``column`` of the rows whose boolean ``flag`` is true.
+
+    ``column`` leaves through a generator (zero or one copy per row) rather
+    than a filter.  The optimizer would push a filter on a decoded field,
+    such as the not-null condition it infers for a join key, below any
+    repartition into the scan and parse the payload there a second time;
+    a condition on a generator's output stays above the generator.
     """
-    return df.select("*", F.explode(F.when(F.col(flag), F.array(F.lit(True)))).alias("__keep")).drop("__keep")
+    return df.select(*keep, F.explode(F.when(F.col(flag), F.array(F.col(column)))).alias(column))
 
 
 def _fail_on(reason: Column, what: str) -> Column:
@@ -66,7 +67,7 @@ def decode_records(raw: DataFrame, spec: RecordSpec, on_error: str = "fail",
         flag = _fail_on(F.col("reason"), spec.name)
     else:
         flag = F.col("reason").isNull()
-    valid = keep_where(classified.withColumn("__ok", flag), "__ok")
+    valid = emit_where(classified.withColumn("__ok", flag), "__ok", "rec", ["partition", "offset", "timestamp"])
     out = valid.select("partition", "offset", "timestamp", *[F.col(f"rec.{n}").alias(n) for n in spec.names])
     # Copies of a record agree in every column, so removing duplicate rows is
     # removing duplicate (partition, offset) pairs; as a plain distinct it runs
@@ -86,7 +87,7 @@ def quarantined(raw: DataFrame, spec: RecordSpec, known_types_only: bool = False
         reason = F.coalesce(reason, F.when(
             ~F.col("rec.transactionType").isin(INSERTION, WITHDRAWAL), F.lit("unknown transactionType")))
     flagged = classified.withColumn("reason", reason).withColumn("__bad", F.col("reason").isNotNull())
-    out = keep_where(flagged, "__bad").select("topic", "partition", "offset", "timestamp", "key", "value", "reason")
+    out = emit_where(flagged, "__bad", "reason", ["topic", "partition", "offset", "timestamp", "key", "value"])
     return out.dropDuplicates(RECORD_ID)
 
 
@@ -130,7 +131,8 @@ def rekey(raw: DataFrame, spec: RecordSpec, field: str) -> DataFrame:
     All valid records pass, whatever their content, so a consumer that
     partitions by key sees every record of one field value together.
     """
-    classified = keep_where(classify_records(raw, spec).withColumn("__ok", F.col("reason").isNull()), "__ok")
+    flagged = classify_records(raw, spec).withColumn("__ok", F.col("reason").isNull())
+    classified = emit_where(flagged, "__ok", "rec", ["partition", "offset", "timestamp", "value"])
     return (classified.select("partition", "offset", "timestamp",
                               long_to_key(F.col(f"rec.{field}")).alias("key"), "value")
             .dropDuplicates(["partition", "offset"]))
