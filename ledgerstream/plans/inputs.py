@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerstream.operators.ledger import current_profiles, current_statements, join_ledger
 from ledgerstream.operators.records import decode_records, signed_transactions
 from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER, TRANSACTION
-from ledgerstream.session import prepare
+from ledgerstream.session import prepare, run_folder
 from ledgerstream.sources.landed import read_landed
 
 # Settings of the scenario: tumbling windows and the allowed lateness.
@@ -125,3 +125,15 @@ ledger AS (
          s.balance, s.userId, u.address, u.country
   FROM postings p JOIN statements s ON p.accountId = s.id JOIN profiles u ON s.userId = u.id)
 """
+
+
+def write_output(spark: SparkSession, job: str, df: DataFrame, location: str | None = None) -> DataFrame:
+    """Write a job's result as Parquet and return the written table.
+
+    Without ``location`` the result goes to a new run folder under the
+    checkpoint root.  Reading it back cuts the lineage: consumers of the
+    returned DataFrame never recompute the job.
+    """
+    dest = location or f"{run_folder(spark, job)}/output"
+    df.write.parquet(dest)
+    return spark.read.parquet(dest)

@@ -9,6 +9,7 @@ from ledgerstream.operators.joins import interval_join
 from ledgerstream.operators.ledger import (average_amounts, collect_transactions, nest_entities)
 from ledgerstream.operators.ordered import previous_row, running_aggregate, time_slice
 from ledgerstream.plans import inputs
+from ledgerstream.streaming.sinks import UpsertTable
 
 
 def project_users(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,22 +27,13 @@ def latest_account_statements(spark: SparkSession, base_dir: str) -> DataFrame:
     return inputs.statements(spark, base_dir)
 
 
-def user_profile_history(spark: SparkSession, base_dir: str, slice_ms: int = 86_400_000) -> DataFrame:
+def user_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of every profile with the period it was current.
 
     The next version's time comes from a lag in reverse order, sliced by day
     so that an id with very many versions is spread over tasks.
     """
-    u = inputs.users(spark, base_dir)
-    order = ["timestamp", "partition", "offset"]
-    rev = u.select("*", (-F.unix_micros("timestamp")).alias("r_ts"), (-F.col("partition")).alias("r_p"),
-                   (-F.col("offset")).alias("r_o"))
-    nxt = previous_row(rev, ["id"], ["r_ts", "r_p", "r_o"],
-                       F.floor(F.col("r_ts") / F.lit(slice_ms * 1000)).cast("long"), "timestamp", "valid_to")
-    ver = running_aggregate(nxt, ["id"], order, time_slice("timestamp", slice_ms), F.lit(1), "count", "version")
-    return ver.select("id", "version", "partition", "offset", "name", "surname", "address", "age", "country",
-                      F.col("timestamp").alias("valid_from"), "valid_to",
-                      F.col("valid_to").isNull().alias("is_current"))
+    return profile_versions(inputs.users(spark, base_dir))
 
 
 def ledger_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,3 +255,50 @@ SELECT u.partition AS user_partition, u."offset" AS user_offset, a.partition AS
 FROM users u JOIN accounts a ON a.userId = u.id
   AND abs(epoch_ms(a.timestamp) - epoch_ms(u.timestamp)) <= 30000
 JOIN postings t ON t.accountId = a.id AND abs(epoch_ms(t.timestamp) - epoch_ms(a.timestamp)) <= 30000"""
+
+
+def user_entity_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User entities as records to publish: decimal user id key, JSON entity value."""
+    ent = nest_entities(inputs.ledger(spark, base_dir))
+    return ent.select(F.col("id").cast("string").alias("key"), F.to_json(F.struct("id", "address", "accounts"))
+                      .alias("value"))
+
+
+def publish_user_entities(spark: SparkSession, base_dir: str, table: str, batch_id: int) -> DataFrame:
+    """Publish every user's entity into a keyed table; a newer publication replaces a user's entity.
+
+    Each publication is one batch of the table (``batch_id`` increasing);
+    readers keep the newest entity per key.
+    """
+    target = UpsertTable(table, ["key"])
+    target.write_batch(user_entity_records(spark, base_dir), batch_id)
+    return target.read(spark)
+
+
+def merge_profile_history(history: DataFrame, new_users: DataFrame) -> DataFrame:
+    """Merge newly arrived profile records into a profile history table.
+
+    Only the ids with new records are rebuilt: their existing versions and the
+    new records are ordered again, which closes the previous current row
+    and numbers the new versions.  Other ids pass through unchanged.  Writing
+    the result as the table's next version completes the merge.
+    """
+    cols = ["id", "partition", "offset", "name", "surname", "address", "age", "country"]
+    touched = new_users.select("id").distinct()
+    keep = history.join(touched, "id", "left_anti")
+    old = history.join(touched, "id", "left_semi").select(*cols, F.col("valid_from").alias("timestamp"))
+    redo = old.unionByName(new_users.select(*cols, "timestamp")).dropDuplicates(["partition", "offset"])
+    return keep.unionByName(profile_versions(redo))
+
+
+def profile_versions(users: DataFrame, slice_ms: int = 86_400_000) -> DataFrame:
+    """Every profile record as a version with its validity period (see user_profile_history)."""
+    order = ["timestamp", "partition", "offset"]
+    rev = users.select("*", (-F.unix_micros("timestamp")).alias("r_ts"), (-F.col("partition")).alias("r_p"),
+                       (-F.col("offset")).alias("r_o"))
+    nxt = previous_row(rev, ["id"], ["r_ts", "r_p", "r_o"],
+                       F.floor(F.col("r_ts") / F.lit(slice_ms * 1000)).cast("long"), "timestamp", "valid_to")
+    ver = running_aggregate(nxt, ["id"], order, time_slice("timestamp", slice_ms), F.lit(1), "count", "version")
+    return ver.select("id", "version", "partition", "offset", "name", "surname", "address", "age", "country",
+                      F.col("timestamp").alias("valid_from"), "valid_to",
+                      F.col("valid_to").isNull().alias("is_current"))

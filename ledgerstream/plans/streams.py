@@ -7,6 +7,7 @@ under the checkpoint root and returns what the job wrote, as a table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstream.plans import inputs
 from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER
@@ -49,7 +50,7 @@ def verify_balances_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = _paths(spark, "verify_balances_stream")
     jobs.run(jobs.verify_balances(stream_landed(spark, base_dir, "account_records"),
                                   stream_landed(spark, base_dir, "transaction_records"), paths))
-    return UpsertTable(paths.output, ["accountId"]).read(spark).select(
+    return UpsertTable(paths.output, ["key"]).read(spark).select(
         "userId", "accountId", "accountBalance", "transactionsBalance", "passed")
 
 
@@ -101,3 +102,49 @@ SELECT partition, "offset", timestamp, transactionId, accountId, value, transact
 
 BALANCE_CHANGELOG_SQL = inputs.DECODED_VIEWS_SQL + """
 SELECT accountId, sum(signed) AS balance FROM postings GROUP BY accountId"""
+
+
+def country_statistics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics per country and type kept current by streams over all three topics.
+
+    Three checkpointed queries: the users and accounts tables of current
+    records, and per-(account, type) posting totals.  After each batch of
+    postings the statistics are recomputed from those three tables (one row
+    per account, type and user, never per posting) and upserted keyed by
+    ``country:transactionType``.  The final table equals the batch statistics.
+    """
+    root = _paths(spark, "country_statistics_stream").root
+    users_p = jobs.StreamPaths(f"{root}/users")
+    accounts_p = jobs.StreamPaths(f"{root}/accounts")
+    totals_p = jobs.StreamPaths(f"{root}/totals")
+    stats = UpsertTable(f"{root}/statistics", ["key"])
+    jobs.run(jobs.latest_records(stream_landed(spark, base_dir, "user_records"), ORIGINAL_USER, users_p,
+                                 "latest_user_profiles"))
+    jobs.run(jobs.latest_records(stream_landed(spark, base_dir, "account_records"), ACCOUNT, accounts_p,
+                                 "latest_account_statements"))
+
+    def refresh(batch_id: int) -> None:
+        totals = UpsertTable(totals_p.output, ["accountId", "transactionType"]).read(spark)
+        st = UpsertTable(accounts_p.output, ["id"], ["updated_at"]).read(spark)
+        pr = UpsertTable(users_p.output, ["id"], ["updated_at"]).read(spark)
+        if totals is None or st is None or pr is None:
+            return
+        j = (totals.join(st.select(F.col("id").alias("accountId"), "userId"), "accountId")
+             .join(pr.select(F.col("id").alias("userId"), "country"), "userId"))
+        out = j.groupBy("country", "transactionType").agg(
+            (F.sum("amount") / F.sum("postings")).alias("value"))
+        stats.write_batch(out.select(F.concat_ws(":", "country", "transactionType").alias("key"),
+                                     "country", "transactionType", "value"), batch_id)
+
+    jobs.run(jobs.posting_totals(stream_landed(spark, base_dir, "transaction_records"), totals_p, refresh))
+    return stats.read(spark).select("key", "country", "transactionType", "value")
+
+VERIFY_BALANCES_STREAM_SQL = inputs.DECODED_VIEWS_SQL + """,
+nets AS (SELECT accountId, sum(signed) AS net FROM postings GROUP BY accountId)
+SELECT s.userId, n.accountId, s.balance AS accountBalance, n.net AS transactionsBalance,
+       abs(s.balance - n.net) <= 0.01 AS passed
+FROM statements s JOIN nets n ON s.id = n.accountId"""
+
+COUNTRY_STATISTICS_STREAM_SQL = inputs.DECODED_VIEWS_SQL + """
+SELECT country || ':' || transactionType AS key, country, transactionType, avg(value) AS value
+FROM ledger GROUP BY country, transactionType"""

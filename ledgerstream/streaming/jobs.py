@@ -111,12 +111,12 @@ def verify_balances(raw_accounts: DataFrame, raw_transactions: DataFrame, paths:
     agg = a.unionByName(p).groupBy("accountId").agg(
         F.max("stmt").alias("stmt"), F.sum("signed").alias("net"), F.sum("n").alias("n"))
     reports = agg.filter(F.col("stmt").isNotNull() & (F.col("n") > 0)).select(
-        F.col("stmt.userId").alias("userId"), "accountId", F.col("stmt.balance").alias("accountBalance"),
+        F.col("accountId").cast("string").alias("key"), F.col("stmt.userId").alias("userId"), "accountId", F.col("stmt.balance").alias("accountBalance"),
         F.col("net").alias("transactionsBalance"),
         (F.abs(F.col("stmt.balance") - F.col("net")) <= F.lit(tolerance)).alias("passed"))
     return (reports.writeStream.queryName(name).outputMode("update")
             .option("checkpointLocation", paths.checkpoint)
-            .foreachBatch(UpsertTable(paths.output, ["accountId"])).trigger(availableNow=True).start())
+            .foreachBatch(UpsertTable(paths.output, ["key"])).trigger(availableNow=True).start())
 
 
 def latest_records(raw: DataFrame, spec: RecordSpec, paths: StreamPaths, name: str) -> StreamingQuery:
@@ -177,3 +177,25 @@ def window_totals(raw_transactions: DataFrame, paths: StreamPaths, window: str =
             .trigger(availableNow=True).start(paths.output))
 
 
+
+
+def posting_totals(raw_transactions: DataFrame, paths: StreamPaths, on_batch=None,
+                   name: str = "posting_totals") -> StreamingQuery:
+    """Count and unsigned amount per (account, transaction type), upserted after each micro-batch.
+
+    The state is one row per account and type; late postings always count.
+    ``on_batch(batch_id)`` runs after each batch's upsert, for jobs that
+    refresh a result built from the totals.
+    """
+    post = signed_transactions(decoded_stream(raw_transactions, TRANSACTION), "drop")
+    tot = post.groupBy("accountId", "transactionType").agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("value").alias("amount"))
+    table = UpsertTable(paths.output, ["accountId", "transactionType"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch, batch_id)
+        if on_batch is not None:
+            on_batch(batch_id)
+    return (tot.writeStream.queryName(name).outputMode("update")
+            .option("checkpointLocation", paths.checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())

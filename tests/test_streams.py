@@ -43,7 +43,7 @@ def test_balance_stream_equals_batch_in_any_arrival_order(spark, data_dir, tmp_p
         # A new query from the same checkpoint each time: a stop and a resume.
         jobs.run(jobs.verify_balances(read_topic(spark, "a", "files", acc_dir),
                                       read_topic(spark, "t", "files", txn_dir), paths))
-    got = UpsertTable(paths.output, ["accountId"]).read(spark)
+    got = UpsertTable(paths.output, ["key"]).read(spark)
     cols_out = ["userId", "accountId", "accountBalance", "transactionsBalance", "passed"]
     assert _rounded(got, cols_out) == _rounded(balances.verify_balances_latest(spark, folder), cols_out)
 
