@@ -72,7 +72,7 @@ def latest_user_profiles_stream(spark: SparkSession, base_dir: str) -> DataFrame
         "id", "name", "surname", "address", "age", "country", "updated_at")
 
 
-def late_dropped_window_totals(spark: SparkSession, base_dir: str, parts: int = 8) -> DataFrame:
+def late_dropped_window_totals(spark: SparkSession, base_dir: str, parts: int = 4) -> DataFrame:
     """30 s window sums per account from a stream that sees the postings topic grow in ``parts`` steps.
 
     The topic is replayed part by part in offset order; after each part the

@@ -21,14 +21,20 @@ def arrival_part(raw: DataFrame, parts: int) -> DataFrame:
     return j.withColumn("arrival", part.cast("int")).drop("lo", "hi")
 
 
-def replay(raw: DataFrame, folder: str, parts: int, after_each: Callable[[int], None]) -> None:
+def replay(raw: DataFrame, folder: str, parts: int, after_each: Callable[[int], None],
+           staging: str | None = None) -> None:
     """Append the records to ``folder`` part by part, calling ``after_each(i)`` once part ``i`` landed.
 
-    Each part is one write job; between parts the caller runs its stream,
-    so the stream sees the topic grow as it would live.
+    The records are split into parts once, into ``staging`` (a folder next
+    to ``folder`` by default) partitioned by part; each part is then copied
+    into ``folder`` by its own write, and between parts the caller runs its
+    stream, so the stream sees the topic grow as it would live.
     """
-    staged = arrival_part(raw, parts)
+    spark = raw.sparkSession
+    stage = staging or f"{folder.rstrip('/')}.parts"
+    arrival_part(raw, parts).write.partitionBy("arrival").parquet(stage)
     cols = raw.columns
     for i in range(parts):
-        staged.filter(F.col("arrival") == i).select(*cols).write.mode("append").parquet(folder)
+        part = spark.read.parquet(stage).filter(F.col("arrival") == i).select(*cols)
+        part.write.mode("append").parquet(folder)
         after_each(i)
