@@ -119,3 +119,23 @@ def nest_entities(ledger: DataFrame) -> DataFrame:
     per_user = per_account.groupBy("userId").agg(
         F.first("address").alias("address"), F.sort_array(F.collect_list(acct)).alias("accounts"))
     return per_user.select(F.col("userId").alias("id"), "address", "accounts")
+
+
+def project_users(users: DataFrame) -> DataFrame:
+    """Profiles reduced to the fields consumers need: id, address, country (one row per row in)."""
+    keep = [c for c in ("partition", "offset") if c in users.columns]
+    return users.select(*keep, "id", "address", "country")
+
+
+def reduce_pairs(pairs: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Reduce (statement, posting) pairs to one balance report per statement.
+
+    ``pairs`` holds a statement's ``account_partition``, ``account_offset``,
+    ``accountId``, ``userId`` and ``balance`` next to each paired posting's
+    ``signed``.  Grouping by the statement's record id, rather than by account,
+    keeps two statements of one account apart.
+    """
+    per = pairs.groupBy("account_partition", "account_offset", "accountId", "userId", "balance").agg(
+        F.sum("signed").alias("transactionsBalance"))
+    return per.select("userId", "accountId", F.col("balance").alias("accountBalance"), "transactionsBalance",
+                      within(F.col("balance"), F.col("transactionsBalance"), tolerance).alias("passed"))

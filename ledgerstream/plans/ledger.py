@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstream.operators.joins import interval_join
-from ledgerstream.operators.ledger import (average_amounts, collect_transactions, nest_entities)
+from ledgerstream.operators.ledger import average_amounts, collect_transactions, nest_entities
+from ledgerstream.operators.ledger import project_users as project_user_fields
 from ledgerstream.operators.ordered import previous_row, running_aggregate, time_slice
 from ledgerstream.plans import inputs
 from ledgerstream.streaming.sinks import UpsertTable
@@ -14,7 +15,7 @@ from ledgerstream.streaming.sinks import UpsertTable
 
 def project_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid profile record reduced to id, address and country."""
-    return inputs.users(spark, base_dir).select("partition", "offset", "id", "address", "country")
+    return project_user_fields(inputs.users(spark, base_dir))
 
 
 def latest_user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:

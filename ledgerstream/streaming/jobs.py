@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerstream.operators.records import (RECORD_ID, classify_records, decode_records,
                                             signed_transactions)
 from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER, TRANSACTION, RecordSpec
+from ledgerstream.operators.windows import tumble, with_event_time
 from ledgerstream.streaming.sinks import UpsertTable, append_batch
 
 
@@ -164,11 +165,11 @@ def window_totals(raw_transactions: DataFrame, paths: StreamPaths, window: str =
     aggregate does.  Copies are removed within the watermark delay only,
     which keeps the de-duplication state bounded.
     """
-    rec = decode_records(raw_transactions.withWatermark("timestamp", delay)
+    rec = decode_records(with_event_time(raw_transactions, "timestamp", delay)
                          .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]),
                          TRANSACTION, on_error="drop", distinct=False)
     post = signed_transactions(rec, "drop")
-    tot = post.groupBy(F.window("timestamp", window).alias("w"), "accountId").agg(
+    tot = tumble(post, window, "timestamp", "w").groupBy("w", "accountId").agg(
         F.count(F.lit(1)).alias("postings"), F.sum("signed").alias("net"))
     out = tot.select("accountId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                      "postings", "net")

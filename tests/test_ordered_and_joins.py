@@ -92,3 +92,35 @@ def test_window_join_splits_at_window_end(spark):
     got = window_join(a, t, "id", "accountId", 30_000, "at", "tt").collect()
     assert len(got) == 2 and len({r["window_start"] for r in got}) == 1
     assert {r["tt"].second for r in got} == {0, 29}
+
+
+def test_window_theta_join_pairs_any_predicate_within_a_window(spark):
+    from ledgerstream.operators.joins import window_theta_join
+    left = spark.createDataFrame([(1, T0 + dt.timedelta(seconds=s), v) for s, v in ((1, 5), (2, 50), (31, 5))],
+                                 "a long, lt timestamp, lv long")
+    right = spark.createDataFrame([(2, T0 + dt.timedelta(seconds=s), v) for s, v in ((3, 10), (29, 1), (32, 10))],
+                                  "b long, rt timestamp, rv long")
+    got = sorted((r["lv"], r["rv"]) for r in window_theta_join(left, right, F.col("rv") > F.col("lv"), 30_000,
+                                                                "lt", "rt").collect())
+    assert got == [(5, 10), (5, 10)]
+
+
+def test_tumble_and_batch_within(spark):
+    from ledgerstream.operators.windows import batch_within, tumble
+    df = spark.createDataFrame([(1, T0 + dt.timedelta(seconds=s), s) for s in (0, 29, 30, 59, 60)],
+                               "k long, timestamp timestamp, s long")
+    starts = sorted(r["window"]["start"].second for r in tumble(df, "30 seconds").collect())
+    assert starts == [0, 0, 0, 30, 30]
+    lists = sorted(sorted(r["items"]) for r in batch_within(df, "30 seconds", ["k"], F.col("s")).collect())
+    assert lists == [[0, 29], [30, 59], [60]]
+
+
+def test_reduce_pairs_gives_one_report_per_statement(spark):
+    from ledgerstream.operators.ledger import reduce_pairs
+    pairs = spark.createDataFrame([
+        (0, 1, 10, 100, 70.0, 100.0), (0, 1, 10, 100, 70.0, -30.0),
+        (0, 2, 10, 100, 71.0, 100.0), (0, 2, 10, 100, 71.0, -30.0),
+        (1, 5, 11, 100, -20.0, -20.0),
+    ], "account_partition int, account_offset long, accountId long, userId long, balance double, signed double")
+    got = sorted(tuple(r) for r in reduce_pairs(pairs).collect())
+    assert got == [(100, 10, 70.0, 70.0, True), (100, 10, 71.0, 70.0, False), (100, 11, -20.0, -20.0, True)]
