@@ -100,6 +100,26 @@ def join_ledger(profiles: DataFrame, statements: DataFrame, signed: DataFrame) -
             .drop("__aid", "__uid"))
 
 
+def owner_totals(profiles: DataFrame, statements: DataFrame, signed: DataFrame, by: list[str]) -> DataFrame:
+    """Posting count and amount per account and ``by``, joined to the account's owner and country.
+
+    Postings are reduced to one row per (account, ``by``) with partial
+    merging before any join, so both joins see at most one row per account
+    and group, however many postings a hot account has.  Accounts without a
+    current statement or owner profile drop out, as in ``join_ledger``.
+    """
+    per = signed.groupBy("accountId", *by).agg(F.count(F.lit(1)).alias("postings"), F.sum("value").alias("amount"))
+    st = statements.select(F.col("id").alias("accountId"), "userId")
+    pr = profiles.select(F.col("id").alias("userId"), "country")
+    return per.join(st, "accountId").join(pr, "userId")
+
+
+def average_amounts_by_owner(totals: DataFrame, by: list[str]) -> DataFrame:
+    """Count and mean unsigned amount per ``by`` from ``owner_totals`` rows."""
+    agg = totals.groupBy(*by).agg(F.sum("postings").alias("postings"), F.sum("amount").alias("amount"))
+    return agg.select(*by, "postings", (F.col("amount") / F.col("postings")).alias("value"))
+
+
 def average_amounts(ledger: DataFrame, by: list[str]) -> DataFrame:
     """Count and mean unsigned amount per group; every posting weighs the same."""
     return ledger.groupBy(*by).agg(F.count(F.lit(1)).alias("postings"), F.avg("value").alias("value"))

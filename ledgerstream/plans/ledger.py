@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstream.operators.joins import interval_join
-from ledgerstream.operators.ledger import average_amounts, collect_transactions, nest_entities
+from ledgerstream.operators.ledger import (average_amounts_by_owner, collect_transactions, nest_entities,
+                                           owner_totals)
 from ledgerstream.operators.ledger import project_users as project_user_fields
 from ledgerstream.operators.ordered import previous_row, running_aggregate, time_slice
 from ledgerstream.plans import inputs
@@ -45,15 +46,23 @@ def ledger_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def country_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean unsigned posting amount per owner country and transaction type."""
-    stats = average_amounts(inputs.ledger(spark, base_dir), ["country", "transactionType"])
-    return stats.select("country", "transactionType", "value")
+    """Mean unsigned posting amount per owner country and transaction type.
+
+    Postings are summed per account and type before meeting the statements
+    and profiles; the mean is the summed amount over the summed count.
+    """
+    totals = owner_totals(inputs.profiles(spark, base_dir), inputs.statements(spark, base_dir),
+                          inputs.postings(spark, base_dir), ["transactionType"])
+    return average_amounts_by_owner(totals, ["country", "transactionType"]).select(
+        "country", "transactionType", "value")
 
 
 def daily_country_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posting count and mean unsigned amount per UTC day, owner country and transaction type."""
-    led = inputs.ledger(spark, base_dir).withColumn("day", F.to_date("timestamp"))
-    return average_amounts(led, ["day", "country", "transactionType"]).select(
+    post = inputs.postings(spark, base_dir).withColumn("day", F.to_date("timestamp"))
+    totals = owner_totals(inputs.profiles(spark, base_dir), inputs.statements(spark, base_dir), post,
+                          ["day", "transactionType"])
+    return average_amounts_by_owner(totals, ["day", "country", "transactionType"]).select(
         "day", "country", "transactionType", "postings", "value")
 
 
