@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.plans import inputs
-from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER
+from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER, SPEC_BY_TABLE
 from ledgerstream.session import prepare, run_folder
 from ledgerstream.sources.landed import read_landed, stream_landed
 from ledgerstream.sources.replay import replay
@@ -23,6 +23,15 @@ def _paths(spark: SparkSession, job: str) -> jobs.StreamPaths:
     return jobs.StreamPaths(run_folder(prepare(spark), job))
 
 
+def _set_aside(spark: SparkSession, base_dir: str, paths: jobs.StreamPaths, tables: list[str]) -> None:
+    """Stream the unusable records of ``tables`` into the job's quarantine folder."""
+    for t in tables:
+        spec = SPEC_BY_TABLE[t]
+        q = jobs.StreamPaths(f"{paths.root}/set-aside/{t}")
+        jobs.run(jobs.quarantine_stream(stream_landed(spark, base_dir, t), spec, q, f"quarantine_{t}",
+                                        known_types_only=(t == "transaction_records")))
+
+
 def transform_users_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles published as (decimal id key, JSON of id, address, country), one per valid record."""
     paths = _paths(spark, "transform_users_stream")
@@ -48,6 +57,7 @@ def dedup_transactions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def verify_balances_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balance reports kept current by a stream over both topics; the final reports."""
     paths = _paths(spark, "verify_balances_stream")
+    _set_aside(spark, base_dir, paths, ["account_records", "transaction_records"])
     jobs.run(jobs.verify_balances(stream_landed(spark, base_dir, "account_records"),
                                   stream_landed(spark, base_dir, "transaction_records"), paths))
     return UpsertTable(paths.output, ["key"]).read(spark).select(
@@ -118,6 +128,7 @@ def country_statistics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     accounts_p = jobs.StreamPaths(f"{root}/accounts")
     totals_p = jobs.StreamPaths(f"{root}/totals")
     stats = UpsertTable(f"{root}/statistics", ["key"])
+    _set_aside(spark, base_dir, jobs.StreamPaths(root), ["user_records", "account_records", "transaction_records"])
     jobs.run(jobs.latest_records(stream_landed(spark, base_dir, "user_records"), ORIGINAL_USER, users_p,
                                  "latest_user_profiles"))
     jobs.run(jobs.latest_records(stream_landed(spark, base_dir, "account_records"), ACCOUNT, accounts_p,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerstream.operators.records import (RECORD_ID, classify_records, decode_records,
+from ledgerstream.operators.records import (RECORD_ID, classify_records, decode_records, quarantined,
                                             signed_transactions)
 from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER, TRANSACTION, RecordSpec
 from ledgerstream.operators.windows import tumble, with_event_time
@@ -200,3 +200,17 @@ def posting_totals(raw_transactions: DataFrame, paths: StreamPaths, on_batch=Non
     return (tot.writeStream.queryName(name).outputMode("update")
             .option("checkpointLocation", paths.checkpoint)
             .foreachBatch(write).trigger(availableNow=True).start())
+
+
+def quarantine_stream(raw: DataFrame, spec: RecordSpec, paths: StreamPaths, name: str,
+                      known_types_only: bool = False) -> StreamingQuery:
+    """Unusable records of a topic stream, once each and unchanged, appended to the quarantine folder.
+
+    Runs next to a job that decodes the same topic, so that what the job
+    leaves out can be inspected and replayed.  With ``known_types_only``
+    valid postings of an unknown type are set aside too.
+    """
+    bad = quarantined(raw, spec, known_types_only)
+    return (bad.writeStream.queryName(name).outputMode("append")
+            .option("checkpointLocation", f"{paths.root}/quarantine-checkpoint")
+            .format("parquet").trigger(availableNow=True).start(paths.quarantine))

@@ -94,3 +94,32 @@ def test_unwindowed_update_counts_late_postings(spark, tmp_path):
     batches = spark.read.parquet(paths.output).filter("accountId = 1").orderBy("batch").collect()
     assert [r["balance"] for r in batches] == [1.0, 3.0, 7.0, 15.0]
     assert os.path.isdir(paths.checkpoint)
+
+
+def test_transform_users_resumes_without_loss_or_repeats(spark, data_dir, tmp_path):
+    import json
+    from ledgerstream.sources.replay import replay
+    folder = f"{data_dir}/odd"
+    topic = str(tmp_path / "topic")
+    paths = jobs.StreamPaths(str(tmp_path / "run"))
+
+    def catch_up(_):
+        # Each part is read by a new query from the same checkpoint: a stop and a resume.
+        jobs.run(jobs.transform_users(read_topic(spark, "u", "files", topic), paths))
+
+    replay(read_landed(spark, folder, "user_records"), topic, 3, catch_up)
+    out = sorted((r["key"], r["value"]) for r in spark.read.parquet(paths.output).collect())
+    exp = ledger.project_users(spark, folder).collect()
+    assert len(out) == len(exp)
+    assert sorted((k, json.loads(v)["address"]) for k, v in out) == sorted((str(r["id"]), r["address"]) for r in exp)
+    bad = spark.read.parquet(paths.quarantine)
+    assert bad.count() > 0 and bad.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_balance_stream_sets_invalid_records_aside(spark, data_dir):
+    import glob
+    folder = f"{data_dir}/odd"
+    streams.verify_balances_stream(spark, folder)
+    roots = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/verify_balances_stream/*/set-aside/transaction_records/quarantine")
+    reasons = {r["reason"] for p in roots for r in spark.read.parquet(p).select("reason").distinct().collect()}
+    assert "unknown transactionType" in reasons and "tombstone" in reasons
