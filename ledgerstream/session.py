@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpointed intermediates are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (record ids seen, one row per account) lives on disk in
     # RocksDB rather than on the JVM heap, and only changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass":

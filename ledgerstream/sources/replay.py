@@ -7,16 +7,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstream.session import checkpoint_root
+
+
+# Most topic partitions whose offset bounds are broadcast; beyond it the bounds are joined by a shuffle.
+MAX_BROADCAST_PARTITIONS = 100_000
+
 
 def arrival_part(raw: DataFrame, parts: int) -> DataFrame:
     """Add ``arrival``: which of ``parts`` equal offset ranges of its partition a record falls in.
 
     Records arrive in offset order within a topic partition, so part ``i``
     holds what a consumer would have seen in the ``i``-th stretch of the log.
-    The per-partition offset bounds are one row per topic partition.
+    The per-partition offset bounds are one row per topic partition; they are
+    broadcast once counted and found within ``MAX_BROADCAST_PARTITIONS``.
     """
     bounds = raw.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    j = raw.join(F.broadcast(bounds), ["topic", "partition"])
+    checkpoint_root(raw.sparkSession)
+    bounds = bounds.checkpoint(eager=True)
+    small = bounds.count() <= MAX_BROADCAST_PARTITIONS
+    j = raw.join(F.broadcast(bounds) if small else bounds, ["topic", "partition"])
     part = F.floor((F.col("offset") - F.col("lo")) * F.lit(parts) / (F.col("hi") - F.col("lo") + 1))
     return j.withColumn("arrival", part.cast("int")).drop("lo", "hi")
 
