@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.functions.keys import long_to_key
+from ledgerstream.functions.keys import decimal_key, long_to_key
 from ledgerstream.functions.payload import decode_columns
 from ledgerstream.operators.ordered import running_aggregate
-from ledgerstream.schemas import INSERTION, TRANSACTION, WITHDRAWAL, RecordSpec
+from ledgerstream.schemas import INSERTION, WITHDRAWAL, RecordSpec
 
 RECORD_ID = ["topic", "partition", "offset"]
 ON_ERROR = ("fail", "drop")
@@ -118,7 +118,7 @@ def encode_records(df: DataFrame, fields: list[str], key: str, key_format: str =
     if key_format == "long":
         k = long_to_key(key)
     elif key_format == "decimal":
-        k = F.col(key).cast("string")
+        k = decimal_key(key)
     else:
         raise ValueError("key_format must be 'long' or 'decimal'")
     return df.withColumn("__key", k).withColumn("__value", value) \

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerstream.functions.keys import decimal_key
 from ledgerstream.operators.records import (RECORD_ID, classify_records, decode_records, quarantined,
                                             signed_transactions)
 from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER, TRANSACTION, RecordSpec
@@ -64,7 +65,7 @@ def transform_users(raw: DataFrame, paths: StreamPaths, name: str = "transform_u
         c = classify_records(batch, ORIGINAL_USER).persist()
         try:
             ok = c.filter(F.col("reason").isNull())
-            out = ok.select(F.col("rec.id").cast("string").alias("key"),
+            out = ok.select(decimal_key(F.col("rec.id")).alias("key"),
                             F.to_json(F.struct(F.col("rec.id").alias("id"), F.col("rec.address").alias("address"),
                                                F.col("rec.country").alias("country"))).alias("value"))
             append_batch(paths.output)(out, batch_id)

@@ -7,7 +7,6 @@ import json
 import os
 import uuid
 
-from ledgerstream.functions.keys import long_to_key
 from ledgerstream.schemas import ENVELOPE, TOPICS
 
 EPOCH = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -55,5 +54,3 @@ def user(id_: int, country: str = "Norway", address: str = "1, Main Street, Oslo
     # Invented profile for the tests.
     return {"id": id_, "name": "Ana", "surname": "Berg", "address": address, "age": 40, "country": country}
 
-
-__all__ = ["at", "record", "land", "account", "posting", "user", "long_to_key"]

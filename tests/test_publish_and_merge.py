@@ -7,7 +7,6 @@ import json
 from pyspark.sql import functions as F
 
 from ledgerstream.plans import inputs, ledger, streams
-from tests.landing import land, record, user
 
 
 def test_profile_history_merge_equals_history_of_all(spark, data_dir):
