@@ -212,7 +212,7 @@ COUNTRY_STATISTICS_SQL = inputs.DECODED_VIEWS_SQL + """
 SELECT country, transactionType, avg(value) AS value FROM ledger GROUP BY country, transactionType"""
 
 DAILY_COUNTRY_STATISTICS_SQL = inputs.DECODED_VIEWS_SQL + """
-SELECT CAST(timestamp AS DATE) AS day, country, transactionType, count(*) AS postings, avg(value) AS value
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, country, transactionType, count(*) AS postings, avg(value) AS value
 FROM ledger GROUP BY ALL"""
 
 USERS_PER_COUNTRY_SQL = inputs.DECODED_VIEWS_SQL + """
@@ -248,7 +248,7 @@ SELECT p.partition, p."offset", p.accountId, p.transactionId, p.timestamp, o.ope
 FROM postings p JOIN o ON p.accountId = o.id WHERE p.timestamp < o.opened_at"""
 
 TOP_ACCOUNTS_PER_DAY_SQL = inputs.DECODED_VIEWS_SQL + """,
-c AS (SELECT CAST(timestamp AS DATE) AS day, accountId, count(*) AS postings FROM postings GROUP BY ALL)
+c AS (SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, accountId, count(*) AS postings FROM postings GROUP BY ALL)
 SELECT day, CAST(rank AS INTEGER) AS rank, accountId, postings FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY postings DESC, accountId) AS rank FROM c)
 WHERE rank <= 3"""
