@@ -37,3 +37,21 @@ def test_streamed_statistics_equal_batch(spark, data_dir):
     exp = {(r["country"], r["transactionType"]): round(r["value"], 6)
            for r in ledger.country_statistics(spark, folder).collect()}
     assert got == exp
+
+
+def test_staged_topics_equal_decoded_inputs(spark, data_dir, tmp_path):
+    from ledgerstream.plans import records, staging
+    folder = f"{data_dir}/odd"
+    out = str(tmp_path / "staged")
+    staging.stage_topics(spark, folder, out)
+    for table, decode in (("user_records", inputs.users), ("account_records", inputs.accounts),
+                          ("transaction_records", inputs.transactions)):
+        a = sorted(map(tuple, staging.staged(spark, out, table).collect()))
+        b = sorted(map(tuple, decode(spark, folder).collect()))
+        assert a == b
+    q = sorted((r["topic"], r["partition"], r["offset"])
+               for t in ("user_records", "account_records", "transaction_records")
+               for r in staging.quarantined_staged(spark, out, t).collect())
+    # Unknown posting types are valid records here; the quarantine job also sets them aside.
+    expected = records.quarantine_records(spark, folder).filter("reason != 'unknown transactionType'")
+    assert q == sorted((r["topic"], r["partition"], r["offset"]) for r in expected.collect())
