@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerstream.plans import balances, joins, ledger, records, windows
+from ledgerstream.plans import approx, balances, joins, ledger, records, windows
 
 
 def _plan(df) -> str:
@@ -12,21 +12,33 @@ def _plan(df) -> str:
 
 
 BATCH_JOBS = [
-    records.decode_transactions, records.payload_error_counts, records.late_transactions,
-    balances.verify_balances_latest, balances.verify_balances_asof, balances.running_balances,
-    balances.end_of_day_reconciliation, balances.overdraft_events, ledger.country_statistics,
-    ledger.user_entities, ledger.top_accounts_per_day, joins.transactions_with_stated_balance,
-    ledger.ledger_rows_interval,
-    windows.tumbling_volume_30s,
+    records.decode_users, records.decode_accounts, records.decode_transactions, records.quarantine_records,
+    records.payload_error_counts, records.topic_snapshot_stats, records.encode_account_records,
+    records.late_transactions, records.duplicate_transaction_ids,
+    balances.signed_transactions, balances.net_balance_per_account, balances.verify_balances_latest,
+    balances.verify_balances_dedup, balances.statement_reports, balances.running_balances,
+    balances.overdraft_events, balances.end_of_day_reconciliation, balances.statement_delta_check,
+    balances.user_balance_totals, balances.failed_reports_by_country,
+    ledger.project_users, ledger.latest_user_profiles, ledger.latest_account_statements,
+    ledger.user_profile_history, ledger.ledger_rows, ledger.ledger_rows_interval, ledger.country_statistics,
+    ledger.daily_country_statistics, ledger.user_entities, ledger.users_per_country,
+    ledger.account_transaction_lists, ledger.account_activity_summary, ledger.orphan_transactions,
+    ledger.accounts_without_transactions, ledger.accounts_with_unknown_user, ledger.onboarding_latency,
+    ledger.transactions_before_account_open, ledger.top_accounts_per_day,
+    joins.account_transaction_pairs, joins.window_join_accounts_transactions, joins.window_large_withdrawals,
+    joins.withdrawals_exceeding_stated_balance, joins.transactions_with_stated_balance,
+    joins.interval_join_users_accounts, windows.transaction_batches_30s, windows.tumbling_volume_30s,
+    approx.approx_distinct_accounts_by_country, approx.approx_amount_quantiles_by_type,
 ]
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
-def test_no_python_and_no_single_partition(spark, data_dir, job):
+def test_no_python_no_single_partition_no_cross_join(spark, data_dir, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
-    # Nothing funnels a whole table into one task.
+    # Nothing funnels a whole table into one task, and nothing pairs all rows with all rows.
     assert "SinglePartition" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_balance_check_aggregates_before_joining(spark, data_dir):
