@@ -117,3 +117,29 @@ def asof_reports_stream(statements: DataFrame, postings: DataFrame, paths: Strea
     for rows that arrive within the watermark delay.
     """
     return _start(merged_events(statements, postings, delay), "asof", paths, name, tolerance)
+
+
+def window_reports_stream(statements: DataFrame, running: DataFrame, paths: StreamPaths,
+                          window: str = "30 seconds", delay: str = "10 seconds", tolerance: float = 0.01,
+                          name: str = "verify_balances_window") -> StreamingQuery:
+    """Each statement paired with every running balance of its account in the same tumbling window.
+
+    ``running`` is the stream of running balances (``running_balances_stream``
+    output read back as a stream).  Both sides carry a watermark and join on
+    the account and the event-time window itself, so join state is dropped
+    once the watermark passes a window.
+    """
+    a = (statements.withWatermark("timestamp", delay)
+         .select(F.col("partition").alias("account_partition"), F.col("offset").alias("account_offset"),
+                 F.col("id").alias("a_id"), "userId", "balance", F.window("timestamp", window).alias("a_w")))
+    r = (running.withWatermark("timestamp", delay)
+         .select("accountId", F.col("partition").alias("txn_partition"), F.col("offset").alias("txn_offset"),
+                 "runningBalance", F.window("timestamp", window).alias("r_w")))
+    j = a.join(r, (F.col("a_id") == F.col("accountId")) & (F.col("a_w") == F.col("r_w")))
+    out = j.select("account_partition", "account_offset", "txn_partition", "txn_offset",
+                   F.col("a_w.start").alias("window_start"), "userId", "accountId",
+                   F.col("balance").alias("accountBalance"), F.col("runningBalance").alias("transactionsBalance"),
+                   (F.abs(F.col("balance") - F.col("runningBalance")) <= F.lit(tolerance)).alias("passed"))
+    return (out.writeStream.queryName(name).outputMode("append")
+            .option("checkpointLocation", paths.checkpoint).format("parquet")
+            .trigger(availableNow=True).start(paths.output))
