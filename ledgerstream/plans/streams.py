@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.plans import inputs
-from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER, SPEC_BY_TABLE
+from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER
 from ledgerstream.session import prepare, run_folder
 from ledgerstream.sources.landed import read_landed, stream_landed
 from ledgerstream.sources.replay import replay
@@ -24,12 +24,9 @@ def _paths(spark: SparkSession, job: str) -> jobs.StreamPaths:
 
 
 def _set_aside(spark: SparkSession, base_dir: str, paths: jobs.StreamPaths, tables: list[str]) -> None:
-    """Stream the unusable records of ``tables`` into the job's quarantine folder."""
-    for t in tables:
-        spec = SPEC_BY_TABLE[t]
-        q = jobs.StreamPaths(f"{paths.root}/set-aside/{t}")
-        jobs.run(jobs.quarantine_stream(stream_landed(spark, base_dir, t), spec, q, f"quarantine_{t}",
-                                        known_types_only=(t == "transaction_records")))
+    """Stream the unusable records of ``tables`` into the job's quarantine folder, in one query."""
+    raws = {t: stream_landed(spark, base_dir, t) for t in tables}
+    jobs.run(jobs.quarantine_stream(raws, jobs.StreamPaths(f"{paths.root}/set-aside"), "quarantine"))
 
 
 def transform_users_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerstream.functions.keys import decimal_key
-from ledgerstream.operators.records import (RECORD_ID, classify_records, decode_records, quarantined,
+from ledgerstream.functions.payload import decode_columns
+from ledgerstream.operators.records import (RECORD_ID, classify_records, decode_records, emit_where,
                                             signed_transactions)
-from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER, TRANSACTION, RecordSpec
+from ledgerstream.schemas import (ACCOUNT, INSERTION, ORIGINAL_USER, SPEC_BY_TABLE, TRANSACTION, WITHDRAWAL,
+                                  RecordSpec)
 from ledgerstream.operators.windows import tumble, with_event_time
 from ledgerstream.streaming.sinks import UpsertTable, append_batch
 
@@ -203,15 +205,35 @@ def posting_totals(raw_transactions: DataFrame, paths: StreamPaths, on_batch=Non
             .foreachBatch(write).trigger(availableNow=True).start())
 
 
-def quarantine_stream(raw: DataFrame, spec: RecordSpec, paths: StreamPaths, name: str,
-                      known_types_only: bool = False) -> StreamingQuery:
-    """Unusable records of a topic stream, once each and unchanged, appended to the quarantine folder.
+def quarantine_stream(raws: dict[str, DataFrame], paths: StreamPaths, name: str = "quarantine",
+                      known_types_only: bool = True) -> StreamingQuery:
+    """Unusable records of several topic streams, once each and unchanged, in one quarantine folder.
 
-    Runs next to a job that decodes the same topic, so that what the job
-    leaves out can be inspected and replayed.  With ``known_types_only``
-    valid postings of an unknown type are set aside too.
+    ``raws`` maps a landed table name (which fixes the record schema) to its
+    raw stream.  The streams are tagged with their table and merged into one
+    query; each record is judged by its own table's schema.  With
+    ``known_types_only`` valid postings of an unknown type are set aside too.
+    Runs next to the jobs that decode the same topics, so that what they
+    leave out can be inspected and replayed.
     """
-    bad = quarantined(raw, spec, known_types_only)
+    tagged = [raw.withColumn("__table", F.lit(table)) for table, raw in raws.items()]
+    merged = tagged[0]
+    for t in tagged[1:]:
+        merged = merged.unionByName(t)
+    # Copies go first: the shuffle by record id also spreads the decoding
+    # over all tasks instead of the few that scan each file.
+    merged = merged.dropDuplicates(RECORD_ID)
+    reason = None
+    for table in raws:
+        spec = SPEC_BY_TABLE[table]
+        cols, why = decode_columns(F.col("value"), spec)
+        if known_types_only and spec is TRANSACTION:
+            kind = [c for c, f in zip(cols, spec.fields) if f.name == "transactionType"][0]
+            why = F.coalesce(why, F.when(~kind.isin(INSERTION, WITHDRAWAL), F.lit("unknown transactionType")))
+        hit = F.col("__table") == F.lit(table)
+        reason = F.when(hit, why) if reason is None else reason.when(hit, why)
+    flagged = merged.withColumn("reason", reason).withColumn("__bad", F.col("reason").isNotNull())
+    bad = emit_where(flagged, "__bad", "reason", ["topic", "partition", "offset", "timestamp", "key", "value"])
     return (bad.writeStream.queryName(name).outputMode("append")
             .option("checkpointLocation", f"{paths.root}/quarantine-checkpoint")
             .format("parquet").trigger(availableNow=True).start(paths.quarantine))

@@ -120,6 +120,8 @@ def test_balance_stream_sets_invalid_records_aside(spark, data_dir):
     import glob
     folder = f"{data_dir}/odd"
     streams.verify_balances_stream(spark, folder)
-    roots = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/verify_balances_stream/*/set-aside/transaction_records/quarantine")
-    reasons = {r["reason"] for p in roots for r in spark.read.parquet(p).select("reason").distinct().collect()}
-    assert "unknown transactionType" in reasons and "tombstone" in reasons
+    roots = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/verify_balances_stream/*/set-aside/quarantine")
+    got = {(r["topic"], r["reason"]) for p in roots for r in spark.read.parquet(p).select("topic", "reason")
+           .distinct().collect()}
+    assert ("bank.ledger-postings", "unknown transactionType") in got
+    assert ("bank.account-balances", "tombstone") in got
