@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerstream.plans import inputs
 from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER
@@ -23,10 +24,10 @@ def _paths(spark: SparkSession, job: str) -> jobs.StreamPaths:
     return jobs.StreamPaths(run_folder(prepare(spark), job))
 
 
-def _set_aside(spark: SparkSession, base_dir: str, paths: jobs.StreamPaths, tables: list[str]) -> None:
-    """Stream the unusable records of ``tables`` into the job's quarantine folder, in one query."""
+def _set_aside(spark: SparkSession, base_dir: str, paths: jobs.StreamPaths, tables: list[str]) -> StreamingQuery:
+    """Start streaming the unusable records of ``tables`` into the job's quarantine folder, in one query."""
     raws = {t: stream_landed(spark, base_dir, t) for t in tables}
-    jobs.run(jobs.quarantine_stream(raws, jobs.StreamPaths(f"{paths.root}/set-aside"), "quarantine"))
+    return jobs.quarantine_stream(raws, jobs.StreamPaths(f"{paths.root}/set-aside"), "quarantine")
 
 
 def transform_users_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,9 +55,10 @@ def dedup_transactions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def verify_balances_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balance reports kept current by a stream over both topics; the final reports."""
     paths = _paths(spark, "verify_balances_stream")
-    _set_aside(spark, base_dir, paths, ["account_records", "transaction_records"])
-    jobs.run(jobs.verify_balances(stream_landed(spark, base_dir, "account_records"),
-                                  stream_landed(spark, base_dir, "transaction_records"), paths))
+    jobs.run_all([
+        _set_aside(spark, base_dir, paths, ["account_records", "transaction_records"]),
+        jobs.verify_balances(stream_landed(spark, base_dir, "account_records"),
+                             stream_landed(spark, base_dir, "transaction_records"), paths)])
     return UpsertTable(paths.output, ["key"]).read(spark).select(
         "userId", "accountId", "accountBalance", "transactionsBalance", "passed")
 
@@ -125,11 +127,14 @@ def country_statistics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     accounts_p = jobs.StreamPaths(f"{root}/accounts")
     totals_p = jobs.StreamPaths(f"{root}/totals")
     stats = UpsertTable(f"{root}/statistics", ["key"])
-    _set_aside(spark, base_dir, jobs.StreamPaths(root), ["user_records", "account_records", "transaction_records"])
-    jobs.run(jobs.latest_records(stream_landed(spark, base_dir, "user_records"), ORIGINAL_USER, users_p,
-                                 "latest_user_profiles"))
-    jobs.run(jobs.latest_records(stream_landed(spark, base_dir, "account_records"), ACCOUNT, accounts_p,
-                                 "latest_account_statements"))
+    # Profiles, statements and the set-aside run side by side; the totals
+    # query then refreshes the statistics from complete tables.
+    jobs.run_all([
+        _set_aside(spark, base_dir, jobs.StreamPaths(root), ["user_records", "account_records", "transaction_records"]),
+        jobs.latest_records(stream_landed(spark, base_dir, "user_records"), ORIGINAL_USER, users_p,
+                            "latest_user_profiles"),
+        jobs.latest_records(stream_landed(spark, base_dir, "account_records"), ACCOUNT, accounts_p,
+                            "latest_account_statements")])
 
     def refresh(batch_id: int) -> None:
         totals = UpsertTable(totals_p.output, ["accountId", "transactionType"]).read(spark)

@@ -52,6 +52,13 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def run_all(queries: list[StreamingQuery]) -> list[StreamingQuery]:
+    """Wait for several queries that were started together, as they would run side by side."""
+    for q in queries:
+        run(q)
+    return queries
+
+
 def decoded_stream(raw: DataFrame, spec: RecordSpec) -> DataFrame:
     """Valid records of a topic stream, each record id once (the state holds the ids seen)."""
     return decode_records(raw.dropDuplicates(RECORD_ID), spec, on_error="drop", distinct=False)
