@@ -81,7 +81,7 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
 
 
 def asof_join(events: DataFrame, changes: DataFrame, event_key: str, change_key: str,
-              carry: list[str], slice_ms: int = 3_600_000, prefix: str = "stated_",
+              carry: list[str], slice_ms: int = 600_000, prefix: str = "stated_",
               order: tuple[str, str, str] = ("timestamp", "partition", "offset")) -> DataFrame:
     """Each event with the newest change of its key at or before its time (inner).
 
