@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerstream.plans import inputs
 from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER
@@ -20,6 +21,10 @@ from ledgerstream.streaming import jobs
 from ledgerstream.streaming.sinks import UpsertTable
 
 
+def _schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
 def _paths(spark: SparkSession, job: str) -> jobs.StreamPaths:
     return jobs.StreamPaths(run_folder(prepare(spark), job))
 
@@ -41,14 +46,17 @@ def balance_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The compacted changelog of signed posting balances per account."""
     paths = _paths(spark, "balance_changelog")
     jobs.run(jobs.balance_changelog(stream_landed(spark, base_dir, "transaction_records"), paths))
-    return UpsertTable(paths.output, ["accountId"]).read(spark).select("accountId", "balance")
+    return UpsertTable(paths.output, ["accountId"], schema=_schema("accountId long, balance double")).read(spark) \
+        .select("accountId", "balance")
 
 
 def dedup_transactions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first record of every transactionId, after streaming all postings."""
     paths = _paths(spark, "dedup_transactions_stream")
     jobs.run(jobs.dedup_transactions(stream_landed(spark, base_dir, "transaction_records"), paths))
-    return UpsertTable(paths.output, ["transactionId"]).read(spark).select(
+    cols = ("partition int, offset long, timestamp timestamp, transactionId long, accountId long, value double, "
+            "transactionType string")
+    return UpsertTable(paths.output, ["transactionId"], schema=_schema(cols)).read(spark).select(
         "partition", "offset", "timestamp", "transactionId", "accountId", "value", "transactionType")
 
 
@@ -59,7 +67,8 @@ def verify_balances_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         _set_aside(spark, base_dir, paths, ["account_records", "transaction_records"]),
         jobs.verify_balances(stream_landed(spark, base_dir, "account_records"),
                              stream_landed(spark, base_dir, "transaction_records"), paths)])
-    return UpsertTable(paths.output, ["key"]).read(spark).select(
+    cols = "key string, userId long, accountId long, accountBalance double, transactionsBalance double, passed boolean"
+    return UpsertTable(paths.output, ["key"], schema=_schema(cols)).read(spark).select(
         "userId", "accountId", "accountBalance", "transactionsBalance", "passed")
 
 
@@ -68,7 +77,8 @@ def latest_account_statements_stream(spark: SparkSession, base_dir: str) -> Data
     paths = _paths(spark, "latest_account_statements_stream")
     jobs.run(jobs.latest_records(stream_landed(spark, base_dir, "account_records"), ACCOUNT, paths,
                                  "latest_account_statements"))
-    return UpsertTable(paths.output, ["id"], ["updated_at"]).read(spark).select(
+    cols = "id long, userId long, balance double, updated_at timestamp"
+    return UpsertTable(paths.output, ["id"], ["updated_at"], _schema(cols)).read(spark).select(
         "id", "userId", "balance", "updated_at")
 
 
@@ -77,7 +87,9 @@ def latest_user_profiles_stream(spark: SparkSession, base_dir: str) -> DataFrame
     paths = _paths(spark, "latest_user_profiles_stream")
     jobs.run(jobs.latest_records(stream_landed(spark, base_dir, "user_records"), ORIGINAL_USER, paths,
                                  "latest_user_profiles"))
-    return UpsertTable(paths.output, ["id"], ["updated_at"]).read(spark).select(
+    cols = ("id long, name string, surname string, address string, age int, country string, "
+            "updated_at timestamp")
+    return UpsertTable(paths.output, ["id"], ["updated_at"], _schema(cols)).read(spark).select(
         "id", "name", "surname", "address", "age", "country", "updated_at")
 
 
@@ -99,7 +111,8 @@ def late_dropped_window_totals(spark: SparkSession, base_dir: str, parts: int =
         jobs.run(jobs.window_totals(stream, paths))
 
     replay(raw, topic_dir, parts, catch_up)
-    return spark.read.parquet(paths.output).select(
+    cols = "accountId long, window_start timestamp, window_end timestamp, postings long, net double"
+    return spark.read.schema(_schema(cols)).parquet(paths.output).select(
         "accountId", "window_start", "window_end", "postings", "net")
 
 
@@ -126,7 +139,8 @@ def country_statistics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     users_p = jobs.StreamPaths(f"{root}/users")
     accounts_p = jobs.StreamPaths(f"{root}/accounts")
     totals_p = jobs.StreamPaths(f"{root}/totals")
-    stats = UpsertTable(f"{root}/statistics", ["key"])
+    stats = UpsertTable(f"{root}/statistics", ["key"],
+                        schema=_schema("key string, country string, transactionType string, value double"))
     # Profiles, statements and the set-aside run side by side; the totals
     # query then refreshes the statistics from complete tables.
     jobs.run_all([

@@ -42,9 +42,10 @@ def replay(raw: DataFrame, folder: str, parts: int, after_each: Callable[[int],
     """
     spark = raw.sparkSession
     stage = staging or f"{folder.rstrip('/')}.parts"
-    arrival_part(raw, parts).write.partitionBy("arrival").parquet(stage)
+    staged = arrival_part(raw, parts)
+    staged.write.partitionBy("arrival").parquet(stage)
     cols = raw.columns
     for i in range(parts):
-        part = spark.read.parquet(stage).filter(F.col("arrival") == i).select(*cols)
+        part = spark.read.schema(staged.schema).parquet(stage).filter(F.col("arrival") == i).select(*cols)
         part.write.mode("append").parquet(folder)
         after_each(i)

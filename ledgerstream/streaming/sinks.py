@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class UpsertTable:
-    def __init__(self, path: str, keys: list[str], newest_by: list[str] | None = None):
+    def __init__(self, path: str, keys: list[str], newest_by: list[str] | None = None,
+                 schema: StructType | None = None):
         self.path = path.rstrip("/")
         self.keys = keys
         self.newest_by = newest_by
+        self.schema = schema
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's changed rows; idempotent per batch id."""
@@ -27,12 +30,16 @@ class UpsertTable:
         self.write_batch(df, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: one row per key."""
+        """The current table: one row per key.
+
+        A table that no batch has written yet reads as empty when its schema
+        was given, and as None otherwise.
+        """
         try:
             df = spark.read.parquet(self.path)
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
+                return None if self.schema is None else spark.createDataFrame([], self.schema)
             raise
         cols = [c for c in df.columns if c != "batch"]
         rest = [c for c in cols if c not in self.keys]
