@@ -1,4 +1,4 @@
-"""Generated ledgers in the shapes of the original scenario, checked against plain Python.
+"""Generated small ledgers, checked against plain Python.
 
 Everything here is invented for the tests: a fixed seed draws 1-10 users,
 1-10 accounts per user and 1-10 postings per account, with unique ids.
