@@ -43,6 +43,7 @@ def test_encode_then_decode_gives_the_rows_back(spark, tmp_path):
 
 
 def test_compaction_keeps_newest_per_key_and_drops_tombstoned_keys(spark, tmp_path):
+    # Records made up for the test, one of them deliberately broken.
     t = "account_records"
     rows = [
         record(t, account(1, 1, 1.0), 10, 1, key=1),
@@ -60,6 +61,7 @@ def test_compaction_keeps_newest_per_key_and_drops_tombstoned_keys(spark, tmp_pa
 
 
 def test_rekey_and_quarantine_split_the_records(spark, tmp_path):
+    # Postings made up for the test, with a deliberately broken payload and a tombstone.
     t = "transaction_records"
     rows = [
         record(t, posting(1, 77, 5.0, "Insertion"), 1, 1, key=1),
@@ -76,6 +78,7 @@ def test_rekey_and_quarantine_split_the_records(spark, tmp_path):
 
 
 def test_decode_fails_on_invalid_by_default(spark, tmp_path):
+    # A deliberately broken payload, made up for the test.
     folder = land(spark, str(tmp_path), {"account_records": [record("account_records", "{bad", 1, 1, raw=True)]})
     with pytest.raises(Exception, match="invalid account"):
         decode_records(read_landed(spark, folder, "account_records"), ACCOUNT).collect()

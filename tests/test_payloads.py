@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerstream.functions.payload import decode_columns
 from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER, SPEC_BY_TABLE, TRANSACTION
 
+# Payloads made up for the tests, many of them deliberately broken.
 ACCOUNT_CASES = [
     ('{"id":1,"userId":2,"balance":3}', (1, 2, 3.0)),
     ('{"id":1,"userId":2,"balance":3.5,"x":0}', (1, 2, 3.5)),
@@ -63,6 +64,7 @@ def test_tombstone_reason(spark):
 
 
 def test_user_strings_and_ints(spark):
+    # An invented profile, then deliberately broken variants of it.
     good = {"id": 7, "name": "Zoë", "surname": "O'Neil", "address": " 1, Rua, S̃ao\nPaulo ", "age": 2147483647,
             "country": "São Tomé"}
     cases = [
@@ -83,6 +85,7 @@ def test_user_strings_and_ints(spark):
 
 
 def test_invalid_utf8_is_rejected(spark):
+    # Deliberately corrupted bytes, made up for the test.
     (row, reason), = _decode(spark, TRANSACTION, [b'{"transactionId":1,"accountId":2,"value":3,'
                                                   b'"transactionType":"\xff"}'])
     assert row is None and reason == "malformed"
