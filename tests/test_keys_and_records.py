@@ -91,3 +91,19 @@ def test_publish_refuses_existing_folder_and_lands_all(spark, tmp_path):
     assert spark.read.parquet(dest).count() == 1
     with pytest.raises(FileExistsError):
         publish_table(df, "t", "files", dest)
+
+
+def test_write_topic_round_trip(spark, tmp_path):
+    from ledgerstream.sources.topics import read_topic, write_topic
+    from ledgerstream.streaming.jobs import run
+    rows = [record("account_records", account(i, i + 100, float(i)), i, i, key=i) for i in range(5)]
+    folder = land(spark, str(tmp_path), {"account_records": rows})
+    src_dir = str(tmp_path / "src")
+    read_landed(spark, folder, "account_records").write.parquet(src_dir)
+    stream = read_topic(spark, "bank.account-balances", "files", src_dir)
+    keyed = encode_records(decode_records(stream, ACCOUNT, "drop", distinct=False),
+                           ["id", "userId", "balance"], "id", "decimal").select("key", "value")
+    out = str(tmp_path / "out")
+    run(write_topic(keyed, "statements", "write_statements", str(tmp_path / "ckpt"), "files", out))
+    got = sorted((r["key"], json.loads(r["value"])["userId"], r["topic"]) for r in spark.read.parquet(out).collect())
+    assert got == [(str(i), i + 100, "statements") for i in range(5)]
