@@ -107,3 +107,23 @@ def test_write_topic_round_trip(spark, tmp_path):
     run(write_topic(keyed, "statements", "write_statements", str(tmp_path / "ckpt"), "files", out))
     got = sorted((r["key"], json.loads(r["value"])["userId"], r["topic"]) for r in spark.read.parquet(out).collect())
     assert got == [(str(i), i + 100, "statements") for i in range(5)]
+
+
+def test_failed_publish_leaves_no_output(spark, tmp_path):
+    import os
+    bad = spark.range(10).select(F.lit(b"k").alias("key"),
+                                 F.when(F.col("id") == 7, F.raise_error(F.lit("load failed")))
+                                 .otherwise(F.lit("v")).alias("value"))
+    dest = str(tmp_path / "never")
+    with pytest.raises(Exception, match="load failed"):
+        publish_table(bad, "t", "files", dest)
+    assert not os.path.exists(dest)
+
+
+def test_snapshot_reads_an_envelope_folder(spark, tmp_path):
+    from ledgerstream.sources.topics import snapshot_topic
+    rows = [record("transaction_records", posting(i, 1, 2.0, "Insertion"), i, i, key=i) for i in range(3)]
+    folder = land(spark, str(tmp_path), {"transaction_records": rows})
+    snap = snapshot_topic(spark, "bank.ledger-postings", "files", f"{folder}/transaction_records.parquet")
+    assert sorted(r["offset"] for r in snap.collect()) == [0, 1, 2]
+    assert snap.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
