@@ -42,9 +42,9 @@ PATTERNS: dict[str, re.Pattern] = {
     "secret": re.compile(r"(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)([^\s\"',;]{6,200})"),
     "access_key": re.compile(r"(?<![A-Za-z0-9])(?:AKIA|ASIA)([A-Z0-9]{16})(?![A-Za-z0-9])"),
     "address": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"),
-    "card": re.compile(r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d)"),
+    "card": re.compile(r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w]|-\d)"),
     "social_security": re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d]|-\d)"),
-    "phone": re.compile(r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"),
+    "phone": re.compile(r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{2,4}(?:[ .-]?\d{2,4}){1,4})|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"),
     "person": re.compile(r"(" + "|".join(sorted(_GROUP, key=len, reverse=True)) + r") ((?!\s)(?=[^\W\d_])[A-ZÀ-ÞА-Я][^\W\d_]{1,40}(?:[-'][A-ZÀ-ÞА-Я][^\W\d_]{1,40})?)(?![^\W_])"),
 }
 #: A kind is only looked for in texts that hold one of these.
@@ -176,28 +176,34 @@ def _with_case_of(text: str, new: str) -> str:
     return "".join(n.upper() if c.isupper() else n for c, n in zip(text, new, strict=True))
 
 
+def _spliced(text: str, spans: list[tuple[int, int, str]]) -> str:
+    parts, at = [], 0
+    for start, end, new in sorted(spans):
+        parts += [text[at:start], new]
+        at = end
+    return "".join([*parts, text[at:]])
+
+
 def replace_entities(text: str | None, surrogates: Surrogates) -> tuple[str | None, list[tuple[str, str, str]]]:
     """The text with surrogates, and (kind, entity, surrogate) of what was replaced."""
     found: list[tuple[str, str, str]] = []
     if not text:
         return text, found
     spans: list[tuple[int, int, str]] = []
-    taken = bytearray()
     digits = re.search(r"\d", text) is not None
+    # What is left to look at: entities that have their surrogate are blanked out.
+    rest = text
 
     def claim(start: int, end: int, kind: str, new: str) -> None:
-        nonlocal taken
-        taken = taken or bytearray(len(text))
-        if new != text[start:end] and not any(taken[start:end]):
-            taken[start:end] = b"\1" * (end - start)
+        if new != text[start:end]:
             spans.append((start, end, new))
             found.append((kind, text[start:end], new))
 
     for kind, pattern in PATTERNS.items():
         if (kind in SIGNS and not any(s in text for s in SIGNS[kind])) or (kind in ("address", "card", "social_security", "phone") and not digits):
             continue
-        people = {}
-        for m in pattern.finditer(text):
+        people, before = {}, len(spans)
+        for m in pattern.finditer(rest):
             if kind == "email":
                 claim(*m.span(), kind, surrogates.email(m[0]))
             elif kind in ("secret", "access_key"):
@@ -216,13 +222,11 @@ def replace_entities(text: str | None, surrogates: Surrogates) -> tuple[str | No
                 claim(*m.span(1), "given_name", surrogates.given_name(m[1]))
         # A person who was named in full is often named by surname alone elsewhere.
         if people:
-            for m in re.finditer(r"(?<!\w)(?:" + "|".join(map(re.escape, people)) + r")(?!\w)", text):
+            for m in re.finditer(r"(?<!\w)(?:" + "|".join(map(re.escape, people)) + r")(?!\w)", rest):
                 claim(*m.span(), "surname", people[m[0]])
-    parts, at = [], 0
-    for start, end, new in sorted(spans):
-        parts += [text[at:start], new]
-        at = end
-    return "".join([*parts, text[at:]]), found
+        if len(spans) > before:
+            rest = _spliced(rest, [(start, end, "\0" * (end - start)) for start, end, _ in spans[before:]])
+    return _spliced(text, spans), found
 
 
 _made: dict[str, Surrogates] = {}
