@@ -17,7 +17,7 @@ DIRECT = Tokenizer.from_file(PATH)
 ENCODER = packing.WordEncoder(PATH)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=1500, deadline=None)
 @given(st.text(alphabet=st.one_of(st.sampled_from(" \n\t\r\x0b\x0c\x1c\x85  ́'sS<|endoftext|>eİß한"), st.characters(exclude_categories=["Cs"])), max_size=60))
 def test_ids_equal_direct_encoding(text):
     assert np.frombuffer(ENCODER.encode([text])[0], "<u4").tolist() == DIRECT.encode(text, add_special_tokens=False).ids
