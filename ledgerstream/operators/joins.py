@@ -64,16 +64,17 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
                   left_time: str, right_time: str, lower_ms: int, upper_ms: int) -> DataFrame:
     """Pairs with equal keys and ``lower_ms <= right_time - left_time <= upper_ms`` (both ends in).
 
-    The left side gets a time bucket of the bound's width; each right row is
+    The right side gets a time bucket of the bound's width; each left row is
     sent to the (at most three) buckets its range can meet, and the exact
-    bound is checked after the equi-join on (key, bucket).
+    bound is checked after the equi-join on (key, bucket).  The smaller table
+    belongs on the left, as its rows are the ones copied.
     """
     width = max(abs(lower_ms), abs(upper_ms), 1)
-    lb = left.withColumn("__b", time_slice(left_time, width))
-    rt = F.unix_millis(F.col(right_time))
-    first = F.floor((rt - F.lit(upper_ms)) / F.lit(width)).cast("long")
-    last = F.floor((rt - F.lit(lower_ms)) / F.lit(width)).cast("long")
-    rb = right.withColumn("__rb", F.explode(F.sequence(first, last)))
+    rb = right.withColumn("__rb", time_slice(right_time, width))
+    lt = F.unix_millis(F.col(left_time))
+    first = F.floor((lt + F.lit(lower_ms)) / F.lit(width)).cast("long")
+    last = F.floor((lt + F.lit(upper_ms)) / F.lit(width)).cast("long")
+    lb = left.withColumn("__b", F.explode(F.sequence(first, last)))
     gap = F.unix_millis(rb[right_time]) - F.unix_millis(lb[left_time])
     cond = ((lb[left_key] == rb[right_key]) & (lb["__b"] == rb["__rb"])
             & (gap >= F.lit(lower_ms)) & (gap <= F.lit(upper_ms)))

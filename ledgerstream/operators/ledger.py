@@ -68,12 +68,14 @@ def balance_report(statements: DataFrame, nets: DataFrame, tolerance: float = 0.
 def running_balances(signed: DataFrame, slice_ms: int = 600_000) -> DataFrame:
     """Balance of each account after every posting, in (timestamp, partition, offset) order.
 
-    Adds ``runningBalance`` and the 1-based position ``seq``.  Each account's
+    Adds ``runningBalance``, the balance before it (``previousBalance``, null at
+    an account's first posting) and the 1-based position ``seq``.  Each account's
     history is cut into ``slice_ms`` time slices so that an account holding a
     large share of all postings is spread over many tasks.
     """
     return running_aggregates(signed, ["accountId"], RECORD_ORDER, time_slice("timestamp", slice_ms),
-                              {"runningBalance": ("signed", "sum"), "seq": (F.lit(1), "count")})
+                              {"runningBalance": ("signed", "sum"), "previousBalance": ("signed", "sum", False),
+                               "seq": (F.lit(1), "count")})
 
 
 def collect_transactions(signed: DataFrame) -> DataFrame:
@@ -89,15 +91,18 @@ def collect_transactions(signed: DataFrame) -> DataFrame:
 def join_ledger(profiles: DataFrame, statements: DataFrame, signed: DataFrame) -> DataFrame:
     """One row per posting with its account's current statement and its owner's current profile.
 
-    Postings are joined to the per-account statements first (both sides keyed
-    by account) and the result to the per-user profiles; the two dimension
-    tables have one row per key, so only the posting side is large.
+    Accounts meet their owners first, so postings are shuffled once.  Both
+    sides of that last join are shuffled for it alone, which lets adaptive
+    execution split an account with a large share of all postings.
     """
-    st = statements.select(F.col("id").alias("__aid"), "balance", "userId")
-    pr = profiles.select(F.col("id").alias("__uid"), "address", "country")
-    return (signed.join(st, signed["accountId"] == st["__aid"])
-            .join(pr, F.col("userId") == pr["__uid"])
-            .drop("__aid", "__uid"))
+    return signed.join(owned_accounts(profiles, statements), "accountId")
+
+
+def owned_accounts(profiles: DataFrame, statements: DataFrame) -> DataFrame:
+    """One row per account with a current statement and an owner: accountId, balance, userId, address, country."""
+    st = statements.select(F.col("id").alias("accountId"), "balance", "userId")
+    pr = profiles.select(F.col("id").alias("userId"), "address", "country")
+    return st.join(pr, "userId").select("accountId", "balance", "userId", "address", "country")
 
 
 def owner_totals(profiles: DataFrame, statements: DataFrame, signed: DataFrame, by: list[str]) -> DataFrame:
@@ -125,16 +130,15 @@ def average_amounts(ledger: DataFrame, by: list[str]) -> DataFrame:
     return ledger.groupBy(*by).agg(F.count(F.lit(1)).alias("postings"), F.avg("value").alias("value"))
 
 
-def nest_entities(ledger: DataFrame) -> DataFrame:
+def nest_entities(profiles: DataFrame, statements: DataFrame, signed: DataFrame) -> DataFrame:
     """One row per user: its accounts by id, each with its postings by (transactionId, value, type).
 
-    Two aggregation levels: postings are gathered per account (a partial
-    list per map task), then the account entities per user.
+    Postings are gathered per account (a partial list per map task) before
+    they meet the account and its owner, so no join sees single postings.
     """
     txn = F.struct("transactionId", "accountId", "value", "transactionType")
-    per_account = ledger.groupBy("userId", "accountId").agg(
-        F.first("balance").alias("balance"), F.first("address").alias("address"),
-        F.sort_array(F.collect_list(txn)).alias("transactions"))
+    lists = signed.groupBy("accountId").agg(F.sort_array(F.collect_list(txn)).alias("transactions"))
+    per_account = lists.join(owned_accounts(profiles, statements), "accountId")
     acct = F.struct(F.col("accountId").alias("id"), "balance", "transactions")
     per_user = per_account.groupBy("userId").agg(
         F.first("address").alias("address"), F.sort_array(F.collect_list(acct)).alias("accounts"))

@@ -38,9 +38,10 @@ def _combine(agg: str, before: Column, local: Column) -> Column:
 
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str], slice_col: Column,
-                       specs: dict[str, tuple[str | Column, str]], inclusive: bool = True) -> DataFrame:
+                       specs: dict[str, tuple], inclusive: bool = True) -> DataFrame:
     """Add one column per ``specs`` entry ``out: (value, agg)``: ``agg`` of ``value``
     over the rows of the same ``keys`` up to this row in ``order``.
+    A third item in an entry is its own ``inclusive``.
 
     ``order`` must be a total order within ``keys`` and ``slice_col`` must be
     non-decreasing along it.  ``inclusive=False`` leaves the row itself out.
@@ -50,18 +51,18 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], slice_c
     """
     s = "__slice"
     base = df.withColumn(s, slice_col)
-    vals = {}
-    for i, (out, (value, agg)) in enumerate(specs.items()):
+    vals, local_windows = {}, {}
+    for i, (out, (value, agg, *own)) in enumerate(specs.items()):
         vals[out] = (f"__v{i}", agg)
+        end = Window.currentRow if (own[0] if own else inclusive) else -1
+        local_windows[f"__v{i}"] = Window.partitionBy(*keys, s).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
         base = base.withColumn(f"__v{i}", F.col(value) if isinstance(value, str) else value)
     # The input is shuffled by (keys, slice) once and checkpointed to the
     # shared folder: the window and the slice totals both read it, keeping its
     # partitioning, so the input plan (decoding, de-duplication) runs once.
     checkpoint_root(df.sparkSession)
     part = base.repartition(*keys, s).checkpoint(eager=True)
-    end = Window.currentRow if inclusive else -1
-    w_local = Window.partitionBy(*keys, s).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    local = part.select("*", *[_AGG[agg](v).over(w_local).alias(f"{v}_l") for v, agg in vals.values()])
+    local = part.select("*", *[_AGG[agg](v).over(local_windows[v]).alias(f"{v}_l") for v, agg in vals.values()])
     totals = part.groupBy(*keys, s).agg(*[_AGG[agg](v).alias(f"{v}_t") for v, agg in vals.values()])
     w_prev = Window.partitionBy(*keys).orderBy(s).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(*keys, s, *[_MERGE[agg](f"{v}_t").over(w_prev).alias(f"{v}_b")

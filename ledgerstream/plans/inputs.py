@@ -35,9 +35,9 @@ def transactions(spark: SparkSession, base_dir: str, distinct: bool = True) -> D
     return decode_records(raw(spark, base_dir, "transaction_records"), TRANSACTION, "drop", distinct)
 
 
-def postings(spark: SparkSession, base_dir: str) -> DataFrame:
+def postings(spark: SparkSession, base_dir: str, distinct: bool = True) -> DataFrame:
     """Valid postings of a known type with their signed amount."""
-    return signed_transactions(transactions(spark, base_dir), "drop")
+    return signed_transactions(transactions(spark, base_dir, distinct), "drop")
 
 
 def statements(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ledgerstream.operators.ledger import (average_amounts_by_owner, collect_tra
 from ledgerstream.operators.ledger import project_users as project_user_fields
 from ledgerstream.operators.ordered import previous_row, running_aggregate, time_slice
 from ledgerstream.plans import inputs
+from ledgerstream.session import run_folder
 from ledgerstream.streaming.sinks import UpsertTable
 
 
@@ -68,7 +69,7 @@ def daily_country_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """One nested record per user: accounts by id, each with its postings."""
-    return nest_entities(inputs.ledger(spark, base_dir))
+    return nest_entities(inputs.profiles(spark, base_dir), inputs.statements(spark, base_dir), inputs.postings(spark, base_dir))
 
 
 def users_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,8 +109,11 @@ def orphan_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def accounts_without_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current statements of accounts that no usable posting names."""
-    used = inputs.postings(spark, base_dir).select(F.col("accountId").alias("id"))
+    """Current statements of accounts that no usable posting names.
+
+    Postings shrink to the distinct account ids on the map side before the anti-join.
+    """
+    used = inputs.postings(spark, base_dir, distinct=False).select(F.col("accountId").alias("id")).distinct()
     return inputs.statements(spark, base_dir).join(used, "id", "left_anti")
 
 
@@ -132,9 +136,14 @@ def onboarding_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def transactions_before_account_open(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Postings dated before their account's first statement."""
+    """Postings dated before their account's first statement.
+
+    The opening times leave their aggregate in another partitioning than the
+    join's.  Both sides are then shuffled for the join, and adaptive execution
+    may split an account with a large share of the postings.
+    """
     opened = inputs.accounts(spark, base_dir, distinct=False).groupBy(F.col("id").alias("accountId")).agg(
-        F.min("timestamp").alias("opened_at"))
+        F.min("timestamp").alias("opened_at")).repartition("opened_at")
     j = inputs.postings(spark, base_dir).join(opened, "accountId").filter(
         F.col("timestamp") < F.col("opened_at"))
     return j.select("partition", "offset", "accountId", "transactionId", "timestamp", "opened_at",
@@ -269,20 +278,48 @@ JOIN postings t ON t.accountId = a.id AND abs(epoch_ms(t.timestamp) - epoch_ms(a
 
 def user_entity_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """User entities as records to publish: decimal user id key, JSON entity value."""
-    ent = nest_entities(inputs.ledger(spark, base_dir))
+    ent = user_entities(spark, base_dir)
     return ent.select(F.col("id").cast("string").alias("key"), F.to_json(F.struct("id", "address", "accounts"))
                       .alias("value"))
 
 
-def publish_user_entities(spark: SparkSession, base_dir: str, table: str, batch_id: int) -> DataFrame:
-    """Publish every user's entity into a keyed table; a newer publication replaces a user's entity.
+def publish_user_entities(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish every user's entity as keyed JSON into the table at ``folder``; returns what it now holds.
 
-    Each publication is one batch of the table (``batch_id`` increasing);
-    readers keep the newest entity per key.
+    A publication replaces the one before as a whole, so a changed entity is
+    replaced and a user without accounts is gone.  Without a folder the table is a new one.
+    """
+    target = UpsertTable(folder or f"{run_folder(spark, 'user_entities')}/table", ["key"])
+    target.write_batch(user_entity_records(spark, base_dir), target.newest_batch(spark) + 1)
+    return target.read_newest(spark)
+
+
+def keep_profile_history(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the profile records that the history at ``folder`` lacks into it; returns the new history.
+
+    Each merge writes the next version of the table.  Without a folder the history is a new one.
+    """
+    table = UpsertTable(folder or f"{run_folder(spark, 'profile_history')}/table", ["partition", "offset"])
+    records, version = inputs.users(spark, base_dir), table.newest_batch(spark)
+    if version < 0:
+        merged = profile_versions(records)
+    else:
+        history = table.read_newest(spark)
+        merged = merge_profile_history(history, records.join(history.select("partition", "offset"), ["partition", "offset"], "left_anti"))
+    table.write_batch(merged, version + 1)
+    return table.read_newest(spark)
+
+
+def account_transaction_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each account's postings of one UTC day as one ordered list.
+
+    A list per day keeps every row small, also for an account whose whole
+    history would not fit in one.
     """
-    target = UpsertTable(table, ["key"])
-    target.write_batch(user_entity_records(spark, base_dir), batch_id)
-    return target.read(spark)
+    day = F.to_date("timestamp").alias("day")
+    item = F.struct("transactionId", "value", "transactionType")
+    pages = inputs.postings(spark, base_dir).groupBy("accountId", day).agg(F.sort_array(F.collect_list(item)).alias("transactions"))
+    return pages.select("accountId", "day", F.size("transactions").cast("long").alias("postings"), "transactions")
 
 
 def merge_profile_history(history: DataFrame, new_users: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Streaming jobs run over landed topic tables until all their records are processed.
 
-Each call streams the tables from their first record into a new run folder
-under the checkpoint root and returns what the job wrote, as a table.
+Each call streams the tables and returns what the job wrote, as a table.  A
+call with a ``folder`` keeps its checkpoint and output there, and a later call
+with the same folder goes on where it stopped; without one, a call starts from
+the first record in a new folder under the checkpoint root.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -25,71 +28,78 @@ def _schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
-def _paths(spark: SparkSession, job: str) -> jobs.StreamPaths:
-    return jobs.StreamPaths(run_folder(prepare(spark), job))
+def _paths(spark: SparkSession, job: str, folder: str | None) -> jobs.StreamPaths:
+    prepare(spark)
+    return jobs.StreamPaths(folder.rstrip("/") if folder else run_folder(spark, job))
+
+
+def _current(spark: SparkSession, table: UpsertTable) -> DataFrame:
+    table.compact(spark)
+    return table.read(spark)
 
 
 def _set_aside(spark: SparkSession, base_dir: str, paths: jobs.StreamPaths, tables: list[str]) -> StreamingQuery:
     """Start streaming the unusable records of ``tables`` into the job's quarantine folder, in one query."""
     raws = {t: stream_landed(spark, base_dir, t) for t in tables}
-    return jobs.quarantine_stream(raws, jobs.StreamPaths(f"{paths.root}/set-aside"), "quarantine")
+    return jobs.quarantine_stream(raws, jobs.StreamPaths(f"{paths.root}/set-aside"),
+                                  f"quarantine_{uuid.uuid4().hex}")
 
 
-def transform_users_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def transform_users_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Profiles published as (decimal id key, JSON of id, address, country), one per valid record."""
-    paths = _paths(spark, "transform_users_stream")
+    paths = _paths(spark, "transform_users_stream", folder)
     jobs.run(jobs.transform_users(stream_landed(spark, base_dir, "user_records"), paths))
     return spark.read.parquet(paths.output).select("key", "value")
 
 
-def balance_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+def balance_changelog(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The compacted changelog of signed posting balances per account."""
-    paths = _paths(spark, "balance_changelog")
+    paths = _paths(spark, "balance_changelog", folder)
     jobs.run(jobs.balance_changelog(stream_landed(spark, base_dir, "transaction_records"), paths))
-    return UpsertTable(paths.output, ["accountId"], schema=_schema("accountId long, balance double")).read(spark) \
+    return _current(spark, UpsertTable(paths.output, ["accountId"], schema=_schema("accountId long, balance double"))) \
         .select("accountId", "balance")
 
 
-def dedup_transactions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def dedup_transactions_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The first record of every transactionId, after streaming all postings."""
-    paths = _paths(spark, "dedup_transactions_stream")
+    paths = _paths(spark, "dedup_transactions_stream", folder)
     jobs.run(jobs.dedup_transactions(stream_landed(spark, base_dir, "transaction_records"), paths))
     cols = ("partition int, offset long, timestamp timestamp, transactionId long, accountId long, value double, "
             "transactionType string")
-    return UpsertTable(paths.output, ["transactionId"], schema=_schema(cols)).read(spark).select(
+    return _current(spark, UpsertTable(paths.output, ["transactionId"], schema=_schema(cols))).select(
         "partition", "offset", "timestamp", "transactionId", "accountId", "value", "transactionType")
 
 
-def verify_balances_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def verify_balances_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Balance reports kept current by a stream over both topics; the final reports."""
-    paths = _paths(spark, "verify_balances_stream")
+    paths = _paths(spark, "verify_balances_stream", folder)
     jobs.run_all([
         _set_aside(spark, base_dir, paths, ["account_records", "transaction_records"]),
         jobs.verify_balances(stream_landed(spark, base_dir, "account_records"),
                              stream_landed(spark, base_dir, "transaction_records"), paths)])
     cols = "key string, userId long, accountId long, accountBalance double, transactionsBalance double, passed boolean"
-    return UpsertTable(paths.output, ["key"], schema=_schema(cols)).read(spark).select(
+    return _current(spark, UpsertTable(paths.output, ["key"], schema=_schema(cols))).select(
         "userId", "accountId", "accountBalance", "transactionsBalance", "passed")
 
 
-def latest_account_statements_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_account_statements_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The accounts table upserted by a stream of statements."""
-    paths = _paths(spark, "latest_account_statements_stream")
+    paths = _paths(spark, "latest_account_statements_stream", folder)
     jobs.run(jobs.latest_records(stream_landed(spark, base_dir, "account_records"), ACCOUNT, paths,
                                  "latest_account_statements"))
     cols = "id long, userId long, balance double, updated_at timestamp"
-    return UpsertTable(paths.output, ["id"], ["updated_at"], _schema(cols)).read(spark).select(
+    return _current(spark, UpsertTable(paths.output, ["id"], ["updated_at"], _schema(cols))).select(
         "id", "userId", "balance", "updated_at")
 
 
-def latest_user_profiles_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_user_profiles_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The users table upserted by a stream of profiles."""
-    paths = _paths(spark, "latest_user_profiles_stream")
+    paths = _paths(spark, "latest_user_profiles_stream", folder)
     jobs.run(jobs.latest_records(stream_landed(spark, base_dir, "user_records"), ORIGINAL_USER, paths,
                                  "latest_user_profiles"))
     cols = ("id long, name string, surname string, address string, age int, country string, "
             "updated_at timestamp")
-    return UpsertTable(paths.output, ["id"], ["updated_at"], _schema(cols)).read(spark).select(
+    return _current(spark, UpsertTable(paths.output, ["id"], ["updated_at"], _schema(cols))).select(
         "id", "name", "surname", "address", "age", "country", "updated_at")
 
 
@@ -99,10 +109,10 @@ def late_dropped_window_totals(spark: SparkSession, base_dir: str, parts: int =
     The topic is replayed part by part in offset order; after each part the
     append-mode query catches up from its checkpoint.  Postings that arrive
     after the watermark (newest event time minus 10 s) has passed their
-    window are dropped; windows the watermark has not yet closed are not
+    window are dropped, later ones in an open window are not; windows the watermark has not yet closed are not
     written.
     """
-    paths = _paths(spark, "late_dropped_window_totals")
+    paths = _paths(spark, "late_dropped_window_totals", None)
     topic_dir = f"{paths.root}/topic"
     raw = read_landed(prepare(spark), base_dir, "transaction_records")
 
@@ -126,45 +136,18 @@ BALANCE_CHANGELOG_SQL = inputs.DECODED_VIEWS_SQL + """
 SELECT accountId, sum(signed) AS balance FROM postings GROUP BY accountId"""
 
 
-def country_statistics_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def country_statistics_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Statistics per country and type kept current by streams over all three topics.
 
-    Three checkpointed queries: the users and accounts tables of current
-    records, and per-(account, type) posting totals.  After each batch of
-    postings the statistics are recomputed from those three tables (one row
-    per account, type and user, never per posting) and upserted keyed by
-    ``country:transactionType``.  The final table equals the batch statistics.
+    The final table equals the batch statistics.
     """
-    root = _paths(spark, "country_statistics_stream").root
-    users_p = jobs.StreamPaths(f"{root}/users")
-    accounts_p = jobs.StreamPaths(f"{root}/accounts")
-    totals_p = jobs.StreamPaths(f"{root}/totals")
-    stats = UpsertTable(f"{root}/statistics", ["key"],
-                        schema=_schema("key string, country string, transactionType string, value double"))
-    # Profiles, statements and the set-aside run side by side; the totals
-    # query then refreshes the statistics from complete tables.
-    jobs.run_all([
-        _set_aside(spark, base_dir, jobs.StreamPaths(root), ["user_records", "account_records", "transaction_records"]),
-        jobs.latest_records(stream_landed(spark, base_dir, "user_records"), ORIGINAL_USER, users_p,
-                            "latest_user_profiles"),
-        jobs.latest_records(stream_landed(spark, base_dir, "account_records"), ACCOUNT, accounts_p,
-                            "latest_account_statements")])
-
-    def refresh(batch_id: int) -> None:
-        totals = UpsertTable(totals_p.output, ["accountId", "transactionType"]).read(spark)
-        st = UpsertTable(accounts_p.output, ["id"], ["updated_at"]).read(spark)
-        pr = UpsertTable(users_p.output, ["id"], ["updated_at"]).read(spark)
-        if totals is None or st is None or pr is None:
-            return
-        j = (totals.join(st.select(F.col("id").alias("accountId"), "userId"), "accountId")
-             .join(pr.select(F.col("id").alias("userId"), "country"), "userId"))
-        out = j.groupBy("country", "transactionType").agg(
-            (F.sum("amount") / F.sum("postings")).alias("value"))
-        stats.write_batch(out.select(F.concat_ws(":", "country", "transactionType").alias("key"),
-                                     "country", "transactionType", "value"), batch_id)
-
-    jobs.run(jobs.posting_totals(stream_landed(spark, base_dir, "transaction_records"), totals_p, refresh))
-    return stats.read(spark).select("key", "country", "transactionType", "value")
+    root = _paths(spark, "country_statistics_stream", folder).root
+    tables = ["user_records", "account_records", "transaction_records"]
+    aside = _set_aside(spark, base_dir, jobs.StreamPaths(root), tables)
+    stats = jobs.country_statistics(*[stream_landed(spark, base_dir, t) for t in tables], root)
+    jobs.run(aside)
+    return stats.read_newest(spark).select("key", "country", "transactionType", "value")
+
 
 VERIFY_BALANCES_STREAM_SQL = inputs.DECODED_VIEWS_SQL + """,
 nets AS (SELECT accountId, sum(signed) AS net FROM postings GROUP BY accountId)

@@ -17,21 +17,18 @@ def read_landed(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     """A landed topic table as a bounded DataFrame in the envelope schema.
 
     Parquet splits by row group, so a table landed as a few large row groups
-    scans in a few tasks and would decode its JSON in a few tasks too.  When
-    the scan yields fewer splits than the session's parallelism, the records
-    are hash-partitioned by (partition, offset) first: decoding then runs on
-    every core, and the later removal of landing copies, which groups by the
-    same columns, reuses this partitioning instead of shuffling again.
-    Large tables with many splits are read as they are.
+    scans, and decodes its JSON, in a few tasks.  For such landings the session
+    setting ``spark.ledgerstream.decodePartitions`` names how many partitions to
+    deal the records to, by (partition, offset), before they are decoded; the
+    later removal of landing copies reuses that partitioning.  It is unset by
+    default, as it shuffles whole payloads.
     """
     if table not in TOPICS:
         raise ValueError(f"unknown landed table {table!r}")
     df = spark.read.parquet(table_path(base_dir, table))
     df = df.select([df[f.name].cast(f.dataType).alias(f.name) for f in ENVELOPE.fields])
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target, "partition", "offset")
-    return df
+    partitions = spark.conf.get("spark.ledgerstream.decodePartitions", None)
+    return df.repartition(int(partitions), "partition", "offset") if partitions else df
 
 
 def stream_landed(spark: SparkSession, base_dir: str, table: str,

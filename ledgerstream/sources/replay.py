@@ -7,45 +7,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.session import checkpoint_root
-
-
-# Most topic partitions whose offset bounds are broadcast; beyond it the bounds are joined by a shuffle.
-MAX_BROADCAST_PARTITIONS = 100_000
-
-
 def arrival_part(raw: DataFrame, parts: int) -> DataFrame:
     """Add ``arrival``: which of ``parts`` equal offset ranges of its partition a record falls in.
 
     Records arrive in offset order within a topic partition, so part ``i``
     holds what a consumer would have seen in the ``i``-th stretch of the log.
-    The per-partition offset bounds are one row per topic partition; they are
-    broadcast once counted and found within ``MAX_BROADCAST_PARTITIONS``.
+    The offset bounds are one row per topic partition.
     """
     bounds = raw.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    checkpoint_root(raw.sparkSession)
-    bounds = bounds.checkpoint(eager=True)
-    small = bounds.count() <= MAX_BROADCAST_PARTITIONS
-    j = raw.join(F.broadcast(bounds) if small else bounds, ["topic", "partition"])
+    j = raw.join(bounds, ["topic", "partition"])
     part = F.floor((F.col("offset") - F.col("lo")) * F.lit(parts) / (F.col("hi") - F.col("lo") + 1))
     return j.withColumn("arrival", part.cast("int")).drop("lo", "hi")
 
 
-def replay(raw: DataFrame, folder: str, parts: int, after_each: Callable[[int], None],
-           staging: str | None = None) -> None:
+def replay(raw: DataFrame, folder: str, parts: int, after_each: Callable[[int], None]) -> None:
     """Append the records to ``folder`` part by part, calling ``after_each(i)`` once part ``i`` landed.
 
-    The records are split into parts once, into ``staging`` (a folder next
-    to ``folder`` by default) partitioned by part; each part is then copied
-    into ``folder`` by its own write, and between parts the caller runs its
-    stream, so the stream sees the topic grow as it would live.
+    Between parts the caller runs its stream, which so sees the topic grow as
+    it would live.  Each part is read from ``raw`` and written once.
     """
-    spark = raw.sparkSession
-    stage = staging or f"{folder.rstrip('/')}.parts"
-    staged = arrival_part(raw, parts)
-    staged.write.partitionBy("arrival").parquet(stage)
-    cols = raw.columns
+    arriving = arrival_part(raw, parts)
     for i in range(parts):
-        part = spark.read.schema(staged.schema).parquet(stage).filter(F.col("arrival") == i).select(*cols)
-        part.write.mode("append").parquet(folder)
+        arriving.filter(F.col("arrival") == i).select(*raw.columns).write.mode("append").parquet(folder)
         after_each(i)

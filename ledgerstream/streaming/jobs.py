@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerstream.functions.keys import decimal_key
 from ledgerstream.functions.payload import decode_columns
@@ -53,9 +54,14 @@ def run(query: StreamingQuery) -> StreamingQuery:
 
 
 def run_all(queries: list[StreamingQuery]) -> list[StreamingQuery]:
-    """Wait for several queries that were started together, as they would run side by side."""
-    for q in queries:
-        run(q)
+    """Wait for several queries that were started together; if one fails, the others are stopped."""
+    try:
+        for q in queries:
+            run(q)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
     return queries
 
 
@@ -64,6 +70,15 @@ def decoded_stream(raw: DataFrame, spec: RecordSpec) -> DataFrame:
     return decode_records(raw.dropDuplicates(RECORD_ID), spec, on_error="drop", distinct=False)
 
 
+def decoded_repeatedly(raw: DataFrame, spec: RecordSpec) -> DataFrame:
+    """Valid records of a topic stream, landing copies included.
+
+    For results that a copy cannot change, such as the newest or first record
+    of an id: they need no memory of the record ids seen.
+    """
+    return decode_records(raw, spec, on_error="drop", distinct=False)
+
+
 def transform_users(raw: DataFrame, paths: StreamPaths, name: str = "transform_users") -> StreamingQuery:
     """Profiles reduced to (id, address, country), published keyed by the decimal user id.
 
@@ -112,7 +127,7 @@ def verify_balances(raw_accounts: DataFrame, raw_transactions: DataFrame, paths:
     The state is one row per account and the final reports do not depend on
     arrival order; reports along the way are provisional.
     """
-    acc = decoded_stream(raw_accounts, ACCOUNT)
+    acc = decoded_repeatedly(raw_accounts, ACCOUNT)
     post = signed_transactions(decoded_stream(raw_transactions, TRANSACTION), "drop")
     stmt = F.struct("timestamp", "partition", "offset", "userId", "balance")
     a = acc.select(F.col("id").alias("accountId"), stmt.alias("stmt"),
@@ -136,7 +151,7 @@ def latest_records(raw: DataFrame, spec: RecordSpec, paths: StreamPaths, name: s
     The table keeps, per id, the greatest record by (timestamp, partition,
     offset), however the records are cut into batches.
     """
-    rec = decoded_stream(raw, spec)
+    rec = decoded_repeatedly(raw, spec)
     fields = [f for f in spec.names if f != spec.id_field]
     newest = rec.groupBy(spec.id_field).agg(F.max(F.struct("timestamp", "partition", "offset", *fields)).alias("n"))
     out = newest.select(spec.id_field, *[F.col(f"n.{f}").alias(f) for f in fields],
@@ -155,7 +170,7 @@ def dedup_transactions(raw_transactions: DataFrame, paths: StreamPaths,
     that comes earlier in event time, so the final table does not depend on
     arrival order or batch boundaries.
     """
-    t = decoded_stream(raw_transactions, TRANSACTION)
+    t = decoded_repeatedly(raw_transactions, TRANSACTION)
     first = t.groupBy("transactionId").agg(
         F.min(F.struct("timestamp", "partition", "offset", "accountId", "value", "transactionType")).alias("f"))
     out = first.select(F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset"),
@@ -171,15 +186,13 @@ def window_totals(raw_transactions: DataFrame, paths: StreamPaths, window: str =
                   delay: str = "10 seconds", name: str = "window_totals") -> StreamingQuery:
     """30 s window sums per account in append mode: a window is written once the watermark passes it.
 
-    Postings later than the watermark are dropped, as a windowed append
-    aggregate does.  Copies are removed within the watermark delay only,
-    which keeps the de-duplication state bounded.
+    A posting is dropped once the watermark has passed its window, and only
+    then.  Copies are told by record id and window, so the ids seen are
+    forgotten together with their window.
     """
-    rec = decode_records(with_event_time(raw_transactions, "timestamp", delay)
-                         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]),
-                         TRANSACTION, on_error="drop", distinct=False)
-    post = signed_transactions(rec, "drop")
-    tot = tumble(post, window, "timestamp", "w").groupBy("w", "accountId").agg(
+    post = signed_transactions(decoded_repeatedly(with_event_time(raw_transactions, "timestamp", delay), TRANSACTION), "drop")
+    once = tumble(post, window, "timestamp", "w").dropDuplicates(["partition", "offset", "w"])
+    tot = once.groupBy("w", "accountId").agg(
         F.count(F.lit(1)).alias("postings"), F.sum("signed").alias("net"))
     out = tot.select("accountId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                      "postings", "net")
@@ -188,8 +201,6 @@ def window_totals(raw_transactions: DataFrame, paths: StreamPaths, window: str =
             .trigger(availableNow=True).start(paths.output))
 
 
-
-
 def posting_totals(raw_transactions: DataFrame, paths: StreamPaths, on_batch=None,
                    name: str = "posting_totals") -> StreamingQuery:
     """Count and unsigned amount per (account, transaction type), upserted after each micro-batch.
@@ -212,6 +223,42 @@ def posting_totals(raw_transactions: DataFrame, paths: StreamPaths, on_batch=Non
             .foreachBatch(write).trigger(availableNow=True).start())
 
 
+def country_statistics(raw_users: DataFrame, raw_accounts: DataFrame, raw_transactions: DataFrame, root: str) -> UpsertTable:
+    """Mean posting amount per owner country and type, kept under ``root`` and resumed from there.
+
+    Three checkpointed queries keep the current profiles, the current
+    statements and the posting totals per account and type.  After each batch of postings,
+    and once more at the end, the statistics are computed anew from those
+    tables (a row per account, type and user, never per posting).  Each
+    refresh is whole, so a group that lost its last account is gone with it.
+    """
+    spark = raw_users.sparkSession
+    users, accounts, totals = (StreamPaths(f"{root}/{t}") for t in ("users", "accounts", "totals"))
+    stats = UpsertTable(f"{root}/statistics", ["key"], schema=StructType.fromDDL(
+        "key string, country string, transactionType string, value double"))
+    tables = [UpsertTable(users.output, ["id"], ["updated_at"]), UpsertTable(accounts.output, ["id"], ["updated_at"]),
+              UpsertTable(totals.output, ["accountId", "transactionType"])]
+
+    def refresh(_: int = 0) -> None:
+        profiles, statements, sums = (t.read(spark) for t in tables)
+        if profiles is None or statements is None or sums is None:
+            return
+        owned = (statements.select(F.col("id").alias("accountId"), F.col("userId"))
+                 .join(profiles.select(F.col("id").alias("userId"), "country"), "userId"))
+        groups = sums.join(owned, "accountId").groupBy("country", "transactionType").agg(
+            (F.sum("amount") / F.sum("postings")).alias("value"))
+        stats.write_batch(groups.select(F.concat_ws(":", "country", "transactionType").alias("key"),
+                                        "country", "transactionType", "value"), stats.newest_batch(spark) + 1)
+
+    run_all([latest_records(raw_users, ORIGINAL_USER, users, "latest_user_profiles"),
+             latest_records(raw_accounts, ACCOUNT, accounts, "latest_account_statements")])
+    run(posting_totals(raw_transactions, totals, refresh))
+    for table in tables:
+        table.compact(spark)
+    refresh()
+    return stats
+
+
 def quarantine_stream(raws: dict[str, DataFrame], paths: StreamPaths, name: str = "quarantine",
                       known_types_only: bool = True) -> StreamingQuery:
     """Unusable records of several topic streams, once each and unchanged, in one quarantine folder.
@@ -227,9 +274,6 @@ def quarantine_stream(raws: dict[str, DataFrame], paths: StreamPaths, name: str
     merged = tagged[0]
     for t in tagged[1:]:
         merged = merged.unionByName(t)
-    # Copies go first: the shuffle by record id also spreads the decoding
-    # over all tasks instead of the few that scan each file.
-    merged = merged.dropDuplicates(RECORD_ID)
     reason = None
     for table in raws:
         spec = SPEC_BY_TABLE[table]
@@ -240,7 +284,8 @@ def quarantine_stream(raws: dict[str, DataFrame], paths: StreamPaths, name: str
         hit = F.col("__table") == F.lit(table)
         reason = F.when(hit, why) if reason is None else reason.when(hit, why)
     flagged = merged.withColumn("reason", reason).withColumn("__bad", F.col("reason").isNotNull())
-    bad = emit_where(flagged, "__bad", "reason", ["topic", "partition", "offset", "timestamp", "key", "value"])
+    # Only the few records set aside are remembered, to leave out their copies.
+    bad = emit_where(flagged, "__bad", "reason", ["topic", "partition", "offset", "timestamp", "key", "value"]).dropDuplicates(RECORD_ID)
     return (bad.writeStream.queryName(name).outputMode("append")
             .option("checkpointLocation", f"{paths.root}/quarantine-checkpoint")
             .format("parquet").trigger(availableNow=True).start(paths.quarantine))

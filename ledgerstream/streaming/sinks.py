@@ -9,6 +9,7 @@ given columns when late records must not replace newer ones.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,23 +30,68 @@ class UpsertTable:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         self.write_batch(df, batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def _batches(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.parquet(self.path)
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
+    def _empty(self, spark: SparkSession) -> DataFrame | None:
+        return None if self.schema is None else spark.createDataFrame([], self.schema)
+
+    def newest_batch(self, spark: SparkSession) -> int:
+        """The id of the newest batch, -1 before the first."""
+        df = self._batches(spark)
+        newest = None if df is None else df.agg(F.max("batch")).first()[0]
+        return -1 if newest is None else newest
+
+    def _compacted(self, spark: SparkSession) -> int | None:
+        """The newest batch that a finished compaction covers."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_compacted")
+        fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return None
+        done = [p for p in (status.getPath() for status in fs.listStatus(folder))
+                if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+        return max((int(p.getName()) for p in done), default=None)
+
+    def _current(self, spark: SparkSession) -> DataFrame | None:
+        """One row per key, with the batch that it comes from."""
+        df, upto = self._batches(spark), self._compacted(spark)
+        if df is None:
+            return None
+        if upto is not None:
+            old = spark.read.parquet(f"{self.path}/_compacted/{upto}")
+            df = old.unionByName(df.filter(F.col("batch") > upto))
+        rest = [c for c in df.columns if c not in (*self.keys, "batch")]
+        order = [F.col(c).alias(f"__o{i}") for i, c in enumerate([*(self.newest_by or []), "batch"])]
+        newest = df.groupBy(*self.keys).agg(F.max(F.struct(*order, *rest, "batch")).alias("__n"))
+        return newest.select(*self.keys, *[F.col(f"__n.{c}").alias(c) for c in [*rest, "batch"]]).select(*df.columns)
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
         """The current table: one row per key.
 
         A table that no batch has written yet reads as empty when its schema
         was given, and as None otherwise.
         """
-        try:
-            df = spark.read.parquet(self.path)
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None if self.schema is None else spark.createDataFrame([], self.schema)
-            raise
-        cols = [c for c in df.columns if c != "batch"]
-        rest = [c for c in cols if c not in self.keys]
-        order = [F.col(c).alias(f"__o{i}") for i, c in enumerate([*(self.newest_by or []), "batch"])]
-        newest = df.groupBy(*self.keys).agg(F.max(F.struct(*order, *rest)).alias("__n"))
-        return newest.select(*self.keys, *[F.col(f"__n.{c}").alias(c) for c in rest]).select(*cols)
+        df = self._current(spark)
+        return self._empty(spark) if df is None else df.drop("batch")
+
+    def read_newest(self, spark: SparkSession) -> DataFrame | None:
+        """The rows of the newest batch, for tables that every batch writes as a whole."""
+        df = self._batches(spark)
+        return self._empty(spark) if df is None else df.filter(F.col("batch") == self.newest_batch(spark)).drop("batch")
+
+    def compact(self, spark: SparkSession) -> None:
+        """Store the current rows as one table, from which reads go on with later batches only.
+
+        Batches stay where they are, so a reader that began before is not disturbed.
+        """
+        newest, upto = self.newest_batch(spark), self._compacted(spark)
+        if newest > (-1 if upto is None else upto):
+            self._current(spark).write.mode("overwrite").parquet(f"{self.path}/_compacted/{newest}")
 
 
 def append_batch(path: str):

@@ -117,7 +117,7 @@ def test_failed_publish_leaves_no_output(spark, tmp_path):
     dest = str(tmp_path / "never")
     with pytest.raises(Exception, match="load failed"):
         publish_table(bad, "t", "files", dest)
-    assert not os.path.exists(dest)
+    assert os.listdir(tmp_path) == []
 
 
 def test_snapshot_reads_an_envelope_folder(spark, tmp_path):

@@ -62,3 +62,21 @@ def test_hot_account_work_is_sliced(spark, data_dir):
     assert "Window [sum" in plan
     windows_by_account_only = [l for l in plan.splitlines() if "Window [" in l and "__slice" not in l]
     assert not windows_by_account_only
+
+
+@pytest.mark.parametrize("job", [ledger.ledger_rows, ledger.transactions_before_account_open], ids=lambda j: j.__name__)
+def test_the_clearing_account_is_split_in_joins(spark, data_dir, job):
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+           "spark.ledgerstream.decodePartitions": "8"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        df = job(spark, f"{data_dir}/sf0.01")
+        df.collect()
+        assert "skew=true" in _plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -88,6 +88,14 @@ def test_windowed_append_drops_too_late_postings(spark, tmp_path):
     assert got == [1.0, 6.0]
 
 
+def test_windowed_append_keeps_late_postings_of_open_windows(spark, tmp_path):
+    # The posting at 305 s comes 15 s late, past the watermark of 310 s, but its window ends at 330 s.
+    rows = [(1, 1.0, 301), (1, 2.0, 320), (1, 4.0, 305), (2, 0.0, 900)]
+    paths = jobs.StreamPaths(str(tmp_path / "run"))
+    _one_file_per_batch(spark, tmp_path, rows, lambda s: jobs.run(jobs.window_totals(s, paths)))
+    assert [r["net"] for r in spark.read.parquet(paths.output).filter("accountId = 1").collect()] == [7.0]
+
+
 def test_unwindowed_update_counts_late_postings(spark, tmp_path):
     paths = jobs.StreamPaths(str(tmp_path / "run"))
     _one_file_per_batch(spark, tmp_path, LATE, lambda s: jobs.run(jobs.balance_changelog(s, paths)))
