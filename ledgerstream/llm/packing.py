@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces that one task packs together; each group leaves at most a few sequences part-filled.
 GROUP_PIECES = 65_536
 #: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 
 class WordEncoder:
@@ -83,29 +82,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     """
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
-    def cut(texts: pd.Series, make: Callable) -> pd.Series:
-        return pd.Series([[make(ids[at:at + width]) for at in range(0, len(ids), width)]
-                          for part in _in_chunks(texts) for ids in (i + end for i in _encoder(tokenizer).encode(part.tolist()))])
-
-    @F.pandas_udf("array<binary>")
-    def whole(texts: pd.Series) -> pd.Series:
-        return cut(texts, lambda ids: ids)
-
-    @F.pandas_udf("array<long>")
-    def digests(texts: pd.Series) -> pd.Series:
-        return cut(texts, lambda ids: zlib.crc32(ids) | len(ids) // 4 << 32)
-
-    if with_ids:
-        @F.pandas_udf("array<int>")
-        def as_ids(parts: pd.Series) -> pd.Series:
-            return pd.Series([np.frombuffer(p, "<u4").astype(np.int32) for p in parts])
-
-        pieces = docs.select("doc_id", F.posexplode(whole("text")).alias("piece", "raw"))
-        columns = [(F.octet_length("raw") / 4).cast("long").alias("length"), F.crc32("raw").alias("ids_crc32"), as_ids("raw").alias("ids")]
-    else:
-        pieces = docs.select("doc_id", F.posexplode(digests("text")).alias("piece", "digest"))
-        columns = [F.shiftright("digest", 32).alias("length"), F.col("digest").bitwiseAND(F.lit(0xFFFFFFFF)).alias("ids_crc32")]
-    return pieces.select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"), *columns)
+    def cut(texts: pd.Series) -> list[list[bytes]]:
+        return [[ids[at:at + width] for at in range(0, len(ids), width)]
+                for part in _in_chunks(texts) for ids in (i + end for i in _encoder(tokenizer).encode(part.tolist()))]
+
+    @F.pandas_udf("length array<long>, ids_crc32 array<long>" + ", ids array<array<int>>" * with_ids)
+    def pieces(texts: pd.Series) -> pd.DataFrame:
+        parts = cut(texts)
+        found = pd.DataFrame({"length": [[len(p) // 4 for p in row] for row in parts], "ids_crc32": [[zlib.crc32(p) for p in row] for row in parts]})
+        if with_ids:
+            found["ids"] = [[np.frombuffer(p, "<i4") for p in row] for row in parts]
+        return found
+
+    fields = ["length", "ids_crc32", *["ids"] * with_ids]
+    return (docs.select("doc_id", pieces("text").alias("p"))
+            .select("doc_id", F.posexplode(F.arrays_zip(*[f"p.{f}" for f in fields])).alias("piece", "p"))
+            .select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"), *[f"p.{f}" for f in fields]))
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
