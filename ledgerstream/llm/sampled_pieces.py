@@ -140,43 +140,46 @@ class PieceSampler:
         """Up to ``k`` distinct segmentations of each text: ids, log probability and log chance of being drawn."""
         # As in the processor, a space is put before the text.
         texts = [" " + t if t else "" for t in texts]
-        words = [w for t in texts for w in _WORD.findall(t)]
-        kinds = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        words = [w for t in texts for w in _words(t)]
+        kinds = dict.fromkeys(words)
+        kinds = dict(zip(kinds, range(len(kinds)), strict=True))
         first_edge, degree, piece, length, chance = self._lattices(list(kinds))
         kind_size = np.fromiter(map(len, kinds), np.int64, len(kinds))
-        kind = np.fromiter((kinds[w] for w in words), np.int64, len(words))
+        kind_start = np.cumsum(kind_size) - kind_size
+        kind = np.fromiter(map(kinds.__getitem__, words), np.int64, len(words))
         size = kind_size[kind]
+        first_node = kind_start[kind]
         word_start = np.cumsum(size) - size
         total = int(size.sum())
-        # The lattice node at each character of the batch.
-        node = np.arange(total) + np.repeat((np.cumsum(kind_size) - kind_size)[kind] - word_start, size)
         text_size = np.array([len(t) for t in texts], np.int64)
         text_start = np.cumsum(text_size) - text_size
-        owner = np.repeat(np.arange(len(texts)), text_size)
-        place = np.arange(total) - text_start[owner]
-        word_end = np.repeat(word_start + size, size)
+        owner = np.searchsorted(text_start + text_size, word_start, side="right")
+        # Noise depends on the row and the place in its text, not on the rest of the batch.
         seeds = seeds.astype(np.uint64)
+        word_place = word_start - text_start[owner]
 
-        def edges_at(at: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-            """All edges of the nodes at some characters: whose, which, perturbed, and where each node's edges start."""
-            n = degree[node[at]]
+        def edges_at(word: np.ndarray, at: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            """All edges of the nodes at some places of words: whose, which, perturbed, and where each node's edges start."""
+            node = first_node[word] + at
+            n = degree[node]
             starts = np.cumsum(n) - n
             whose = np.repeat(np.arange(len(at)), n)
-            step = np.arange(len(whose)) - starts[whose]
-            edge = first_edge[node[at]][whose] + step
-            where = at[whose]
-            return whose, edge, chance[edge] + _noise(seeds[owner[where]], (place[where] * 64 + step) * 64 + turn), starts
-
-        def walk(at: np.ndarray, chosen: np.ndarray, turn: int) -> None:
-            """Follow the best edges from each character to the end of its word."""
-            while len(at):
-                whose, edge, value, starts = edges_at(at, turn)
-                best = np.maximum.reduceat(value, starts)
-                hit = np.flatnonzero(value == best[whose])
-                hit = hit[np.r_[True, whose[hit][1:] != whose[hit][:-1]]]
-                chosen[at] = edge[hit]
-                after = at + length[edge[hit]]
-                at = after[after < word_end[at]]
+            edge = np.arange(len(whose)) + (first_edge[node] - starts)[whose]
+            # One number for each edge of the text: 64 for a character, and the edge's own.
+            place = (word_place[word] + at) * 64 - starts
+            return whose, edge, chance[edge] + _noise(seeds[owner[word]][whose], (place[whose] + np.arange(len(whose))) * 64 + turn), starts
+
+        def walk(word: np.ndarray, at: np.ndarray, chosen: np.ndarray, turn: int) -> None:
+            """Follow the best edges from each place to the end of its word."""
+            while len(word):
+                whose, edge, value, starts = edges_at(word, at, turn)
+                hit = np.flatnonzero(value == np.maximum.reduceat(value, starts)[whose])
+                if len(hit) > len(word):
+                    hit = hit[np.r_[True, whose[hit][1:] != whose[hit][:-1]]]
+                chosen[word_start[word] + at] = edge[hit]
+                at = at + length[edge[hit]]
+                inside = at < size[word]
+                word, at = word[inside], at[inside]
 
         paths = []
         found = [[] for _ in texts]
@@ -196,10 +199,12 @@ class PieceSampler:
                 chosen[old] = np.choose(np.repeat(source, kept), [p[old] for p in paths])
                 chosen[branch[alive]] = branch_edge[alive]
                 fresh[alive] = branch[alive] + length[branch_edge[alive]]
-                inside = alive[fresh[alive] < word_end[branch[alive]]]
-                walk(fresh[inside], chosen, turn)
-            starts = word_start[live[owner[word_start]]] if total else word_start
-            walk(starts[starts >= fresh[owner[starts]]] if len(starts) else starts, chosen, turn)
+                word = np.searchsorted(word_start, branch[alive], side="right") - 1
+                at = fresh[alive] - word_start[word]
+                inside = at < size[word]
+                walk(word[inside], at[inside], chosen, turn)
+            word = np.flatnonzero(live[owner] & (word_start >= fresh[owner]))
+            walk(word, np.zeros(len(word), np.int64), chosen, turn)
             paths.append(chosen)
             on = np.flatnonzero(chosen >= 0)
             gained = np.r_[0.0, np.cumsum(chance[chosen[on]])]
@@ -207,18 +212,25 @@ class PieceSampler:
             for t in alive:
                 found[t].append((chosen[on[begins[t]:begins[t + 1]]], gained[begins[t + 1]] - gained[begins[t]]))
             # The edges not taken join the queue; those too far down cannot come up any more.
-            before = gained[:-1] - gained[begins[owner[on]]]
-            near = (on >= fresh[owner[on]]) & (before > -HIGHEST_NOISE - 40 * k)
-            at, before = on[near], before[near]
-            whose, edge, value, starts = edges_at(at, turn)
-            if len(at):
+            text = np.repeat(np.arange(len(texts)), np.diff(begins))
+            before = gained[:-1] - gained[begins[text]]
+            near = np.flatnonzero((before > -HIGHEST_NOISE - 40 * k) & (on >= fresh[text]))
+            if len(near):
+                place, before, text = on[near], before[near], text[near]
+                word = np.searchsorted(word_start, place, side="right") - 1
+                whose, edge, value, starts = edges_at(word, place - word_start[word], turn)
                 best = np.maximum.reduceat(value, starts)[whose]
-                rest = edge != chosen[at][whose]
+                rest = edge != chosen[place][whose]
                 whose, edge, value, best = whose[rest], edge[rest], value[rest], best[rest]
-                top = ceiling[owner[at[whose]]]
+                top = ceiling[text[whose]]
                 gap = top - before[whose] - value + np.log1p(-np.exp(np.minimum(value - best, -1e-16)))
                 under = top - np.maximum(gap, 0) - np.log1p(np.exp(-np.abs(gap)))
-                queue = [np.r_[q, new] for q, new in zip(queue, (owner[at[whose]], under, np.full(len(whose), turn), at[whose], edge), strict=True)]
+                # Dealt into k + 1 hands, a text's edges have at least k + 1 values from the lowest best hand on; less can't win.
+                hands = np.full((len(texts), k + 1), -np.inf)
+                np.maximum.at(hands, (text[whose], np.arange(len(whose)) % (k + 1)), under)
+                able = under >= hands.min(axis=1)[text[whose]]
+                whose, edge, under = whose[able], edge[able], under[able]
+                queue = [np.r_[q, new] for q, new in zip(queue, (text[whose], under, np.full(len(whose), turn), place[whose], edge), strict=True)]
             order = np.lexsort((-queue[1], queue[0]))
             queue = [q[order] for q in queue]
             rank = np.arange(len(order)) - np.searchsorted(queue[0], queue[0])
@@ -243,6 +255,12 @@ class PieceSampler:
         return self.processor.decode(ids)
 
 
+def _words(text: str) -> list[str]:
+    if "  " in text or "\0" in text:
+        return _WORD.findall(text)
+    return text.replace(" ", "\0 ").split("\0")[1:]
+
+
 def _log_inclusion(above: float) -> float:
     """log(1 - exp(-exp(above))): the chance that a segmentation's value passes the first one left out."""
     if above > 3:
