@@ -290,7 +290,7 @@ def sample_segmentations(docs: DataFrame, row_key: Column, k: int = 2, model: st
     def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, seeds in batches:
             texts = texts.fillna("")
-            sizes = (texts.str.len().cumsum() // 1_000_000).to_numpy()
+            sizes = (texts.str.len().cumsum() // 500_000).to_numpy()
             rows = [r for s in np.unique(sizes) for r in _sampler(path).sample(texts[sizes == s].tolist(), seeds[sizes == s].to_numpy(), k)]
             yield pd.DataFrame({name: [[draw[i] for draw in r] for r in rows] for i, name in enumerate(("ids", "log_probability", "log_inclusion"))})
 
