@@ -23,7 +23,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces that one task packs together; each group leaves at most a few sequences part-filled.
 GROUP_PIECES = 65_536
 #: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 
 class WordEncoder:
