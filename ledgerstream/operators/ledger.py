@@ -145,6 +145,17 @@ def nest_entities(profiles: DataFrame, statements: DataFrame, signed: DataFrame)
     return per_user.select(F.col("userId").alias("id"), "address", "accounts")
 
 
+def entity_pages(profiles: DataFrame, statements: DataFrame, signed: DataFrame) -> DataFrame:
+    """``nest_entities`` cut by the UTC day of the postings: one row per user and day, so no row grows with the years."""
+    txn = F.struct("transactionId", "accountId", "value", "transactionType")
+    lists = signed.groupBy("accountId", F.to_date("timestamp").alias("day")).agg(
+        F.sort_array(F.collect_list(txn)).alias("transactions"))
+    acct = F.struct(F.col("accountId").alias("id"), "balance", "transactions")
+    pages = lists.join(owned_accounts(profiles, statements), "accountId").groupBy("userId", "day").agg(
+        F.first("address").alias("address"), F.sort_array(F.collect_list(acct)).alias("accounts"))
+    return pages.select(F.col("userId").alias("id"), "day", "address", "accounts")
+
+
 def project_users(users: DataFrame) -> DataFrame:
     """Profiles reduced to the fields consumers need: id, address, country (one row per row in)."""
     keep = [c for c in ("partition", "offset") if c in users.columns]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerstream.functions.keys import decimal_key, long_to_key
 from ledgerstream.functions.payload import decode_columns
 from ledgerstream.operators.ordered import running_aggregate
-from ledgerstream.schemas import INSERTION, WITHDRAWAL, RecordSpec
+from ledgerstream.schemas import INSERTION, TRANSACTION, WITHDRAWAL, RecordSpec
 
 RECORD_ID = ["topic", "partition", "offset"]
 ON_ERROR = ("fail", "drop")
@@ -91,6 +91,25 @@ def quarantined(raw: DataFrame, spec: RecordSpec, known_types_only: bool = False
     return out.dropDuplicates(RECORD_ID)
 
 
+def sorted_out(raw: DataFrame, spec: RecordSpec, known_types_only: bool = True) -> DataFrame:
+    """Every record once, decoded or set aside, from one decode.
+
+    Usable records have their decoded fields; the others have a ``reason``
+    and their unchanged key and value, as ``record_key`` and ``payload``
+    (a posting has a field named value).  With ``known_types_only`` valid
+    postings of an unknown type are set aside too.
+    """
+    c = classify_records(raw, spec)
+    if known_types_only and spec is TRANSACTION:
+        unknown = F.when(~F.col("rec.transactionType").isin(INSERTION, WITHDRAWAL), F.lit("unknown transactionType"))
+        c = c.withColumn("reason", F.coalesce("reason", unknown))
+    ok = F.col("reason").isNull()
+    # Copies agree in every column, so one distinct removes them.
+    return c.select(*RECORD_ID, "timestamp", F.when(~ok, F.col("key")).alias("record_key"),
+                    F.when(~ok, F.col("value")).alias("payload"), "reason",
+                    *[F.when(ok, F.col(f"rec.{n}")).alias(n) for n in spec.names]).distinct()
+
+
 def signed_transactions(decoded: DataFrame, on_unknown: str = "fail") -> DataFrame:
     """Postings with their signed amount: Insertion adds the value, Withdrawal subtracts it.
 

@@ -11,16 +11,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerstream.plans import inputs
-from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER
+from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER, SPEC_BY_TABLE
 from ledgerstream.session import prepare, run_folder
 from ledgerstream.sources.landed import read_landed, stream_landed
 from ledgerstream.sources.replay import replay
 from ledgerstream.sources.topics import read_topic
-from ledgerstream.streaming import jobs
+from ledgerstream.streaming import corrected, jobs
 from ledgerstream.streaming.sinks import UpsertTable
 
 
@@ -149,6 +150,55 @@ def country_statistics_stream(spark: SparkSession, base_dir: str, folder: str |
     return stats.read_newest(spark).select("key", "country", "transactionType", "value")
 
 
+def verify_balances_asof_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """A report for every statement against the postings up to its time, corrected when postings come late."""
+    root = _paths(spark, "verify_balances_asof_stream", folder).root
+    cols = ("partition int, offset long, userId long, accountId long, accountBalance double, "
+            "transactionsBalance double, passed boolean")
+    reports = UpsertTable(f"{root}/reports", ["partition", "offset"], schema=_schema(cols))
+    corrected.asof_reports(stream_landed(spark, base_dir, "account_records"),
+                           stream_landed(spark, base_dir, "transaction_records"), root, reports)
+    return _current(spark, reports)
+
+
+def verify_balances_window_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Every statement against each running balance of its 30 s window, corrected when postings come late."""
+    root = _paths(spark, "verify_balances_window_stream", folder).root
+    cols = ("account_partition int, account_offset long, txn_partition int, txn_offset long, window_start timestamp, "
+            "userId long, accountId long, accountBalance double, transactionsBalance double, passed boolean")
+    reports = UpsertTable(f"{root}/reports", ["account_partition", "account_offset", "txn_partition", "txn_offset"],
+                          schema=_schema(cols))
+    corrected.window_reports_kept(stream_landed(spark, base_dir, "account_records"),
+                                  stream_landed(spark, base_dir, "transaction_records"), root,
+                                  UpsertTable(f"{root}/balances", ["partition", "offset"]), reports)
+    return _current(spark, reports)
+
+
+def user_entity_pages_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Each user's accounts and postings of a day as one record, published as JSON; returns the records."""
+    root = _paths(spark, "user_entity_pages_stream", folder).root
+    pages = UpsertTable(f"{root}/pages", ["key"], schema=_schema("key string, value string"))
+    corrected.published_entity_pages(*[stream_landed(spark, base_dir, t) for t in SPEC_BY_TABLE], root, pages)
+    page = ("id long, day date, address string, accounts array<struct<id: long, balance: double, transactions: "
+            "array<struct<transactionId: long, accountId: long, value: double, transactionType: string>>>>")
+    return pages.read_newest(spark).select(F.from_json("value", page).alias("page")).select("page.*")
+
+
+def customer_accounts_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Accounts with their owners, kept current by streams of profiles and statements."""
+    root = _paths(spark, "customer_accounts_stream", folder).root
+    tables = ["user_records", "account_records"]
+    aside = _set_aside(spark, base_dir, jobs.StreamPaths(root), tables)
+    joined = corrected.customer_accounts(*[stream_landed(spark, base_dir, t) for t in tables], root)
+    jobs.run(aside)
+    return joined
+
+
+CUSTOMER_ACCOUNTS_STREAM_SQL = inputs.DECODED_VIEWS_SQL + """
+SELECT s.id AS accountId, balance, s.updated_at AS stated_at, userId, name, surname, address, country,
+       p.updated_at AS profile_at
+FROM statements s JOIN profiles p ON s.userId = p.id"""
+
 VERIFY_BALANCES_STREAM_SQL = inputs.DECODED_VIEWS_SQL + """,
 nets AS (SELECT accountId, sum(signed) AS net FROM postings GROUP BY accountId)
 SELECT s.userId, n.accountId, s.balance AS accountBalance, n.net AS transactionsBalance,

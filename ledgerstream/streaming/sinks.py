@@ -41,21 +41,24 @@ class UpsertTable:
     def _empty(self, spark: SparkSession) -> DataFrame | None:
         return None if self.schema is None else spark.createDataFrame([], self.schema)
 
+    def _finished(self, spark: SparkSession, folder: str, prefix: str = "") -> int | None:
+        """The greatest number among the completely written folders ``<prefix><number>`` in ``folder``."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return None
+        written = [p for p in (status.getPath() for status in fs.listStatus(path)) if p.getName().startswith(prefix)
+                   and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+        return max((int(p.getName().removeprefix(prefix)) for p in written), default=None)
+
     def newest_batch(self, spark: SparkSession) -> int:
-        """The id of the newest batch, -1 before the first."""
-        df = self._batches(spark)
-        newest = None if df is None else df.agg(F.max("batch")).first()[0]
+        """The id of the newest batch, also if it has no rows; -1 before the first."""
+        newest = self._finished(spark, self.path, "batch=")
         return -1 if newest is None else newest
 
     def _compacted(self, spark: SparkSession) -> int | None:
         """The newest batch that a finished compaction covers."""
-        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_compacted")
-        fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return None
-        done = [p for p in (status.getPath() for status in fs.listStatus(folder))
-                if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
-        return max((int(p.getName()) for p in done), default=None)
+        return self._finished(spark, f"{self.path}/_compacted")
 
     def _current(self, spark: SparkSession) -> DataFrame | None:
         """One row per key, with the batch that it comes from."""
@@ -81,8 +84,12 @@ class UpsertTable:
 
     def read_newest(self, spark: SparkSession) -> DataFrame | None:
         """The rows of the newest batch, for tables that every batch writes as a whole."""
-        df = self._batches(spark)
-        return self._empty(spark) if df is None else df.filter(F.col("batch") == self.newest_batch(spark)).drop("batch")
+        newest = self.newest_batch(spark)
+        return self._empty(spark) if newest < 0 else self.read_batch(spark, newest)
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return spark.read.parquet(f"{self.path}/batch={batch_id}")
 
     def compact(self, spark: SparkSession) -> None:
         """Store the current rows as one table, from which reads go on with later batches only.
