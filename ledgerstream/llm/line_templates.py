@@ -61,18 +61,19 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
             .select("text_key", "line", "parsed.*").where(F.size("templates") > 0))
 
 
-def recurring_templates(lines: DataFrame, least_surroundings: int = 12) -> DataFrame:
-    """Templates that stand before, or after, lines of at least so many different lengths.
+def recurring_templates(lines: DataFrame, least_surroundings: int = 12, least_texts: int = 8) -> DataFrame:
+    """Templates that stand before, or after, lines of at least so many different lengths, in enough different texts.
 
-    Lengths are told apart up to 64, so a template's state is two numbers
-    however often it occurs.
+    A refrain of one text is thus no boilerplate. Lengths and texts are told
+    apart up to 64, so a template's state is three numbers however often it occurs.
     """
     def lengths(neighbour: str) -> Column:
         return F.bit_count(F.bit_or(F.when(F.col(neighbour) >= 0, F.expr(f"shiftleft(1L, {neighbour} % 64)"))))
 
-    return (lines.select(F.explode("templates").alias("template"), "before", "after").groupBy("template")
-            .agg(F.greatest(lengths("before"), lengths("after")).alias("surroundings"))
-            .where(F.col("surroundings") >= least_surroundings).select("template"))
+    text = F.expr("shiftleft(1L, cast(pmod(xxhash64(text_key), 64) as int))")
+    return (lines.select(F.explode("templates").alias("template"), "before", "after", text.alias("text")).groupBy("template")
+            .agg(F.greatest(lengths("before"), lengths("after")).alias("surroundings"), F.bit_count(F.bit_or("text")).alias("texts"))
+            .where((F.col("surroundings") >= least_surroundings) & (F.col("texts") >= least_texts)).select("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, least_surroundings: int = 12) -> DataFrame:

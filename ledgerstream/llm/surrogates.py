@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+#: Letters beyond a to z that mailboxes, domains and secrets are written in.
+OTHER_LETTERS = ["àáâãäåæçèéêëìíîïñòóôõöøùúûüý", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
+CHARACTERS = (LOWER, UPPER, DIGITS, *OTHER_LETTERS, *[letters.upper() for letters in OTHER_LETTERS])
 #: Letters that stand for each other in names: vowels and consonants of each script.
 NAME_LETTERS = ["aeiou", "bcdfghjklmnprstvwz", "äöü", "áéíóú", "аеиоу", "бвгдзклмнпрст"]
 
@@ -36,7 +39,12 @@ GIVEN_NAMES = {
 }
 _GROUP = {name: names.split() for names in GIVEN_NAMES.values() for name in names.split()}
 
-WORD = r"[^\W\d_]"
+#: Endings of Slavic surnames, most of which tell the gender.
+_ENDING = re.compile("(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский)$")
+#: Telephone country codes of two digits; 1 and 7 are the only ones of one digit, all others have three.
+TWO_DIGIT_COUNTRIES = ("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+                       "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98").split()
+
 PATTERNS: dict[str, re.Pattern] = {
     "email": re.compile(r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}(?![\w-])"),
     "secret": re.compile(r"(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)([^\s\"',;]{6,200})"),
@@ -99,23 +107,23 @@ class Surrogates:
         """Letters for letters and digits for digits; hexadecimal strings stay so. Upper case stays where it is."""
         if re.fullmatch(r"[0-9a-f]{8,}", text) and re.search("[a-f]", text):
             return self.next(text, kind, (DIGITS + "abcdef",), _is_hex)
-        return self.next(text, kind, (LOWER, UPPER, DIGITS), _anything)
+        return self.next(text, kind, CHARACTERS, _anything)
 
     def digits(self, text: str, kind: str, keep: int, checks: Callable[[str], Hashable]) -> str:
-        """New digits behind the first ``keep``, in the same layout."""
-        plain = re.sub(r"\D", "", text)
-        tail = iter(self.next(plain[keep:], f"{kind}{plain[:keep]}", (DIGITS,), _check(checks, plain[:keep])))
+        """New digits behind the first ``keep``, in the same layout and script; what is kept does not change the rest."""
+        plain = _plain_digits(text)
+        tail = iter(self.next(plain[keep:], kind, (DIGITS,), _check(checks, plain[:keep])))
         seen = 0
         out = []
         for c in text:
-            if c.isdigit():
+            if c.isdecimal():
                 seen += 1
-                c = next(tail) if seen > keep else c
+                c = chr(ord(c) - int(c) + int(next(tail))) if seen > keep else c
             out.append(c)
         return "".join(out)
 
     def email(self, text: str) -> str:
-        local, domain = text.lower().split("@")
+        local, domain = _lowered(text).split("@")
         name, _, top = domain.rpartition(".")
         new = f"{self.characters(local, 'mailbox')}@{self.characters(name, 'domain')}.{top}"
         return _with_case_of(text, new)
@@ -139,8 +147,9 @@ class Surrogates:
 
     def surname(self, name: str) -> str:
         """Vowels for vowels and consonants for consonants; endings that mark the gender stay."""
-        stem = re.sub(r"(?<=..)(?:ова|ева|ина|ская|ов|ев|ин|ский)$", "", name)
-        return _with_case_of(name, self.next(stem.lower(), "surname", tuple(NAME_LETTERS), _anything) + name[len(stem):])
+        lowered = _lowered(name)
+        stem = _ENDING.sub("", lowered)
+        return _with_case_of(name, self.next(stem, "surname", tuple(NAME_LETTERS), _has_ending) + lowered[len(stem):])
 
 
 def _anything(_: str) -> bool:
@@ -151,6 +160,24 @@ def _is_hex(text: str) -> bool:
     return re.search("[a-f]", text) is not None
 
 
+def _has_ending(name: str) -> bool:
+    """Keeps a new stem from looking like another stem with an ending."""
+    return _ENDING.search(name) is not None
+
+
+def _plain_digits(text: str) -> str:
+    """The digits of a text, of whatever script, as 0 to 9."""
+    return "".join(str(int(c)) for c in text if c.isdecimal())
+
+
+def _country_digits(phone: str) -> int:
+    """How many digits of a number that begins with + are its country code; none for other numbers."""
+    if phone[0] != "+":
+        return 0
+    plain = _plain_digits(phone)
+    return 1 if plain[0] in "17" else 2 if plain[:2] in TWO_DIGIT_COUNTRIES else 3
+
+
 def _luhn(digits: str) -> bool:
     """Whether a card number's check digit is right."""
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
@@ -172,6 +199,11 @@ def _network(number: int) -> str:
     return "special" if first in (0, 127) or first >= 224 else "public"
 
 
+def _lowered(text: str) -> str:
+    """Lower case, except for letters that upper case would not bring back."""
+    return "".join(low if len(low := c.lower()) == 1 and low.upper() == c else c for c in text)
+
+
 def _with_case_of(text: str, new: str) -> str:
     return "".join(n.upper() if c.isupper() else n for c, n in zip(text, new, strict=True))
 
@@ -215,8 +247,7 @@ def replace_entities(text: str | None, surrogates: Surrogates) -> tuple[str | No
             elif kind == "social_security":
                 claim(*m.span(), kind, surrogates.digits(m[0], kind, 0, _anything))
             elif kind == "phone":
-                country = len(re.sub(r"\D", "", m[0])) - 10 if m[0][0] == "+" else 0
-                claim(*m.span(), kind, surrogates.digits(m[0], "phone", max(0, min(country, 3)), _area))
+                claim(*m.span(), kind, surrogates.digits(m[0], kind, _country_digits(m[0]), _area))
             elif m.start() == 0 or not text[m.start() - 1].isalnum():
                 people[m[2]] = surrogates.surname(m[2])
                 claim(*m.span(1), "given_name", surrogates.given_name(m[1]))

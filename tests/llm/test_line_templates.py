@@ -29,6 +29,12 @@ def test_copies_of_a_document_keep_their_lines(spark):
     assert all(found[i].text == docs[i] and not found[i].dropped_lines for i in docs)
 
 
+def test_refrain_of_one_text_stays(spark):
+    own = text(4, 80)
+    docs = {0: "\n".join(f"{line}\nand so the river runs on" for line in own), 1: "\n".join(text(6, 20))}
+    assert {i: r.text for i, r in cleaned(spark, docs).items()} == docs
+
+
 def test_odd_rows(spark):
     docs = {0: None, 1: "", 2: "\n\n", 3: "x" * 100_000, 4: "a b c d\r\n\ta  b ", 5: "\n".join(text(8, 3000))}
     found = cleaned(spark, docs)
