@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 TABLE = 1 << 16
 #: Words of a training sequence.
 WINDOW = 24
+#: Characters of the texts that are labelled together: more take less time and more memory.
+GROUP_CHARACTERS = 8_000_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LETTER = regex.compile(r"\p{L}")
@@ -99,15 +101,17 @@ class Model:
             parts.append(self.emissions(words))
             counts.append(words.counts)
             at = end
-        counts = np.concatenate(counts)
-        return forward_backward(np.concatenate(parts), counts, self.transitions), counts
+        counts, scores = np.concatenate(counts), np.concatenate(parts)
+        parts.clear()
+        return forward_backward(scores, counts, self.transitions), counts
 
     def identify(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The position in ``languages`` of each text's main language, and the share of words in it."""
         chances, counts = self.probabilities(texts)
-        ends = np.cumsum(counts)
-        running = np.vstack([np.zeros((1, len(self.languages))), np.cumsum(chances, axis=0, dtype=np.float64)])
-        shares = (running[ends] - running[ends - counts]) / np.maximum(counts, 1)[:, None]
+        shares = np.zeros((len(texts), len(self.languages)))
+        some = counts > 0
+        if some.any():
+            shares[some] = np.add.reduceat(chances, (np.cumsum(counts) - counts)[some], axis=0, dtype=np.float64) / counts[some, None]
         return shares.argmax(axis=1), np.clip(shares.max(axis=1), 0, 1)
 
 
@@ -117,7 +121,9 @@ def forward_backward(scores: np.ndarray, counts: np.ndarray, transitions: np.nda
     first = (np.cumsum(counts) - counts)[order]
     # How many chains, longest first, have a word at each step.
     longer = np.searchsorted(-counts[order], -np.arange(int(counts.max(initial=0))), side="left")
-    local = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf)).astype(np.float32) + np.float32(1e-30)
+    local = np.subtract(scores, scores.max(axis=1, keepdims=True, initial=-np.inf), dtype=np.float32)
+    np.exp(local, out=local)
+    local += np.float32(1e-30)
     move = np.exp(transitions - transitions.max()).astype(np.float32)
     forward = np.empty_like(local)
     for step, n in enumerate(longer):
@@ -205,7 +211,7 @@ def identify_languages(docs: DataFrame, model: Model | None) -> DataFrame:
         for texts in batches:
             found = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
             usable = np.flatnonzero([fitted is not None and t is not None and _LETTER.search(t) is not None for t in texts])
-            sizes = np.cumsum([len(texts.iloc[i]) for i in usable]) // 16_000_000
+            sizes = np.cumsum([len(texts.iloc[i]) for i in usable]) // GROUP_CHARACTERS
             for group in np.unique(sizes):
                 rows = usable[sizes == group]
                 language, share = fitted.identify(texts.iloc[rows].tolist())
