@@ -4,8 +4,9 @@ Lines are sorted into a tree of fixed depth, as log parsers do: by token count,
 then by leading tokens, with any token that holds a digit taken as a variable
 field. In a leaf, a line of some length also stands for four templates, each
 with a quarter of its other tokens as one more variable field. A template is
-boilerplate if it recurs in varied surroundings, which is what sets a licence line apart from
-the lines of a document that was copied many times over.
+boilerplate if it recurs in documents that are otherwise different. Near copies
+count as one document, which is what sets a licence line apart from the lines of a
+document that was copied many times over.
 
 Everything here is Spark expressions; no Python runs on the executors.
 """
@@ -15,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstream.llm.components import connected_components
 from ledgerstream.llm.staging import staged, text_key
-from ledgerstream.llm.text_statistics import once, words
+from ledgerstream.llm.text_statistics import once, window_hashes, words
 
 #: Levels of the tree below the token count.
 LEADING_TOKENS = 2
@@ -25,10 +27,17 @@ LEAST_TOKENS = 4
 #: From this length on a stretch of plain words may vary too.
 GENERAL_TOKENS = 12
 STRETCHES = 4
+VARIABLE = "<*>"
+#: How many different documents make a line boilerplate, by its least number of plain words.
+#: The less a line says, the likelier it recurs by chance.
+DOCUMENTS_NEEDED = {8: 2, 4: 3, 0: 12}
+#: Smallest window hashes that stand for a text, and how many of them are looked up to find its near copies.
+SKETCH = 32
+LOOKED_UP = 8
 
 
 def _templates(tokens: Column) -> Column:
-    """Keys of the templates that a line's tokens are an instance of; none for a short line."""
+    """Keys of the templates that a line is an instance of; none for a short line."""
     n = F.size(tokens)
     leaf = [n, *[F.get(tokens, F.lit(i)) for i in range(LEADING_TOKENS)]]
 
@@ -39,54 +48,74 @@ def _templates(tokens: Column) -> Column:
         return F.xxhash64(*leaf, F.lit(part), F.slice(tokens, LEADING_TOKENS + 1, begin - LEADING_TOKENS), F.slice(tokens, end + 1, n - end))
 
     return (F.when(n >= GENERAL_TOKENS, F.array(*[without(p) for p in range(STRETCHES)]))
-            .when(n >= LEAST_TOKENS, F.array(F.xxhash64(*leaf, tokens))).otherwise(F.array().cast("array<bigint>")))
+            .when(n >= LEAST_TOKENS, F.array(F.xxhash64(*leaf, tokens)))
+            .otherwise(F.array().cast("array<bigint>")))
+
+
+def _with_fields(text: Column) -> Column:
+    """The text with every token that holds a digit as a variable field."""
+    return F.regexp_replace(text, r"(?<![^ \x09-\x0D])[^ \x09-\x0D0-9]*+[0-9][^ \x09-\x0D]*+", VARIABLE)
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """(text_key, line, templates, before, after) of every line that has templates.
+    """(text_key, text_id, line, templates, needed) of every line that has templates.
 
-    ``before`` and ``after`` are the token counts of the neighbouring lines.
+    ``needed`` is the number of different documents that make the line boilerplate.
     """
-    def parse(text: Column) -> Column:
-        fields = F.regexp_replace(text, r"(?<![^ \x09-\x0D])[^ \x09-\x0D0-9]*+[0-9][^ \x09-\x0D]*+", "<*>")
-        return F.transform(F.split(fields, "\n"), words)
+    def needed(tokens: Column) -> Column:
+        plain = F.size(F.array_remove(tokens, VARIABLE))
+        return F.coalesce(*[F.when(plain >= least, F.lit(n)) for least, n in DOCUMENTS_NEEDED.items()])
 
     def describe(lines: Column) -> Column:
-        return F.transform(lines, lambda tokens, i: F.struct(
-            once(tokens, _templates).alias("templates"),
-            F.size(F.get(lines, i - 1)).alias("before"), F.size(F.get(lines, i + 1)).alias("after")))
+        return F.transform(lines, lambda fields: once(words(fields), lambda tokens: F.struct(
+            _templates(tokens).alias("templates"), needed(tokens).alias("needed"))))
 
-    described = once(parse(F.col("text")), describe)
+    described = describe(F.split(_with_fields(F.col("text")), "\n"))
     return (docs.where("text is not null").select(text_key(F.col("text")).alias("text_key"), F.posexplode(described).alias("line", "parsed"))
-            .select("text_key", "line", "parsed.*").where(F.size("templates") > 0))
+            .select("text_key", F.xxhash64("text_key").alias("text_id"), "line", "parsed.*").where(F.size("templates") > 0))
 
 
-def recurring_templates(lines: DataFrame, least_surroundings: int = 12, least_texts: int = 8) -> DataFrame:
-    """Templates that stand before, or after, lines of at least so many different lengths, in enough different texts.
+def near_copies(docs: DataFrame) -> DataFrame:
+    """(text_id, document) of texts that have near copies; those of one document are near copies of each other.
 
-    A refrain of one text is thus no boilerplate. Lengths and texts are told
-    apart up to 64, so a template's state is three numbers however often it occurs.
+    A text's sketch is its smallest hashes of three words in a row, numbers
+    taken as equal. Texts are near copies if half of their sketches agree.
+    Each is compared with one text for each hash that is looked up, so
+    a group of any size costs no more than its number of texts.
     """
-    def lengths(neighbour: str) -> Column:
-        return F.bit_count(F.bit_or(F.when(F.col(neighbour) >= 0, F.expr(f"shiftleft(1L, {neighbour} % 64)"))))
-
-    text = F.expr("shiftleft(1L, cast(pmod(xxhash64(text_key), 64) as int))")
-    return (lines.select(F.explode("templates").alias("template"), "before", "after", text.alias("text")).groupBy("template")
-            .agg(F.greatest(lengths("before"), lengths("after")).alias("surroundings"), F.bit_count(F.bit_or("text")).alias("texts"))
-            .where((F.col("surroundings") >= least_surroundings) & (F.col("texts") >= least_texts)).select("template"))
-
-
-def drop_recurring_lines(docs: DataFrame, least_surroundings: int = 12) -> DataFrame:
+    sketch = F.slice(F.sort_array(F.array_distinct(window_hashes(words(_with_fields(F.col("text")))))), 1, SKETCH)
+    sketches = staged(docs.select("text_id", sketch.alias("sketch")).dropDuplicates(["text_id"]), "sketches")
+    keys = sketches.select("text_id", F.explode(F.slice("sketch", 1, LOOKED_UP)).alias("hash"))
+    first = keys.groupBy("hash").agg(F.min("text_id").alias("a"), F.max("text_id").alias("z")).where("a < z")
+    pairs = keys.join(first, "hash").select(F.col("text_id").alias("b"), F.explode(F.array("a", "z")).alias("a")).where("a <> b").distinct()
+    both = (pairs.join(sketches.select(F.col("text_id").alias("a"), F.col("sketch").alias("one")), "a")
+            .join(sketches.select(F.col("text_id").alias("b"), F.col("sketch").alias("two")), "b"))
+    alike = 2 * F.size(F.array_intersect("one", "two")) >= F.greatest(F.size("one"), F.size("two"))
+    return connected_components(both.where(alike).select("a", "b")).select(F.col("node").alias("text_id"), F.col("component").alias("document"))
+
+
+def recurring_lines(docs: DataFrame) -> DataFrame:
+    """(text_key, line) of every line with a template that recurs in enough different documents."""
+    lines = staged(parsed_lines(docs), "parsed_lines")
+    each = lines.select("text_key", "text_id", "line", "needed", F.explode("templates").alias("template"))
+    shared = each.groupBy("template").agg(F.min("text_id").alias("a"), F.max("text_id").alias("z")).where("a < z").select("template")
+    hits = staged(each.join(shared, "template", "left_semi"), "shared_lines")
+    texts = docs.where("text is not null").select(F.xxhash64(text_key(F.col("text"))).alias("text_id"), "text")
+    copies = near_copies(texts.join(hits.select("text_id").distinct(), "text_id", "left_semi"))
+    held = hits.groupBy("template", "text_id").agg(F.max("needed").alias("needed")).join(copies, "text_id", "left")
+    recurring = (held.groupBy("template", F.coalesce("document", "text_id").alias("document")).agg(F.max("needed").alias("needed"))
+                 .groupBy("template").agg(F.count("*").alias("documents"), F.max("needed").alias("needed")).where("documents >= needed"))
+    return hits.join(recurring, "template", "left_semi").select("text_key", "line")
+
+
+def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with boilerplate lines cut out of ``text``, and their number as ``dropped_lines``.
 
     Every row stays, with an empty text if it held boilerplate only. Texts
     without any, and null texts, are left as they are. Equal texts are treated
     alike, whatever the other columns hold.
     """
-    lines = staged(parsed_lines(docs), "parsed_lines")
-    hits = lines.select("text_key", "line", F.explode("templates").alias("template")).join(
-        recurring_templates(lines, least_surroundings), "template", "left_semi")
-    cuts = staged(hits.groupBy("text_key").agg(F.collect_set("line").alias("_cuts")), "cut_lines")
+    cuts = staged(recurring_lines(docs).groupBy("text_key").agg(F.collect_set("line").alias("_cuts")), "cut_lines")
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_cuts"))

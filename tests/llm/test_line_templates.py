@@ -22,6 +22,24 @@ def test_recurring_templates_go(spark):
     assert all(r.dropped_lines == 2 for r in found.values())
 
 
+def test_fixed_blocks_go(spark):
+    block = ["", "The shop is open on all days but Sunday and closes at noon", "Orders are sent out on the day after they were paid",
+             "Goods can be given back within a month of their purchase", ""]
+    own = {i: text(i, 8) for i in range(30, 60)}
+    found = cleaned(spark, {i: "\n".join([*own[i], *block]) for i in own})
+    assert {i: r.text for i, r in found.items()} == {i: "\n".join([*own[i], "", ""]) for i in own}
+
+
+def test_passage_of_two_documents_goes_unless_they_are_near_copies(spark):
+    passage = " ".join(f"passage{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(20))
+    own = {i: text(i, 8) for i in (31, 47, 58)}
+    docs = {i: "\n".join([*own[i][:4], passage, *own[i][4:]]) for i in (31, 47)}
+    copy = "\n".join(own[58])
+    docs |= {2: copy, 3: copy + "\nand one more line at the end"}
+    found = cleaned(spark, docs)
+    assert {i: r.text for i, r in found.items()} == docs | {i: "\n".join(own[i]) for i in (31, 47)}
+
+
 def test_copies_of_a_document_keep_their_lines(spark):
     docs = {i: "\n".join(text(3, 12)) for i in range(200)}
     docs |= {500 + i: "\n".join([*text(5, 6), f"edited {chr(97 + i % 26)} at the end of it", *text(9, 6)]) for i in range(60)}
