@@ -22,7 +22,7 @@ from ledgerstream.llm.text_statistics import once, window_hashes, words
 
 #: Levels of the tree below the token count.
 LEADING_TOKENS = 2
-#: Shorter lines say too little to be told from chance repeats.
+#: Shorter lines recur by their exact tokens only.
 LEAST_TOKENS = 4
 #: From this length on a stretch of plain words may vary too.
 GENERAL_TOKENS = 12
@@ -36,8 +36,8 @@ SKETCH = 32
 LOOKED_UP = 8
 
 
-def _templates(tokens: Column) -> Column:
-    """Keys of the templates that a line is an instance of; none for a short line."""
+def _templates(tokens: Column, line: Column) -> Column:
+    """Keys of the templates that a line is an instance of; none for a short line without letters."""
     n = F.size(tokens)
     leaf = [n, *[F.get(tokens, F.lit(i)) for i in range(LEADING_TOKENS)]]
 
@@ -49,7 +49,7 @@ def _templates(tokens: Column) -> Column:
 
     return (F.when(n >= GENERAL_TOKENS, F.array(*[without(p) for p in range(STRETCHES)]))
             .when(n >= LEAST_TOKENS, F.array(F.xxhash64(*leaf, tokens)))
-            .otherwise(F.array().cast("array<bigint>")))
+            .when(line.rlike(r"\p{L}"), F.array(F.xxhash64(n, words(line)))).otherwise(F.array().cast("array<bigint>")))
 
 
 def _with_fields(text: Column) -> Column:
@@ -67,10 +67,10 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
         return F.coalesce(*[F.when(plain >= least, F.lit(n)) for least, n in DOCUMENTS_NEEDED.items()])
 
     def describe(lines: Column) -> Column:
-        return F.transform(lines, lambda fields: once(words(fields), lambda tokens: F.struct(
-            _templates(tokens).alias("templates"), needed(tokens).alias("needed"))))
+        return F.transform(F.split(_with_fields(F.col("text")), "\n"), lambda fields, i: once(words(fields), lambda tokens: F.struct(
+            _templates(tokens, F.get(lines, i)).alias("templates"), needed(tokens).alias("needed"))))
 
-    described = describe(F.split(_with_fields(F.col("text")), "\n"))
+    described = once(F.split("text", "\n"), describe)
     return (docs.where("text is not null").select(text_key(F.col("text")).alias("text_key"), F.posexplode(described).alias("line", "parsed"))
             .select("text_key", F.xxhash64("text_key").alias("text_id"), "line", "parsed.*").where(F.size("templates") > 0))
 

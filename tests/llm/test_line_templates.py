@@ -22,9 +22,9 @@ def test_recurring_templates_go(spark):
     assert all(r.dropped_lines == 2 for r in found.values())
 
 
-def test_fixed_blocks_go(spark):
+def test_fixed_blocks_and_short_lines_go(spark):
     block = ["", "The shop is open on all days but Sunday and closes at noon", "Orders are sent out on the day after they were paid",
-             "Goods can be given back within a month of their purchase", ""]
+             "Goods can be given back within a month of their purchase", "", "All rights reserved."]
     own = {i: text(i, 8) for i in range(30, 60)}
     found = cleaned(spark, {i: "\n".join([*own[i], *block]) for i in own})
     assert {i: r.text for i, r in found.items()} == {i: "\n".join([*own[i], "", ""]) for i in own}
