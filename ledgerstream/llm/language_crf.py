@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -24,6 +24,8 @@ TABLE = 1 << 16
 WINDOW = 24
 #: Characters of the texts that are labelled together: more take less time and more memory.
 GROUP_CHARACTERS = 8_000_000
+#: Pieces of a long text that a model learns from.
+PIECES = 6
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LETTER = regex.compile(r"\p{L}")
@@ -185,15 +187,28 @@ def fit(texts: list[str], languages: list[str], rounds: int = 15, rate: float =
     return model
 
 
-def fit_on(labelled: DataFrame, most_documents: int = 2000, most_characters: int = 600) -> Model | None:
+def _spread_pieces(text: Column, most_characters: int) -> Column:
+    """The text, or, of a longer one, pieces from its beginning to its end, without the words that a cut went through."""
+    size = most_characters // PIECES
+    last = F.char_length(text) - size
+    pieces = [F.regexp_replace(F.substring(text, (F.floor(last * i / (PIECES - 1)) + 1).cast("int"), F.lit(size)), r"^\S+\s+|\s+\S+$", "") for i in range(PIECES)]
+    return F.when(F.char_length(text) <= most_characters, text).otherwise(F.concat_ws(" ", *pieces))
+
+
+def fit_on(labelled: DataFrame, texts_per_language: int = 500, most_characters: int = 600) -> Model | None:
     """A model from ``labelled(text, lang)``; None if no row has both.
 
-    Learns from at most ``most_documents`` rows, those with the smallest hash of
-    their text, and from the first ``most_characters`` of each.
+    Learns from up to ``texts_per_language`` different texts of every language,
+    those with the smallest hash, and from ``most_characters`` of each, spread
+    over the whole text.
     """
-    usable = labelled.where("lang is not null and text rlike '\\\\p{L}'")
-    rows = (usable.select("lang", F.substring("text", 1, most_characters).alias("text"), F.xxhash64("text").alias("place"))
-            .orderBy("place", "lang").limit(most_documents).collect())
+    usable = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "text", F.xxhash64("text").alias("place"))
+    first = Window.partitionBy("lang").orderBy("place")
+    chosen = (usable.select("lang", "place").distinct().withColumn("rank", F.row_number().over(first))
+              .where(F.col("rank") <= texts_per_language).drop("rank"))
+    rows = (usable.join(F.broadcast(chosen), ["lang", "place"]).select("lang", "place", _spread_pieces(F.col("text"), most_characters).alias("text"))
+            .groupBy("lang", "place").agg(F.min("text").alias("text")).orderBy("place", "lang").collect())
+    rows = [r for r in rows if _LETTER.search(r.text)]
     return fit([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 

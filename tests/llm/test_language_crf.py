@@ -4,6 +4,7 @@ import os
 from itertools import product
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerstream.llm import language_crf
 from tests.llm.rows import documents
@@ -39,6 +40,22 @@ def test_held_out_documents_and_mixed_text(spark, data_dir):
     assert (chances.argmax(axis=1) == truth).mean() > 0.95
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    texts = spark.createDataFrame([(f"word{i} and more of it",) for i in range(10)], "text string")
+    *early, last = [r.text for r in texts.orderBy(F.xxhash64("text")).collect()]
+    rows = [(t, "en") for t in early for _ in range(300)] + [(last, "fr")]
+    assert language_crf.fit_on(spark.createDataFrame(rows, "text string, lang string")).languages == ["en", "fr"]
+
+
+def test_learns_from_what_follows_a_header(spark):
+    header = "This header is the same in all of the files " * 20
+    words = {"de": "der und die das nicht", "fr": "le est une dans pour"}
+    rows = [(header + f"{w} " * 40 + str(i), lang) for lang, w in words.items() for i in range(20)]
+    model = language_crf.fit_on(spark.createDataFrame(rows, "text string, lang string"))
+    found, _ = model.identify(list(words.values()))
+    assert [model.languages[i] for i in found] == list(words)
+
+
 def test_odd_rows(spark):
     texts = [None, "", "123 $$$ \n", "der", "x" * 50_000, "the and of " * 20_000, "÷×", "é"]
     model = language_crf.fit(["the and of that", "der und die das"], ["en", "de"])
