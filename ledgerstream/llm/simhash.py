@@ -214,10 +214,15 @@ def simhash_groups(spark, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with one document left of each group, the one with the smallest doc_id.
+    """``docs`` with one row left of each group, the one with the smallest doc_id.
 
-    Rows that repeat the kept doc_id are that same document and stay with it;
-    rows without a doc_id cannot be told apart and all stay.
+    Rows count on their own, also if they repeat a doc_id: of equal ones in a
+    group one stays, and each group keeps a row. One without a doc_id only
+    stays if its whole group has none.
     """
-    copies = near_duplicates(docs, shingle_words, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, radius)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

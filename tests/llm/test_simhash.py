@@ -88,6 +88,13 @@ def test_documents_with_odd_rows(spark):
     assert kept.columns == documents(spark, texts).columns
 
 
+def test_repeated_ids_lose_no_text_and_keep_no_copy(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(200)) for w in ("one", "two"))
+    rows = [(5, one), (9, one), (3, two), (5, two), (3, two), (None, two), (None, "without an id")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(5, one), (3, two), (None, "without an id")} and len(kept) == 3
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
