@@ -47,7 +47,7 @@ TWO_DIGIT_COUNTRIES = ("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51
 
 PATTERNS: dict[str, re.Pattern] = {
     "email": re.compile(r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}(?![\w-])"),
-    "secret": re.compile(r"(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)([^\s\"',;]{6,200})"),
+    "secret": re.compile(r"(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)([^\s\"',;]{6,})"),
     "access_key": re.compile(r"(?<![A-Za-z0-9])(?:AKIA|ASIA)([A-Z0-9]{16})(?![A-Za-z0-9])"),
     "address": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"),
     "card": re.compile(r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w]|-\d)"),
@@ -57,6 +57,8 @@ PATTERNS: dict[str, re.Pattern] = {
 }
 #: A kind is only looked for in texts that hold one of these.
 SIGNS = {"email": "@", "secret": "=:", "access_key": "A"}
+#: Longer strings get their surrogate piece by piece.
+PIECE = 200
 
 
 class Surrogates:
@@ -105,9 +107,10 @@ class Surrogates:
 
     def characters(self, text: str, kind: str) -> str:
         """Letters for letters and digits for digits; hexadecimal strings stay so. Upper case stays where it is."""
+        alphabets, checks = CHARACTERS, _anything
         if re.fullmatch(r"[0-9a-f]{8,}", text) and re.search("[a-f]", text):
-            return self.next(text, kind, (DIGITS + "abcdef",), _is_hex)
-        return self.next(text, kind, CHARACTERS, _anything)
+            alphabets, checks = (DIGITS + "abcdef",), _is_hex
+        return "".join(self.next(text[i:i + PIECE], kind, alphabets, checks) for i in range(0, len(text), PIECE))
 
     def digits(self, text: str, kind: str, keep: int, checks: Callable[[str], Hashable]) -> str:
         """New digits behind the first ``keep``, in the same layout and script; what is kept does not change the rest."""
