@@ -53,8 +53,18 @@ PATTERNS: dict[str, re.Pattern] = {
     "card": re.compile(r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w]|-\d)"),
     "social_security": re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d]|-\d)"),
     "phone": re.compile(r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{2,4}(?:[ .-]?\d{2,4}){1,4})|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"),
-    "person": re.compile(r"(" + "|".join(sorted(_GROUP, key=len, reverse=True)) + r") ((?!\s)(?=[^\W\d_])[A-ZÀ-ÞА-Я][^\W\d_]{1,40}(?:[-'][A-ZÀ-ÞА-Я][^\W\d_]{1,40})?)(?![^\W_])"),
 }
+_NAME = r"(?=[^\W\d_])[A-ZÀ-ÞА-Я][^\W\d_]{1,40}(?:[-'][A-ZÀ-ÞА-Я][^\W\d_]{1,40})?(?![^\W_])"
+#: What tells a person's name: a listed given name, a title before it, or the end of a letter.
+PEOPLE = [
+    re.compile(r"(?P<given>" + "|".join(sorted(_GROUP, key=len, reverse=True)) + rf") (?P<surname>{_NAME})"),
+    re.compile(r"\b(?:(?:Mrs?|Ms|Miss|Dr|Prof|Herrn?|Frau|M(?=\.)|Mme|Mlle|Monsieur|Madame|Señora?|Sra|(?<=[Ee]l )Sr|Господин|Госпожа)\.? )++"
+               rf"(?:(?P<given>{_NAME}) )?(?P<surname>{_NAME})"),
+    re.compile(r"(?i:\b(?:regards|sincerely|yours(?: truly| faithfully)?+|cheers|grüßen?|cordialement|saludos|atentamente|уважением))(?:, ?|,?[ \t]*\r?\n)\s{0,3}"
+               rf"(?P<given>{_NAME})(?: (?P<surname>{_NAME}))?(?=[ \t]*(?:[\r\n,.(<\0]|$))"),
+]
+#: Two names in a row, which a mailbox of the same text may confirm.
+PAIR = re.compile(rf"(?<!\w)(?P<given>{_NAME})(?= (?P<surname>{_NAME}))")
 #: A kind is only looked for in texts that hold one of these.
 SIGNS = {"email": "@", "secret": "=:", "access_key": "A"}
 #: Longer strings get their surrogate piece by piece.
@@ -143,7 +153,9 @@ class Surrogates:
                 return ".".join(str(new >> s & 255) for s in (24, 16, 8, 0))
 
     def given_name(self, name: str) -> str:
-        """Another name of the same script and gender."""
+        """Another name of the same script and gender; letters for letters if the name is not listed."""
+        if name not in _GROUP:
+            return _with_case_of(name, self.next(_lowered(name), "given name", tuple(NAME_LETTERS), _is_listed))
         names = _GROUP[name]
         place = self._shuffled(names.index(name), len(names), names[0])
         return names[self._shuffled((place + 1) % len(names), len(names), names[0], back=True)]
@@ -163,6 +175,10 @@ def _is_hex(text: str) -> bool:
     return re.search("[a-f]", text) is not None
 
 
+def _is_listed(name: str) -> bool:
+    return name.capitalize() in _GROUP
+
+
 def _has_ending(name: str) -> bool:
     """Keeps a new stem from looking like another stem with an ending."""
     return _ENDING.search(name) is not None
@@ -219,6 +235,39 @@ def _spliced(text: str, spans: list[tuple[int, int, str]]) -> str:
     return "".join([*parts, text[at:]])
 
 
+def _mailbox_owners(local: str) -> set[tuple[str, str]]:
+    """(initial, surname) of the people whose mailbox this may be, as in kim.lo, lo.kim and klo."""
+    parts = re.findall(r"[^\W\d_]+", local.lower())
+    if len(parts) > 1:
+        return {(parts[0][0], parts[-1]), (parts[-1][0], parts[0])}
+    return {(parts[0][0], parts[0][1:])} if parts else set()
+
+
+def _named_people(text: str, owners: set[tuple[str, str]]) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of all names of people whom the text names in a telling context, wherever they recur."""
+    matches = [m for pattern in PEOPLE for m in pattern.finditer(text) if m.start() == 0 or not text[m.start() - 1].isalnum()]
+    if owners:
+        matches += [m for m in PAIR.finditer(text) if (m["given"][0].lower(), m["surname"].lower()) in owners]
+    names: dict[int, tuple[int, str]] = {}
+    for m in matches:
+        if m["given"]:
+            names.setdefault(m.start("given"), (m.end("given"), "given_name"))
+        if m["surname"]:
+            alone = not m["given"] and m["surname"] in _GROUP
+            names.setdefault(m.start("surname"), (m.end("surname"), "given_name" if alone else "surname"))
+    # A person who was named in full is often named by one name alone elsewhere.
+    kinds = {text[start:end]: kind for start, (end, kind) in sorted(names.items(), key=lambda name: name[1][1])}
+    if kinds:
+        for m in re.finditer(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(kinds, key=len, reverse=True))) + r")(?!\w)", text):
+            names.setdefault(m.start(), (m.end(), kinds[m[0]]))
+    found, last = [], 0
+    for start, (end, kind) in sorted(names.items()):
+        if start >= last:
+            found.append((start, end, kind))
+            last = end
+    return found
+
+
 def replace_entities(text: str | None, surrogates: Surrogates) -> tuple[str | None, list[tuple[str, str, str]]]:
     """The text with surrogates, and (kind, entity, surrogate) of what was replaced."""
     found: list[tuple[str, str, str]] = []
@@ -228,6 +277,7 @@ def replace_entities(text: str | None, surrogates: Surrogates) -> tuple[str | No
     digits = re.search(r"\d", text) is not None
     # What is left to look at: entities that have their surrogate are blanked out.
     rest = text
+    owners: set[tuple[str, str]] = set()
 
     def claim(start: int, end: int, kind: str, new: str) -> None:
         if new != text[start:end]:
@@ -237,10 +287,11 @@ def replace_entities(text: str | None, surrogates: Surrogates) -> tuple[str | No
     for kind, pattern in PATTERNS.items():
         if (kind in SIGNS and not any(s in text for s in SIGNS[kind])) or (kind in ("address", "card", "social_security", "phone") and not digits):
             continue
-        people, before = {}, len(spans)
+        before = len(spans)
         for m in pattern.finditer(rest):
             if kind == "email":
                 claim(*m.span(), kind, surrogates.email(m[0]))
+                owners |= _mailbox_owners(m[0].split("@")[0])
             elif kind in ("secret", "access_key"):
                 claim(*m.span(1), kind, surrogates.characters(m[1], kind))
             elif kind == "address":
@@ -251,15 +302,11 @@ def replace_entities(text: str | None, surrogates: Surrogates) -> tuple[str | No
                 claim(*m.span(), kind, surrogates.digits(m[0], kind, 0, _anything))
             elif kind == "phone":
                 claim(*m.span(), kind, surrogates.digits(m[0], kind, _country_digits(m[0]), _area))
-            elif m.start() == 0 or not text[m.start() - 1].isalnum():
-                people[m[2]] = surrogates.surname(m[2])
-                claim(*m.span(1), "given_name", surrogates.given_name(m[1]))
-        # A person who was named in full is often named by surname alone elsewhere.
-        if people:
-            for m in re.finditer(r"(?<!\w)(?:" + "|".join(map(re.escape, people)) + r")(?!\w)", rest):
-                claim(*m.span(), "surname", people[m[0]])
         if len(spans) > before:
             rest = _spliced(rest, [(start, end, "\0" * (end - start)) for start, end, _ in spans[before:]])
+    for start, end, kind in _named_people(rest, owners):
+        name = text[start:end]
+        claim(start, end, kind, surrogates.given_name(name) if kind == "given_name" else surrogates.surname(name))
     return _spliced(text, spans), found
 
 
