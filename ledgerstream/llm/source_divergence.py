@@ -15,11 +15,12 @@ is exact again; it never loses a frequent one.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from ledgerstream.llm.staging import staged
 LEVELS = (4, 8)
 #: Size of the bit table of kept prefixes (1 MB).
 BITS = 1 << 23
-#: A task passes its counts on after so many characters of text, where each new term weighs as much as TERM_WEIGHT.
-MOST_TEXT, TERM_WEIGHT = 64_000_000, 300
+#: Bytes of text that a task breaks into terms at once.
+PIECE = 20_000_000
 #: Terms, and sources on each side, that are compared in one go.
 BLOCK_TERMS, BLOCK_SOURCES = 4096, 256
 SHARES = 1_000_000_000
@@ -40,17 +41,47 @@ SHARES = 1_000_000_000
 _LETTERS = bytes(c if c >= 0x80 or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
 
 
-def terms(text: str) -> list[bytes]:
-    """The runs of ASCII letters and non-ASCII characters of a text, as UTF-8 with A-Z lowered."""
-    return text.encode("utf-8", "surrogatepass").translate(_LETTERS).split()
+def terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All terms of an array of texts, in order, and the position of the text that each is from.
+
+    Terms are the runs of ASCII letters and non-ASCII characters, as UTF-8 with A-Z lowered.
+    """
+    ends = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)
+    data = (texts.buffers()[2] or pa.py_buffer(b"")).to_pybytes()[ends[0]:ends[-1]].translate(_LETTERS)
+    data, ends = np.frombuffer(data, np.uint8), ends - ends[0]
+    letter = data != 32
+    first = letter.copy()
+    first[1:] &= ~letter[:-1]
+    begins = ends[:-1][ends[:-1] < len(data)]
+    first[begins] = letter[begins]
+    letters = data[letter]
+    cuts = np.append(np.flatnonzero(first[letter]), len(letters)).astype(np.int32)
+    found = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(letters)])
+    return found.dictionary_encode(), np.searchsorted(ends, np.flatnonzero(first), "right") - 1
+
+
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in order, and how often each occurs."""
+    numbers = np.sort(numbers)
+    first = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1])[:len(numbers)])
+    return numbers[first], np.diff(np.append(first, len(numbers)))
+
+
+def _places(prefixes: pa.Array, width: int) -> np.ndarray:
+    """Where each prefix of at most ``width`` bytes falls in the bit table, before its language moves it."""
+    words = -(-width // 8)
+    whole = np.array(prefixes.to_pylist(), f"S{words * 8}").view(np.uint64).reshape(len(prefixes), words)
+    mixed = np.zeros(len(prefixes), np.uint64)
+    for word in whole.T:
+        mixed = (mixed ^ word) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return (mixed % np.uint64(BITS)).astype(np.int64)
 
 
 def _kept_prefixes(counts: DataFrame, min_docs: int) -> np.ndarray:
     """A bit table over the prefixes that at least ``min_docs`` documents hold."""
-    place = F.pmod(F.xxhash64(F.concat(F.encode("lang", "utf-8"), F.lit(b"\n"), "term")), F.lit(BITS))
-    words = (counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-             .select(place.alias("place"))
-             .groupBy(F.floor(F.col("place") / 64).alias("word"))
+    words = (counts.groupBy("lang", "term", "place").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
+             .groupBy(F.expr("place div 64").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toPandas())
     table = np.zeros(BITS // 64, np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
@@ -58,44 +89,47 @@ def _kept_prefixes(counts: DataFrame, min_docs: int) -> np.ndarray:
 
 
 def _counts(docs: DataFrame, width: int | None, last_width: int | None, kept: np.ndarray | None) -> DataFrame:
-    """(lang, source, term, docs, count) by task, of prefixes of ``width`` bytes or whole terms.
+    """(lang, source, term, docs, count, place) of parts of ``docs``, for prefixes of ``width`` bytes or whole terms.
 
     Only what extends a prefix of ``last_width`` bytes in ``kept`` comes out.
-    A document is one row, hence in one task, so numbers of documents add up.
-    ``source`` is empty and ``count`` 0 for prefixes.
+    A document is one row, hence in one part, so numbers of documents add up.
+    ``source`` is empty for prefixes, ``place`` 0 for whole terms.
     """
-    def extends(start: bytes, term: bytes) -> bool:
-        place = xxhash.xxh64_intdigest(start + term[:last_width], 42)
-        place = (place - (1 << 64) if place >> 63 else place) % BITS
-        return bool(kept[place >> 3] >> (place & 7) & 1)
-
-    def flushed(documents: dict, occurrences: dict) -> Iterator[pd.DataFrame]:
-        for (lang, source), number in documents.items():
-            start = lang.encode("utf-8", "surrogatepass") + b"\n"
-            found = [t for t in number if kept is None or extends(start, t)]
-            times = occurrences[lang, source]
-            yield pd.DataFrame({"lang": lang, "source": source, "term": found, "docs": [number[t] for t in found],
-                                "count": [times[t] for t in found]})
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        documents, occurrences, size = defaultdict(Counter), defaultdict(Counter), 0
+    def counted(part: pa.RecordBatch) -> pa.RecordBatch:
+        found, doc = terms(part["text"])
+        term, names = found.indices.to_numpy().astype(np.int64), found.dictionary
+        lang, source = part["lang"].dictionary_encode(), part["source"].dictionary_encode()
+        moved = np.array([xxhash.xxh32_intdigest(name.encode("utf-8", "surrogatepass")) for name in lang.dictionary.to_pylist()], np.int64)
+        lang_of = lang.indices.to_numpy()
+        if kept is not None:
+            begins = pc.binary_slice(names, 0, last_width).dictionary_encode()
+            place = (_places(begins.dictionary, last_width)[begins.indices.to_numpy()][term] + moved[lang_of[doc]]) % BITS
+            stays = kept[place >> 3] >> (place & 7) & 1 == 1
+            term, doc = term[stays], doc[stays]
+        if width is not None:
+            begins = pc.binary_slice(names, 0, width).dictionary_encode()
+            term, names = begins.indices.to_numpy().astype(np.int64)[term], begins.dictionary
+            source = pa.array([""] * len(part)).dictionary_encode()
+        # Each (language, source) is a group, and each (group, term) one number.
+        kinds, sources = max(len(names), 1), max(len(source.dictionary), 1)
+        group = lang_of.astype(np.int64) * sources + source.indices.to_numpy()
+        held, _ = _distinct(doc * kinds + term)
+        held, docs = _distinct(group[held // kinds] * kinds + held % kinds)
+        _, count = _distinct(group[doc] * kinds + term)
+        group, term = held // kinds, held % kinds
+        place = (_places(names, width)[term] + moved[group // sources]) % BITS if width else np.zeros(len(term), np.int64)
+        return pa.RecordBatch.from_arrays(
+            [lang.dictionary.take(pa.array(group // sources)), source.dictionary.take(pa.array(group % sources)),
+             names.take(pa.array(term)), pa.array(docs), pa.array(count), pa.array(place)],
+            ["lang", "source", "term", "docs", "count", "place"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, lang, source in zip(batch["text"], batch["lang"], batch["source"], strict=True):
-                found = terms(text)
-                group = (lang, source if width is None else "")
-                before = len(documents[group])
-                if width is None:
-                    documents[group].update(set(found))
-                    occurrences[group].update(found)
-                else:
-                    documents[group].update({t[:width] for t in set(found)})
-                size += len(text) + (len(documents[group]) - before) * TERM_WEIGHT
-                if size >= MOST_TEXT:
-                    yield from flushed(documents, occurrences)
-                    documents, occurrences, size = defaultdict(Counter), defaultdict(Counter), 0
-        yield from flushed(documents, occurrences)
-
-    return docs.mapInPandas(run, "lang string, source string, term binary, docs long, count long")
+            piece = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)) // PIECE
+            cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(batch)]
+            yield from (counted(batch.slice(a, b - a)) for a, b in zip(cuts, cuts[1:], strict=False) if b > a)
+
+    return docs.mapInArrow(run, "lang string, source string, term binary, docs long, count long, place long")
 
 
 def frequent_terms(docs: DataFrame, min_docs: int = 3, levels: tuple[int, ...] = LEVELS) -> DataFrame:
@@ -106,11 +140,12 @@ def frequent_terms(docs: DataFrame, min_docs: int = 3, levels: tuple[int, ...] =
     kept, last = None, None
     for width in levels:
         kept, last = _kept_prefixes(_counts(docs, width, last, kept), min_docs), width
-    counts = staged(_counts(docs, None, last, kept).groupBy("lang", "source", "term")
-                    .agg(F.sum("docs").alias("docs"), F.sum("count").alias("count")), "term_counts")
-    whole = (counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("lang_count"))
-             .where(F.col("docs") >= min_docs).drop("docs"))
-    return staged(counts.drop("docs").join(whole, ["lang", "term"]), "frequent_terms")
+    everywhere = Window.partitionBy("lang", "term")
+    # One shuffle serves both sums; a term has one row for each source and piece of text at most.
+    counts = (_counts(docs, None, last, kept).repartition("lang", "term").groupBy("lang", "source", "term")
+              .agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
+              .withColumns({"docs": F.sum("docs").over(everywhere), "lang_count": F.sum("count").over(everywhere)}))
+    return staged(counts.where(F.col("docs") >= min_docs).drop("docs"), "frequent_terms")
 
 
 def _share(count: Column, total: Column, kinds: Column) -> Column:

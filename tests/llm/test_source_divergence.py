@@ -58,7 +58,7 @@ def test_equals_its_definition(spark):
 def test_small_blocks_and_early_flushes_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(source_divergence, "BLOCK_TERMS", 3)
     monkeypatch.setattr(source_divergence, "BLOCK_SOURCES", 2)
-    monkeypatch.setattr(source_divergence, "MOST_TEXT", 1000)
+    monkeypatch.setattr(source_divergence, "PIECE", 100)
     monkeypatch.setattr(source_divergence, "BITS", 64)
     check(spark, ROWS)
 
