@@ -7,6 +7,10 @@ spread over many tasks instead of meeting all its partners in one.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +85,48 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     return lb.join(rb, cond, "inner").drop("__b", "__rb")
 
 
+@dataclass(frozen=True)
+class Band:
+    """Two numeric columns that may differ by ``reach`` at most, both ends included, in double arithmetic."""
+    left: str
+    right: str
+    reach: float
+
+    @property
+    def width(self) -> float:
+        """Width of a cell: only a quarter of all rows lie within reach of its borders."""
+        return 8 * self.reach
+
+    def cell(self, value: Column) -> Column:
+        # A double, as cells of huge values exceed a long; adding 0.0 makes one cell of -0.0 and 0.0.
+        return F.rint(value.cast("double") / self.width) + F.lit(0.0)
+
+    def cells(self, value: Column) -> Column:
+        """The cell of a value, and the next one where its reach extends over a border."""
+        value = value.cast("double")
+        # Rounding may push a partner over a border that exact arithmetic leaves it within.
+        reach = self.reach * (1 + 1e-9) + F.abs(value) * 4e-16
+        return F.array_distinct(F.array(self.cell(value - reach), self.cell(value), self.cell(value + reach)))
+
+
+def band_join(left: DataFrame, right: DataFrame, bands: list[Band], condition: Column | None = None) -> DataFrame:
+    """Pairs of rows whose columns differ by no more than each band allows; no column need be equal.
+
+    Every band cuts its columns into cells, and the cells are the join key. A
+    right row lies in one cell; a left row is copied only to the cells across
+    the borders that it is near to. So a pair meets exactly once, in one of
+    many small groups, and there is no nested loop over all rows. The smaller
+    side belongs on the left. ``condition`` adds any further predicate.
+    """
+    names = [f"__cell{i}" for i in range(len(bands))]
+    for name, band in zip(names, bands, strict=True):
+        left = left.withColumn(name, F.explode(band.cells(F.col(band.left))))
+        right = right.withColumn(f"{name}r", band.cell(F.col(band.right)))
+    matches = [left[name] == right[f"{name}r"] for name in names]
+    matches += [F.abs(right[band.right] - left[band.left]) <= F.lit(band.reach) for band in bands]
+    return left.join(right, reduce(and_, matches if condition is None else [*matches, condition])).drop(*names, *[f"{n}r" for n in names])
+
+
 def asof_join(events: DataFrame, changes: DataFrame, event_key: str, change_key: str,
               carry: list[str], slice_ms: int = 600_000, prefix: str = "stated_",
               order: tuple[str, str, str] = ("timestamp", "partition", "offset")) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerstream.operators.joins import interval_join
 from ledgerstream.operators.ledger import (average_amounts_by_owner, collect_transactions, nest_entities,
                                            owner_totals)
 from ledgerstream.operators.ledger import project_users as project_user_fields
 from ledgerstream.operators.ordered import previous_row, running_aggregate, time_slice
+from ledgerstream.operators.triples import (TRIPLE, accounts_near_postings, triple_accounts, triple_postings, triple_users,
+                                            users_near_accounts)
 from ledgerstream.plans import inputs
 from ledgerstream.session import run_folder
 from ledgerstream.streaming.sinks import UpsertTable
@@ -182,20 +183,8 @@ def top_accounts_by_turnover(spark: SparkSession, base_dir: str, k: int = 100) -
 
 def ledger_rows_interval(spark: SparkSession, base_dir: str, bound_ms: int = 30_000) -> DataFrame:
     """Profile, statement and posting triples, each adjacent pair within 30 s (both ends in)."""
-    u = inputs.users(spark, base_dir).select(
-        F.col("partition").alias("user_partition"), F.col("offset").alias("user_offset"),
-        F.col("id").alias("uid"), "country", F.col("timestamp").alias("u_ts"))
-    a = inputs.accounts(spark, base_dir).select(
-        F.col("partition").alias("account_partition"), F.col("offset").alias("account_offset"),
-        F.col("id").alias("aid"), F.col("userId").alias("a_user"), "balance", F.col("timestamp").alias("a_ts"))
-    t = inputs.postings(spark, base_dir).select(
-        F.col("partition").alias("txn_partition"), F.col("offset").alias("txn_offset"),
-        "accountId", "transactionId", "signed", F.col("timestamp").alias("t_ts"))
-    ua = interval_join(u, a, "uid", "a_user", "u_ts", "a_ts", -bound_ms, bound_ms).drop("u_ts")
-    uat = interval_join(ua, t, "aid", "accountId", "a_ts", "t_ts", -bound_ms, bound_ms)
-    return uat.select("user_partition", "user_offset", "account_partition", "account_offset",
-                      "txn_partition", "txn_offset", F.col("uid").alias("userId"), "country",
-                      "accountId", "balance", "transactionId", "signed")
+    owned = users_near_accounts(triple_users(inputs.users(spark, base_dir)), triple_accounts(inputs.accounts(spark, base_dir)), bound_ms)
+    return accounts_near_postings(owned, triple_postings(inputs.postings(spark, base_dir)), bound_ms).select(*TRIPLE)
 
 
 # DuckDB statements of what the ledger jobs return, over the landed tables.

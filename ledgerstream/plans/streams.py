@@ -184,6 +184,15 @@ def user_entity_pages_stream(spark: SparkSession, base_dir: str, folder: str | N
     return pages.read_newest(spark).select(F.from_json("value", page).alias("page")).select("page.*")
 
 
+def ledger_rows_interval_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Profile, statement and posting triples within 30 s of each other, each written as soon as its last record came."""
+    root = _paths(spark, "ledger_rows_interval_stream", folder).root
+    triples = corrected.interval_rows(*[stream_landed(spark, base_dir, t) for t in SPEC_BY_TABLE], root)
+    cols = ("user_partition int, user_offset long, account_partition int, account_offset long, txn_partition int, txn_offset long, "
+            "userId long, country string, accountId long, balance double, transactionId long, signed double")
+    return spark.read.schema(_schema(cols)).parquet(triples).select(*_schema(cols).names)
+
+
 def customer_accounts_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Accounts with their owners, kept current by streams of profiles and statements."""
     root = _paths(spark, "customer_accounts_stream", folder).root

@@ -9,6 +9,8 @@ there is no state beside the tables: a stopped job goes on from the last batch t
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +18,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerstream.operators.ledger import current_profiles, current_statements, entity_pages, running_balances
+from ledgerstream.operators.triples import (TRIPLE, accounts_near_postings, triple_accounts, triple_postings, triple_users,
+                                            users_near_accounts)
 from ledgerstream.operators.records import signed_transactions, sorted_out
 from ledgerstream.operators.verification import verify_balances, window_reports
 from ledgerstream.schemas import ACCOUNT, ENVELOPE, ORIGINAL_USER, SPEC_BY_TABLE
 from ledgerstream.session import checkpoint_root
 from ledgerstream.streaming.jobs import StreamPaths, latest_records, run, run_all
-from ledgerstream.streaming.sinks import UpsertTable
+from ledgerstream.streaming.sinks import UpsertTable, append_batch
 
 
 class RecordLog:
-    """Decoded and set-aside records of topics, written by one stream to a table per topic under ``root``."""
+    """Decoded and set-aside records of topics, written by one stream to a table per topic under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``by_day`` each batch is also split by the day of the records, so that
+    readers of a few days open only their files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, by_day: bool = False):
         self.spark, self.root = spark, root.rstrip("/")
+        self.parts = ["usable", "day"] if by_day else ["usable"]
+
+    def catch_up(self, topics: dict[str, DataFrame], name: str, after_batch: Callable[[int], None] | None = None) -> None:
+        """Stream what is new in ``topics`` (landed table name to raw stream) into the log.
 
-    def catch_up(self, topics: dict[str, DataFrame], name: str) -> None:
-        """Stream what is new in ``topics`` (landed table name to raw stream) into the log."""
+        ``after_batch`` gets the number of each batch once its records are in
+        the log. It is part of the batch: after a failure both run again.
+        """
         def write(batch: DataFrame, batch_id: int) -> None:
             for table in topics:
                 rows = sorted_out(batch.filter(F.col("__table") == table), SPEC_BY_TABLE[table])
-                rows.withColumn("usable", F.col("reason").isNull()).write.mode("overwrite").partitionBy("usable") \
-                    .parquet(f"{self.root}/{table}/batch={batch_id}")
+                rows.withColumns({"usable": F.col("reason").isNull(), "day": F.to_date("timestamp")}).select(*rows.columns, *self.parts) \
+                    .write.mode("overwrite").partitionBy(*self.parts).parquet(f"{self.root}/{table}/batch={batch_id}")
+            if after_batch is not None:
+                after_batch(batch_id)
 
         merged = reduce(DataFrame.unionByName, [raw.withColumn("__table", F.lit(t)) for t, raw in topics.items()])
         run(merged.writeStream.queryName(name).option("checkpointLocation", f"{self.root}/checkpoint")
@@ -45,8 +60,10 @@ class RecordLog:
     def _rows(self, table: str) -> DataFrame:
         nothing = sorted_out(self.spark.createDataFrame([], ENVELOPE), SPEC_BY_TABLE[table]).limit(0)
         # Writing no rows makes sure that the table is there, also for a topic without records.
-        nothing.write.mode("ignore").parquet(f"{self.root}/{table}/batch=-1/usable=true")
+        day = "/day=1970-01-01" if "day" in self.parts else ""
+        nothing.write.mode("ignore").parquet(f"{self.root}/{table}/batch=-1/usable=true{day}")
         schema = nothing.schema.add("batch", "long").add("usable", "boolean")
+        schema = schema.add("day", "date") if day else schema
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
 
     def records(self, table: str, after: int = -1) -> DataFrame:
@@ -55,6 +72,29 @@ class RecordLog:
         rows = self._rows(table).filter(F.col("usable") & (F.col("batch") > after))
         return rows.select("partition", "offset", "timestamp", *names).distinct()
 
+    def split_at(self, table: str, batch: int, days: list[date] | None = None) -> tuple[DataFrame, DataFrame]:
+        """Usable records that came before ``batch``, and those that it brought first; of a log by day.
+
+        A copy of an earlier record is no new one. ``days`` limits the earlier
+        records; the new ones are all there.
+        """
+        columns = ["partition", "offset", "timestamp", *SPEC_BY_TABLE[table].names]
+        rows = self._rows(table).filter("usable")
+        came = rows.filter(F.col("batch") == batch)
+        # Copies agree in their time, so they lie on the same days.
+        same_days = [r.day for r in came.select("day").distinct().collect()]
+        before = rows.filter(F.col("batch") < batch)
+        new = came.select(*columns).distinct().join(
+            before.filter(F.col("day").isin(same_days)).select("partition", "offset"), ["partition", "offset"], "left_anti")
+        return (before if days is None else before.filter(F.col("day").isin(days))).select(*columns).distinct(), new.select(*columns)
+
+    def days_near(self, tables: Iterable[str], batch: int, reach_ms: int) -> list[date]:
+        """The days on which a usable record of ``batch`` has neighbours within ``reach_ms``."""
+        reach = F.make_dt_interval(secs=F.lit(reach_ms / 1000))
+        near = [self._rows(t).filter(F.col("usable") & (F.col("batch") == batch)).select(
+            F.explode(F.array(F.to_date(F.col("timestamp") - reach), F.to_date(F.col("timestamp") + reach))).alias("day")) for t in tables]
+        return [r.day for r in reduce(DataFrame.unionByName, near).distinct().collect()]
+
     def postings(self, after: int = -1) -> DataFrame:
         return signed_transactions(self.records("transaction_records", after), "drop")
 
@@ -117,6 +157,38 @@ def window_reports_kept(accounts: DataFrame, transactions: DataFrame, root: str,
     return log
 
 
+def interval_rows(users: DataFrame, accounts: DataFrame, transactions: DataFrame, root: str, bound_ms: int = 30_000,
+                  name: str = "ledger_rows_interval") -> str:
+    """Append each triple of a profile, a statement and a posting within the bounds, once its last record has come.
+
+    Every batch joins what it brought with the records around it, in the log.
+    So the join keeps no state: a record may come however late, the newest
+    ones need no later ones to appear, and a batch reads only the days that
+    its records touch. A batch that runs again replaces its own triples.
+    Returns the folder of the triples.
+    """
+    topics = {"user_records": users, "account_records": accounts, "transaction_records": transactions}
+    log = RecordLog(users.sparkSession, f"{root}/records", by_day=True)
+
+    def join(batch_id: int) -> None:
+        days = log.days_near(topics, batch_id, 2 * bound_ms)
+        (old_users, new_users), (old_accounts, new_accounts), (old_posts, new_posts) = (log.split_at(t, batch_id, days) for t in topics)
+        old_users, new_users = triple_users(old_users), triple_users(new_users)
+        old_accounts, new_accounts = triple_accounts(old_accounts), triple_accounts(new_accounts)
+        old_posts, new_posts = (triple_postings(signed_transactions(t, "drop")) for t in (old_posts, new_posts))
+        # A triple is new with its newest record: a profile or statement, or else a posting.
+        owned = users_near_accounts(new_users, old_accounts.unionByName(new_accounts), bound_ms).unionByName(
+            users_near_accounts(old_users, new_accounts, bound_ms))
+        known = old_accounts.join(accounts_near_postings(old_accounts, new_posts, bound_ms).select("account_partition", "account_offset").distinct(),
+                                  ["account_partition", "account_offset"], "left_semi")
+        triples = accounts_near_postings(owned, old_posts.unionByName(new_posts), bound_ms).unionByName(
+            accounts_near_postings(users_near_accounts(old_users, known, bound_ms), new_posts, bound_ms))
+        append_batch(f"{root}/triples")(triples.select(*TRIPLE), batch_id)
+
+    log.catch_up(topics, name, join)
+    return f"{root}/triples"
+
+
 def published_entity_pages(users: DataFrame, accounts: DataFrame, transactions: DataFrame, root: str, table: UpsertTable,
                            name: str = "user_entity_pages") -> RecordLog:
     """Publish each user's accounts and postings of a day as JSON keyed by user id and day.
