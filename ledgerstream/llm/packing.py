@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerstream.llm.staging import staged
+from ledgerstream.llm.staging import staged, text_chunks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces that one task packs together; each group leaves at most a few sequences part-filled.
@@ -69,11 +70,6 @@ def _encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
-def _in_chunks(texts: pd.Series, max_chars: int = 2_000_000) -> list[pd.Series]:
-    sizes = texts.str.len().fillna(0).cumsum() // max_chars
-    return [part for _, part in texts.groupby(sizes.to_numpy())]
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Pieces of every row of ``docs(doc_id, text)``: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
 
@@ -82,22 +78,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
     """
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
-    def cut(texts: pd.Series) -> list[list[bytes]]:
-        return [[ids[at:at + width] for at in range(0, len(ids), width)]
-                for part in _in_chunks(texts) for ids in (i + end for i in _encoder(tokenizer).encode(part.tolist()))]
-
-    @F.pandas_udf("length array<long>, ids_crc32 array<long>" + ", ids array<array<int>>" * with_ids)
-    def pieces(texts: pd.Series) -> pd.DataFrame:
-        parts = cut(texts)
-        found = pd.DataFrame({"length": [[len(p) // 4 for p in row] for row in parts], "ids_crc32": [[zlib.crc32(p) for p in row] for row in parts]})
-        if with_ids:
-            found["ids"] = [[np.frombuffer(p, "<i4") for p in row] for row in parts]
-        return found
-
-    fields = ["length", "ids_crc32", *["ids"] * with_ids]
-    return (docs.select("doc_id", pieces("text").alias("p"))
-            .select("doc_id", F.posexplode(F.arrays_zip(*[f"p.{f}" for f in fields])).alias("piece", "p"))
-            .select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"), *[f"p.{f}" for f in fields]))
+    fields = ["doc_id", "piece", "length", "ids_crc32", *["ids"] * with_ids]
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Pieces leave text by text group, so that a task never holds the ids of a whole batch.
+        for part in text_chunks(batches, "text", 2_000_000):
+            rows = [(doc, n, ids[at:at + width]) for doc, ids in zip(part["doc_id"], _encoder(tokenizer).encode(part["text"].tolist()), strict=True)
+                    for ids in [ids + end] for n, at in enumerate(range(0, len(ids), width))]
+            found = pd.DataFrame({"doc_id": [r[0] for r in rows], "piece": [r[1] for r in rows], "length": [len(r[2]) // 4 for r in rows],
+                                  "ids_crc32": [zlib.crc32(r[2]) for r in rows]})
+            if with_ids:
+                found["ids"] = [np.frombuffer(r[2], "<i4") for r in rows]
+            yield found
+
+    # As a string, since pandas turns whole numbers into floats where some are null.
+    schema = "doc_id string, piece int, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    return (docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(pieces, schema)
+            .select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), "piece", (F.col("piece").cast("long") * capacity).alias("start"), *fields[2:]))
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

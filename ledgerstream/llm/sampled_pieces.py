@@ -23,6 +23,9 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from ledgerstream.llm.staging import text_chunks
 from sentencepiece import SentencePieceProcessor
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -280,23 +283,38 @@ def _sampler(path: str) -> PieceSampler:
 def sample_segmentations(docs: DataFrame, row_key: Column, k: int = 2, model: str | None = None) -> DataFrame:
     """Up to ``k`` distinct segmentations of every row of ``docs(doc_id, text)``.
 
-    Returns doc_id, sample (from 1, in the order drawn), ids, log_probability
-    and log_inclusion; ``k`` is at most 30. Texts with fewer segmentations give all of them; null and
+    Returns doc_id, sample (from 1, in the order drawn), ids, log_probability,
+    log_inclusion, and whether the ids read back as the text; ``k`` is at most 30.
+    Texts with fewer segmentations give all of them; null and
     empty texts give one without ids. Rows with equal keys and texts draw alike.
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
-    @F.pandas_udf("ids array<array<int>>, log_probability array<double>, log_inclusion array<double>")
-    def sampled(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, seeds in batches:
-            texts = texts.fillna("")
-            sizes = (texts.str.len().cumsum() // 500_000).to_numpy()
-            rows = [r for s in np.unique(sizes) for r in _sampler(path).sample(texts[sizes == s].tolist(), seeds[sizes == s].to_numpy(), k)]
-            yield pd.DataFrame({name: [[draw[i] for draw in r] for r in rows] for i, name in enumerate(("ids", "log_probability", "log_inclusion"))})
-
-    drawn = docs.select("doc_id", sampled("text", F.xxhash64(row_key)).alias("d"))
-    return (drawn.select("doc_id", F.posexplode(F.arrays_zip("d.ids", "d.log_probability", "d.log_inclusion")).alias("sample", "draw"))
-            .select("doc_id", (F.col("sample") + 1).alias("sample"), "draw.*"))
+    def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sampler = _sampler(path)
+        for batch in batches:
+            # Results leave piece by piece, so that a task never holds those of a whole batch.
+            for part in text_chunks([batch.fillna({"text": ""})], "text", 500_000):
+                drawn = sampler.sample(part["text"].tolist(), part["seed"].to_numpy(), k)
+                rows = [(doc, n, *draw, sampler.decode(draw[0].tolist()) == text)
+                        for doc, text, draws in zip(part["doc_id"], part["text"], drawn, strict=True) for n, draw in enumerate(draws, 1)]
+                yield pd.DataFrame(rows, columns=["doc_id", "sample", "ids", "log_probability", "log_inclusion", "reads_back"])
+
+    # doc_id travels as a string, since pandas turns whole numbers into floats where some are null.
+    found = docs.select(F.col("doc_id").cast("string"), "text", F.xxhash64(row_key).alias("seed")).mapInPandas(
+        sampled, "doc_id string, sample int, ids array<int>, log_probability double, log_inclusion double, reads_back boolean")
+    return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+
+
+def decode_segmentations(segmented: DataFrame, model: str | None = None) -> DataFrame:
+    """``segmented`` with ``text``, what its piece ``ids`` read; null ids read as null, none as the empty text."""
+    path = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+
+    @F.pandas_udf(StringType())
+    def read(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda row: None if row is None else _sampler(path).decode(row.tolist()))
+
+    return segmented.withColumn("text", read("ids"))
 
 
 def document_segmentations(spark, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerstream.llm.sampled_pieces import MODEL_FILE, PieceSampler, sample_segmentations
+from ledgerstream.llm.sampled_pieces import MODEL_FILE, PieceSampler, decode_segmentations, sample_segmentations
 from tests.llm.rows import documents
 
 SAMPLER = PieceSampler(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
@@ -74,4 +74,13 @@ def test_odd_rows(spark):
     assert drawn[0] == drawn[1] == [(1, ())]
     assert len(drawn[2]) == 4 and len(set(drawn[2])) == 2  # a repeated row draws alike
     assert all(SAMPLER.decode(list(ids)) == texts[d] for d in (2, 3, 4) for _, ids in drawn[d])
+    assert all(r.reads_back for r in rows)
     assert sample_segmentations(documents(spark, []), F.col("doc_id")).count() == 0
+
+
+def test_decoding_reads_the_texts_back(spark):
+    texts = {1: "same text here", 2: "漢字 and 💶 in one text", 3: "", 4: None}
+    found = decode_segmentations(sample_segmentations(documents(spark, texts), F.col("doc_id"), 3)).collect()
+    assert {r.doc_id for r in found} == set(texts) and all(r.text == (texts[r.doc_id] or "") for r in found)
+    nothing = spark.createDataFrame([(1, None), (2, [])], "doc_id long, ids array<int>")
+    assert [r.text for r in decode_segmentations(nothing).orderBy("doc_id").collect()] == [None, ""]
