@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstream.llm.staging import unused_name
+
 UNDETERMINED = "und"
 #: Rows of each hashed weight table: n-grams, prefixes, suffixes, whole words.
 TABLE = 1 << 16
@@ -234,8 +236,8 @@ def identify_languages(docs: DataFrame, model: Model | None) -> DataFrame:
                 found.iloc[rows, 1] = share
             yield found
 
-    others = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*others, identified("text").alias("_found")).select(*others, "_found.*")
+    others, new = [c for c in docs.columns if c not in ("lang_pred", "score")], unused_name(docs, "found")
+    return docs.select(*others, identified("text").alias(new)).select(*others, f"{new}.*")
 
 
 def held_out_fold(doc_id: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstream.llm.components import connected_components
-from ledgerstream.llm.staging import staged, text_key
+from ledgerstream.llm.staging import staged, text_key, unused_name
 from ledgerstream.llm.text_statistics import once, window_hashes, words
 
 #: Levels of the tree below the token count.
@@ -115,17 +115,18 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     without any, and null texts, are left as they are. Equal texts are treated
     alike, whatever the other columns hold.
     """
-    cuts = staged(recurring_lines(docs).groupBy("text_key").agg(F.collect_set("line").alias("_cuts")), "cut_lines")
+    key, cut = unused_name(docs, "key"), unused_name(docs, "cuts")
+    cuts = staged(recurring_lines(docs).groupBy("text_key").agg(F.collect_set("line").alias(cut)), "cut_lines")
 
     def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_cuts"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(cut))
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(once(F.split("text", "\n"), rest))
+    text = F.when(F.col(cut).isNull(), F.col("text")).otherwise(once(F.split("text", "\n"), rest))
     others = [c for c in docs.columns if c != "dropped_lines"]
-    return (docs.select(*others, text_key(F.col("text")).alias("_key")).join(cuts.withColumnRenamed("text_key", "_key"), "_key", "left")
+    return (docs.select(*others, text_key(F.col("text")).alias(key)).join(cuts.withColumnRenamed("text_key", key), key, "left")
             .select(*[text.alias("text") if c == "text" else c for c in others],
-                    F.coalesce(F.size("_cuts"), F.lit(0)).alias("dropped_lines")))
+                    F.coalesce(F.size(cut), F.lit(0)).alias("dropped_lines")))
 
 
 def documents_without_boilerplate(spark, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstream.llm.components import connected_components
-from ledgerstream.llm.staging import staged
+from ledgerstream.llm.staging import staged, unused_name
 
 #: Members of a bucket that are compared in one group; larger buckets are cut.
 CHUNK = 1024
@@ -220,9 +220,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     group one stays, and each group keeps a row. One without a doc_id only
     stays if its whole group has none.
     """
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, radius)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-            .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    row = unused_name(docs, "row")
+    rows = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words, radius)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = (groups.select(F.col("doc_id").alias(row), F.col("component_id").alias("group")).join(rows.select(row, "doc_id"), row)
+            .groupBy("group").agg(F.min(order).alias("first")).select(f"first.{row}"))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)

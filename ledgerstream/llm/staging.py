@@ -36,3 +36,11 @@ def text_chunks(batches: Iterator[pd.DataFrame], column: str, max_chars: int = 4
 def text_key(text: Column) -> Column:
     """A 16-byte key of a text; null counts as the empty text."""
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as make it differ from all columns of ``df``, in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hmac
 import re
+import secrets
 from collections.abc import Callable, Hashable
 from functools import lru_cache
 
@@ -23,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstream.llm.staging import unused_name
+
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 #: Letters beyond a to z that mailboxes, domains and secrets are written in.
 OTHER_LETTERS = ["àáâãäåæçèéêëìíîïñòóôõöøùúûüý", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюя"]
@@ -47,17 +50,22 @@ TWO_DIGIT_COUNTRIES = ("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51
 
 PATTERNS: dict[str, re.Pattern] = {
     "email": re.compile(r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}(?![\w-])"),
-    "secret": re.compile(r"(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?)([^\s\"',;]{6,})"),
-    "access_key": re.compile(r"(?<![A-Za-z0-9])(?:AKIA|ASIA)([A-Z0-9]{16})(?![A-Za-z0-9])"),
+    "secret": re.compile(r"(?i:(?<![^\W_])(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?|\bbearer )([^\s\"',;]{6,})"),
+    "access_key": re.compile(r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)(?=[A-Z0-9]{16}(?![A-Za-z0-9]))|(?:gh[pousr]_|github_pat_|xox[abprs]-|sk-)(?=[\w-]{20}))([\w-]+)"),
+    "account": re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
+    "address6": re.compile(r"(?<![\w:.])(?=[^\W_:]*+:[\w:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"),
     "address": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"),
     "card": re.compile(r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w]|-\d)"),
     "social_security": re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d]|-\d)"),
-    "phone": re.compile(r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{2,4}(?:[ .-]?\d{2,4}){1,4})|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"),
+    "phone": re.compile(r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{2,4}(?:[ .-]?\d{2,4}){1,4})|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|0\d{2,4}[ /-]\d{6,8})(?!\d)"),
 }
 _NAME = r"(?=[^\W\d_])[A-ZÀ-ÞА-Я][^\W\d_]{1,40}(?:[-'][A-ZÀ-ÞА-Я][^\W\d_]{1,40})?(?![^\W_])"
-#: What tells a person's name: a listed given name, a title before it, or the end of a letter.
+#: What tells a person's name: a listed given name with a surname, unless a place bears them, or before a verb of speech, a title before it, or the end of a letter.
+_LISTED = "(?P<given>" + "|".join(sorted(_GROUP, key=len, reverse=True)) + ")"
 PEOPLE = [
-    re.compile(r"(?P<given>" + "|".join(sorted(_GROUP, key=len, reverse=True)) + rf") (?P<surname>{_NAME})"),
+    re.compile(rf"(?<!Santa )(?<!San )(?<!Saint )(?<!St\. ){_LISTED} (?P<surname>{_NAME})"
+               r"(?! (?:Bridge|Street|Avenue|Road|Square|Park|Station|Airport|University|College|School|Hospital|Church|Museum|Library|Center|Centre|Island|Hotel)\b)"),
+    re.compile(rf"{_LISTED}(?P<surname>(?!))? (?:said|says|told|asked|wrote|writes|replied|answered|called|thinks|lives|works)\b"),
     re.compile(r"\b(?:(?:Mrs?|Ms|Miss|Dr|Prof|Herrn?|Frau|M(?=\.)|Mme|Mlle|Monsieur|Madame|Señora?|Sra|(?<=[Ee]l )Sr|Господин|Госпожа)\.? )++"
                rf"(?:(?P<given>{_NAME}) )?(?P<surname>{_NAME})"),
     re.compile(r"(?i:\b(?:regards|sincerely|yours(?: truly| faithfully)?+|cheers|grüßen?|cordialement|saludos|atentamente|уважением))(?:, ?|,?[ \t]*\r?\n)\s{0,3}"
@@ -66,7 +74,9 @@ PEOPLE = [
 #: Two names in a row, which a mailbox of the same text may confirm.
 PAIR = re.compile(rf"(?<!\w)(?P<given>{_NAME})(?= (?P<surname>{_NAME}))")
 #: A kind is only looked for in texts that hold one of these.
-SIGNS = {"email": "@", "secret": "=:", "access_key": "A"}
+SIGNS = {"email": ["@"], "secret": ["=", ":", "earer "], "access_key": ["AKIA", "ASIA", "gh", "xox", "sk-"], "address6": [":"]}
+#: Kinds that hold digits.
+WITH_DIGITS = {"account", "address", "address6", "card", "social_security", "phone"}
 #: Longer strings get their surrogate piece by piece.
 PIECE = 200
 
@@ -152,6 +162,11 @@ class Surrogates:
             if _network(new) == kind:
                 return ".".join(str(new >> s & 255) for s in (24, 16, 8, 0))
 
+    def account(self, number: str) -> str:
+        """Another international account number of the same country and layout, with its right check digits."""
+        body = self.characters(number[4:], "account")
+        return number[:2] + _account_check(body, number[:2]) + body
+
     def given_name(self, name: str) -> str:
         """Another name of the same script and gender; letters for letters if the name is not listed."""
         if name not in _GROUP:
@@ -190,13 +205,19 @@ def _plain_digits(text: str) -> str:
 
 
 def _country_digits(phone: str) -> int:
-    """How many digits of a number that begins with + are its country code; none for other numbers."""
+    """How many digits of a number that begins with + are its country code; for others, whether a 0 leads."""
     if phone[0] != "+":
-        return 0
+        return int(phone[0] == "0")
     plain = _plain_digits(phone)
     return 1 if plain[0] in "17" else 2 if plain[:2] in TWO_DIGIT_COUNTRIES else 3
 
 
+def _account_check(body: str, country: str) -> str:
+    """The two check digits of an international account number."""
+    number = "".join(str(int(c, 36)) for c in body.replace(" ", "") + country + "00")
+    return f"{98 - int(number) % 97:02}"
+
+
 def _luhn(digits: str) -> bool:
     """Whether a card number's check digit is right."""
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
@@ -285,7 +306,7 @@ def replace_entities(text: str | None, surrogates: Surrogates) -> tuple[str | No
             found.append((kind, text[start:end], new))
 
     for kind, pattern in PATTERNS.items():
-        if (kind in SIGNS and not any(s in text for s in SIGNS[kind])) or (kind in ("address", "card", "social_security", "phone") and not digits):
+        if (kind in SIGNS and not any(s in text for s in SIGNS[kind])) or (kind in WITH_DIGITS and not digits):
             continue
         before = len(spans)
         for m in pattern.finditer(rest):
@@ -294,6 +315,11 @@ def replace_entities(text: str | None, surrogates: Surrogates) -> tuple[str | No
                 owners |= _mailbox_owners(m[0].split("@")[0])
             elif kind in ("secret", "access_key"):
                 claim(*m.span(1), kind, surrogates.characters(m[1], kind))
+            elif kind == "account":
+                if _account_check(m[0][4:], m[0][:2]) == m[0][2:4]:
+                    claim(*m.span(), kind, surrogates.account(m[0]))
+            elif kind == "address6":
+                claim(*m.span(), kind, surrogates.next(m[0], kind, (DIGITS + "abcdef", "ABCDEF"), _anything))
             elif kind == "address":
                 claim(*m.span(), kind, surrogates.network_address(m[0]))
             elif kind == "card":
@@ -326,11 +352,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         rows = [replace_entities(t, surrogates) for t in texts]
         return pd.DataFrame({"text": [t for t, _ in rows], "entities": [[{"kind": k, "surrogate": s} for k, _, s in found] for _, found in rows]})
 
-    others = [c for c in docs.columns if c != "entities"]
-    return docs.select(*others, replaced("text").alias("_new")).select(
-        *[F.col("_new.text").alias("text") if c == "text" else c for c in others], "_new.entities")
+    others, new = [c for c in docs.columns if c != "entities"], unused_name(docs, "new")
+    return docs.select(*others, replaced("text").alias(new)).select(
+        *[F.col(f"{new}.text").alias("text") if c == "text" else c for c in others], f"{new}.entities")
+
+
+def surrogate_key(spark) -> str:
+    """The key in the session setting ``spark.ledgerstream.surrogateKey``, or a new secret one.
+
+    Set it to get the same surrogates in every run. Without it surrogates
+    agree within a run only, and nobody can lead them back.
+    """
+    return spark.conf.get("spark.ledgerstream.surrogateKey", None) or secrets.token_hex(32)
 
 
-def documents_with_surrogates(spark, sf_dir: str, key: str = "surrogates of the shared corpus") -> DataFrame:
+def documents_with_surrogates(spark, sf_dir: str, key: str | None = None) -> DataFrame:
     """doc_id, text and entities of all documents in the folder ``sf_dir``, personal data replaced."""
-    return replace_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), key)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return replace_personal_data(docs, key or surrogate_key(spark))

@@ -23,3 +23,13 @@ def test_stages(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_columns_with_any_name_keep_their_values(spark, tmp_path):
+    names = ["row", "_row", "key", "_key", "cuts", "_cuts", "new", "_new", "found", "_found", "group", "component_id", "first"]
+    docs = spark.createDataFrame([(i, f"some plain words of text number {i} for you", "en", *[f"{n}{i}" for n in names]) for i in range(3)],
+                                 f"doc_id long, text string, lang string, {', '.join(f'`{n}` string' for n in names)}")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        assert {r.doc_id: tuple(r)[3:] for r in found.collect()}.items() <= {i: tuple(f"{n}{i}" for n in names) for i in range(3)}.items()
