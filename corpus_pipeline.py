@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from ledgerstream.llm import language_crf, line_templates, packing, simhash, surrogates
 from ledgerstream.llm.staging import staged
 
-#: Decides the surrogates of personal data; set a secret one before publishing a corpus.
-SURROGATE_KEY = "surrogates of the shared corpus"
-
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The columns of documents, with n_chars as the new text has it."""
@@ -42,7 +39,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    return _with_text(surrogates.replace_personal_data(docs, SURROGATE_KEY), docs.columns)
+    return _with_text(surrogates.replace_personal_data(docs, surrogates.surrogate_key(spark)), docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
