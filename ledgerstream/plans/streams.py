@@ -19,9 +19,8 @@ from ledgerstream.plans import inputs
 from ledgerstream.schemas import ACCOUNT, ORIGINAL_USER, SPEC_BY_TABLE
 from ledgerstream.session import prepare, run_folder
 from ledgerstream.sources.landed import read_landed, stream_landed
-from ledgerstream.sources.replay import replay
-from ledgerstream.sources.topics import read_topic
-from ledgerstream.streaming import corrected, jobs
+from ledgerstream.sources.topics import land_by_arrival, read_topic
+from ledgerstream.streaming import corrected, jobs, published
 from ledgerstream.streaming.sinks import UpsertTable
 
 
@@ -104,24 +103,21 @@ def latest_user_profiles_stream(spark: SparkSession, base_dir: str, folder: str
         "id", "name", "surname", "address", "age", "country", "updated_at")
 
 
-def late_dropped_window_totals(spark: SparkSession, base_dir: str, parts: int = 4) -> DataFrame:
-    """30 s window sums per account from a stream that sees the postings topic grow in ``parts`` steps.
+def late_dropped_window_totals(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """30 s window sums per account from a stream that takes the postings topic in ``batches`` steps, in order of arrival.
 
-    The topic is replayed part by part in offset order; after each part the
-    append-mode query catches up from its checkpoint.  Postings that arrive
-    after the watermark (newest event time minus 10 s) has passed their
-    window are dropped, later ones in an open window are not; windows the watermark has not yet closed are not
-    written.
+    Postings that arrive after the watermark (newest event time minus 10 s)
+    has passed their window are dropped, later ones in an open window are not;
+    windows the watermark has not yet closed are not written.
     """
     paths = _paths(spark, "late_dropped_window_totals", None)
     topic_dir = f"{paths.root}/topic"
-    raw = read_landed(prepare(spark), base_dir, "transaction_records")
-
-    def catch_up(_: int) -> None:
-        stream = read_topic(spark, "bank.ledger-postings", "files", topic_dir)
-        jobs.run(jobs.window_totals(stream, paths))
-
-    replay(raw, topic_dir, parts, catch_up)
+    raw = read_landed(spark, base_dir, "transaction_records")
+    # Files of up to a million records, so that none is too much for a task.
+    per_batch = -(-raw.count() // (1_000_000 * batches)) or 1
+    land_by_arrival(raw, topic_dir, per_batch * batches)
+    options = {"maxFilesPerTrigger": per_batch}
+    jobs.run(jobs.window_totals(read_topic(spark, "bank.ledger-postings", "files", topic_dir, options), paths))
     cols = "accountId long, window_start timestamp, window_end timestamp, postings long, net double"
     return spark.read.schema(_schema(cols)).parquet(paths.output).select(
         "accountId", "window_start", "window_end", "postings", "net")
@@ -193,6 +189,30 @@ def ledger_rows_interval_stream(spark: SparkSession, base_dir: str, folder: str
     return spark.read.schema(_schema(cols)).parquet(triples).select(*_schema(cols).names)
 
 
+def ledger_topics_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The whole scenario as one job: what the topics of users, balance reports and statistics hold after all input."""
+    root = _paths(spark, "ledger_topics_stream", folder).root
+    published.ledger_topics(*[stream_landed(spark, base_dir, t) for t in SPEC_BY_TABLE], root)
+    users = published.standing_records(spark, root, "users").withColumnRenamed("id", "userId")
+    rows = users.withColumn("topic", F.lit("users"))
+    for topic in ("balance_reports", "statistics"):
+        rows = rows.unionByName(published.standing_records(spark, root, topic).withColumn("topic", F.lit(topic)), allowMissingColumns=True)
+    return rows.select("topic", "key", "userId", "address", "country", "accountId", "accountBalance", "transactionsBalance", "passed",
+                       "transactionType", "value")
+
+
+LEDGER_TOPICS_STREAM_SQL = inputs.DECODED_VIEWS_SQL + """,
+nets AS (SELECT accountId, sum(signed) AS net FROM postings GROUP BY accountId)
+SELECT 'users' AS topic, CAST(id AS VARCHAR) AS key, id AS userId, address, country, NULL AS accountId, NULL AS accountBalance,
+       NULL AS transactionsBalance, NULL AS passed, NULL AS transactionType, NULL AS value FROM profiles
+UNION ALL
+SELECT 'balance_reports', CAST(n.accountId AS VARCHAR), s.userId, NULL, NULL, n.accountId, s.balance, n.net,
+       abs(s.balance - n.net) <= 0.01, NULL, NULL FROM statements s JOIN nets n ON s.id = n.accountId
+UNION ALL
+SELECT 'statistics', country || ':' || transactionType, NULL, NULL, country, NULL, NULL, NULL, NULL, transactionType, avg(value)
+FROM ledger GROUP BY country, transactionType"""
+
+
 def customer_accounts_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Accounts with their owners, kept current by streams of profiles and statements."""
     root = _paths(spark, "customer_accounts_stream", folder).root

@@ -117,9 +117,8 @@ def balance_changelog(raw_transactions: DataFrame, paths: StreamPaths,
             .foreachBatch(UpsertTable(paths.output, ["accountId"])).trigger(availableNow=True).start())
 
 
-def verify_balances(raw_accounts: DataFrame, raw_transactions: DataFrame, paths: StreamPaths,
-                    tolerance: float = 0.01, name: str = "verify_balances") -> StreamingQuery:
-    """Balance reports keyed by account, kept current as statements and postings arrive.
+def balance_reports(raw_accounts: DataFrame, raw_transactions: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """A stream of balance reports keyed by account, for output in update mode.
 
     A stream-stream join cannot feed an unwindowed aggregate, so both topics
     are merged into one stream keyed by account and aggregated once: the
@@ -136,10 +135,16 @@ def verify_balances(raw_accounts: DataFrame, raw_transactions: DataFrame, paths:
                     "signed", F.lit(1).alias("n"))
     agg = a.unionByName(p).groupBy("accountId").agg(
         F.max("stmt").alias("stmt"), F.sum("signed").alias("net"), F.sum("n").alias("n"))
-    reports = agg.filter(F.col("stmt").isNotNull() & (F.col("n") > 0)).select(
+    return agg.filter(F.col("stmt").isNotNull() & (F.col("n") > 0)).select(
         F.col("accountId").cast("string").alias("key"), F.col("stmt.userId").alias("userId"), "accountId", F.col("stmt.balance").alias("accountBalance"),
         F.col("net").alias("transactionsBalance"),
         (F.abs(F.col("stmt.balance") - F.col("net")) <= F.lit(tolerance)).alias("passed"))
+
+
+def verify_balances(raw_accounts: DataFrame, raw_transactions: DataFrame, paths: StreamPaths,
+                    tolerance: float = 0.01, name: str = "verify_balances") -> StreamingQuery:
+    """Balance reports keyed by account, kept current in a table as statements and postings arrive."""
+    reports = balance_reports(raw_accounts, raw_transactions, tolerance)
     return (reports.writeStream.queryName(name).outputMode("update")
             .option("checkpointLocation", paths.checkpoint)
             .foreachBatch(UpsertTable(paths.output, ["key"])).trigger(availableNow=True).start())

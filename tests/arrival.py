@@ -1,4 +1,4 @@
-"""Replay a landed topic table as a stream that arrives in several parts."""
+"""Let a landed topic table arrive part by part, so that tests can stop and resume a stream in between."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def arrival_part(raw: DataFrame, parts: int) -> DataFrame:
     """Add ``arrival``: which of ``parts`` equal offset ranges of its partition a record falls in.
 

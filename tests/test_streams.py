@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from ledgerstream.plans import balances, ledger, streams
 from ledgerstream.schemas import ENVELOPE
 from ledgerstream.sources.landed import read_landed
-from ledgerstream.sources.replay import arrival_part
-from ledgerstream.sources.topics import read_topic
+from ledgerstream.sources.topics import land_by_arrival, read_topic, snapshot_topic, topic_batch
 from ledgerstream.streaming import jobs
 from ledgerstream.streaming.sinks import UpsertTable
+from tests.arrival import arrival_part, replay
 from tests.landing import land, posting, record
 
 
@@ -106,7 +106,6 @@ def test_unwindowed_update_counts_late_postings(spark, tmp_path):
 
 def test_transform_users_resumes_without_loss_or_repeats(spark, data_dir, tmp_path):
     import json
-    from ledgerstream.sources.replay import replay
     folder = f"{data_dir}/odd"
     topic = str(tmp_path / "topic")
     paths = jobs.StreamPaths(str(tmp_path / "run"))
@@ -133,3 +132,29 @@ def test_balance_stream_sets_invalid_records_aside(spark, data_dir):
            .distinct().collect()}
     assert ("bank.ledger-postings", "unknown transactionType") in got
     assert ("bank.account-balances", "tombstone") in got
+
+
+def test_batches_of_the_file_source_follow_the_order_of_arrival(spark, tmp_path):
+    # In order, the posting at 2 s comes too late for its window.
+    rows = [record("transaction_records", posting(n + 1, acc, value, "Insertion"), n, second) for n, (acc, value, second) in enumerate(LATE)]
+    folder = land(spark, str(tmp_path), {"transaction_records": rows[::-1]})
+    topic = str(tmp_path / "topic")
+    land_by_arrival(read_landed(spark, folder, "transaction_records"), topic, 5)
+    seen = []
+    query = read_topic(spark, "t", "files", topic, {"maxFilesPerTrigger": 1}).writeStream.foreachBatch(
+        lambda batch, _: seen.append([r.offset for r in batch.collect()])).option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True)
+    jobs.run(query.start())
+    assert seen == [[0], [1], [2], [3], [4]]
+    totals = streams.late_dropped_window_totals(spark, folder, 5)
+    assert sorted(r.net for r in totals.filter("accountId = 1").collect()) == [1.0, 6.0]
+
+
+def test_a_topic_shows_a_repeated_batch_once(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    rows = spark.createDataFrame([("1", "a"), ("2", "b"), ("2", "b")], "key string, value string")
+    for batch_id in (0, 1, 1, 2, 2):
+        topic_batch(topic, "made-up")(rows, batch_id)
+    found = snapshot_topic(spark, "made-up", "files", topic)
+    assert found.schema.names == ENVELOPE.names
+    assert found.count() == 9 == found.select("partition", "offset").distinct().count()
+    assert {(bytes(r.key), bytes(r.value)) for r in found.collect()} == {(b"1", b"a"), (b"2", b"b")}
