@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.operators.ordered import running_aggregates, time_slice
+from ledgerstream.operators.ordered import running_aggregate, running_aggregates, time_slice
 
 RECORD_ORDER = ["timestamp", "partition", "offset"]
 
@@ -78,6 +78,24 @@ def running_balances(signed: DataFrame, slice_ms: int = 600_000) -> DataFrame:
                                "seq": (F.lit(1), "count")})
 
 
+def overdraft_periods(running: DataFrame, slice_ms: int = 600_000) -> DataFrame:
+    """Longest runs of postings after which an account is overdrawn (below -0.005), from ``running_balances``.
+
+    A row has the first posting of a run and its time, the time of the posting
+    that ended it (null while it lasts), the number of its postings and the
+    lowest balance. Runs are numbered slice by slice, so no task holds a whole account.
+    """
+    negative, before = F.col("runningBalance") < -0.005, F.coalesce(F.col("previousBalance") < -0.005, F.lit(False))
+    numbered = running_aggregate(running, ["accountId"], RECORD_ORDER, time_slice("timestamp", slice_ms),
+                                 F.when(negative & ~before, F.lit(1)), "count", "period")
+    first = F.min(F.when(negative, F.struct("timestamp", "partition", "offset"))).alias("first")
+    periods = numbered.filter(negative | before).groupBy("accountId", "period").agg(
+        first, F.min(F.when(~negative, F.col("timestamp"))).alias("ended_at"), F.count_if(negative).alias("postings"),
+        F.min("runningBalance").alias("lowestBalance"))
+    return periods.select("accountId", "first.partition", "first.offset", F.col("first.timestamp").alias("began_at"), "ended_at",
+                          "postings", "lowestBalance")
+
+
 def collect_transactions(signed: DataFrame) -> DataFrame:
     """Each account's postings as one list ordered by (transactionId, value, transactionType).
 

@@ -189,6 +189,26 @@ def ledger_rows_interval_stream(spark: SparkSession, base_dir: str, folder: str
     return spark.read.schema(_schema(cols)).parquet(triples).select(*_schema(cols).names)
 
 
+def overdraft_periods_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """When each account was overdrawn, for how long and how deeply, corrected when postings come late."""
+    root = _paths(spark, "overdraft_periods_stream", folder).root
+    return corrected.overdrafts_kept(stream_landed(spark, base_dir, "transaction_records"), root)[0]
+
+
+OVERDRAFT_PERIODS_STREAM_SQL = inputs.DECODED_VIEWS_SQL + """,
+rb AS (SELECT *, sum(signed) OVER (PARTITION BY accountId ORDER BY timestamp, partition, "offset" ROWS UNBOUNDED PRECEDING) AS running
+       FROM postings),
+marked AS (SELECT *, running < -0.005 AS negative, lead(timestamp) OVER o AS next_at,
+                  coalesce(lag(running) OVER o < -0.005, false) AS before FROM rb
+           WINDOW o AS (PARTITION BY accountId ORDER BY timestamp, partition, "offset")),
+runs AS (SELECT *, count(*) FILTER (WHERE negative AND NOT before) OVER (
+           PARTITION BY accountId ORDER BY timestamp, partition, "offset" ROWS UNBOUNDED PRECEDING) AS run FROM marked)
+SELECT accountId, arg_min(partition, (timestamp, partition, "offset")) AS partition, arg_min("offset", (timestamp, partition, "offset")) AS "offset",
+       min(timestamp) AS began_at, CASE WHEN count(next_at) = count(*) THEN max(next_at) END AS ended_at, count(*) AS postings,
+       min(running) AS lowestBalance
+FROM runs WHERE negative GROUP BY accountId, run"""
+
+
 def ledger_topics_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The whole scenario as one job: what the topics of users, balance reports and statistics hold after all input."""
     root = _paths(spark, "ledger_topics_stream", folder).root

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerstream.operators.ledger import current_profiles, current_statements, entity_pages, running_balances
+from ledgerstream.operators.ledger import current_profiles, current_statements, entity_pages, overdraft_periods, running_balances
 from ledgerstream.operators.triples import (TRIPLE, accounts_near_postings, triple_accounts, triple_postings, triple_users,
                                             users_near_accounts)
 from ledgerstream.operators.records import signed_transactions, sorted_out
@@ -157,6 +157,36 @@ def window_reports_kept(accounts: DataFrame, transactions: DataFrame, root: str,
     return log
 
 
+def overdrafts_kept(transactions: DataFrame, root: str, name: str = "overdraft_periods") -> tuple[DataFrame, DataFrame]:
+    """Keep the periods in which accounts were overdrawn, and one alert for each posting that begins one.
+
+    Late postings may move, split or join periods, so those of an account with
+    new postings are found anew and replace its old ones as a whole. An alert,
+    once written, stays and is not repeated. Returns both tables.
+    """
+    log = RecordLog(transactions.sparkSession, f"{root}/records")
+    checkpoint_root(log.spark)
+    log.catch_up({"transaction_records": transactions}, name)
+    versions = UpsertTable(f"{root}/versions", ["accountId"], schema=StructType.fromDDL("accountId long, version long"))
+    rows = StructType.fromDDL("accountId long, partition int, offset long, began_at timestamp, ended_at timestamp, postings long, lowestBalance double")
+    periods = UpsertTable(f"{root}/periods", ["partition", "offset"], schema=StructType([*rows.fields]).add("version", "long"))
+    alerts = UpsertTable(f"{root}/alerts", ["partition", "offset"], schema=StructType.fromDDL("partition int, offset long, accountId long, began_at timestamp"))
+
+    def refresh(done: int, newest: int) -> None:
+        changed = log.postings(done).select("accountId").distinct()
+        found = overdraft_periods(running_balances(log.postings().join(changed, "accountId", "left_semi")))
+        periods.write_batch(found.withColumn("version", F.lit(newest).cast("long")), newest)
+        # From here on readers see the new periods of these accounts, and only those.
+        versions.write_batch(changed.withColumn("version", F.lit(newest).cast("long")), newest)
+        begun = periods.read_batch(log.spark, newest).select("partition", "offset", "accountId", "began_at")
+        if alerts.newest_batch(log.spark) < newest:
+            alerts.write_batch(begun.join(alerts.read(log.spark).select("partition", "offset"), ["partition", "offset"], "left_anti"), newest)
+
+    _refresh(log, UpsertTable(f"{root}/progress", ["id"]), ["transaction_records"], refresh)
+    kept = periods.read(log.spark).join(versions.read(log.spark), ["accountId", "version"])
+    return kept.select(*rows.names), alerts.read(log.spark)
+
+
 def interval_rows(users: DataFrame, accounts: DataFrame, transactions: DataFrame, root: str, bound_ms: int = 30_000,
                   name: str = "ledger_rows_interval") -> str:
     """Append each triple of a profile, a statement and a posting within the bounds, once its last record has come.
