@@ -9,6 +9,7 @@ piece makes way for the two unpacked pieces that fill the widened gap best.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -43,14 +44,14 @@ class WordEncoder:
         split = [_lowered((t or "").encode()).split() for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = {w for words in split for w in words}.difference(self.known)
+        new = set().union(*split).difference(self.known)
         # A full stop or comma behind a plain letter is a token of its own, so such words need no encoding.
         ended = [w for w in new if w[-1:] in (b".", b",") and 97 <= w[-2:][0] <= 122]
         new = list((new.difference(ended) | {w[:-1] for w in ended} | {b".", b","}).difference(self.known))
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
+            self.known.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in zip(part, [e.ids for e in found], strict=True))
         ids = self.known.__getitem__
         self.known.update([(w, ids(w[:-1]) + ids(w[-1:])) for w in ended])
         return [b"".join(map(ids, words)) for words in split]
