@@ -5,7 +5,8 @@ chosen for every stratum of documents from labelled ones: a cutoff is allowed if
 an exact binomial bound shows, at the given confidence, that at most a given
 share of good documents reaches it. The allowed error is shared out over all
 rules and strata tested together. Within a rule no further share is needed,
-because stricter cutoffs are only allowed where all laxer ones are.
+because stricter cutoffs are only allowed where all laxer ones are. The bound
+holds for documents drawn independently, so a text and its near copies count once.
 
 Everything here is Spark expressions; no Python runs on the executors.
 """
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstream.llm import text_statistics as stats
-from ledgerstream.llm.staging import staged
+from ledgerstream.llm.line_templates import near_copies
+from ledgerstream.llm.staging import staged, text_key
 
 #: Measures of a document, as SQL over its counts.
 RULES = {
@@ -34,10 +36,10 @@ def _thousandths(measure: str) -> Column:
 
 
 def document_counts(docs: DataFrame, stratum: Column) -> DataFrame:
-    """doc_id, stratum and the counts of every row's whole text; a null text has no words."""
+    """doc_id, text_id, stratum and the counts of every row's whole text; a null text has no words."""
     text, words = F.col("text"), F.col("words")
     return docs.select("doc_id", stratum.cast("string").alias("stratum"), "text", stats.words(text).alias("words")).select(
-        "doc_id", F.coalesce("stratum", F.lit("")).alias("stratum"),
+        "doc_id", F.xxhash64(text_key(text)).alias("text_id"), F.coalesce("stratum", F.lit("")).alias("stratum"),
         F.size(words).cast("long").alias("n_words"),
         stats.word_characters(words).alias("word_chars"),
         stats.matches(text, stats.SYMBOLS).alias("n_symbols"),
@@ -76,14 +78,18 @@ def binomial_tail(hits: Column, trials: Column, rate: float) -> Column:
 def certified_cutoffs(labelled: DataFrame, false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
     """(stratum, <rule>...) with each rule's cutoff in thousandths, null where none is allowed.
 
-    ``labelled`` has stratum, quality (1 good, 0 bad) and the counts. With
+    ``labelled`` has stratum, quality (1 good, 0 bad), the counts, and as
+    ``document`` one value for all near copies of a text. They count as one
+    document, which a cutoff turns away if it turns away any of them. With
     probability ``1 - error`` no stratum loses more than the share
     ``false_rejection`` of its good documents to all rules together. Of the
     allowed cutoffs a rule takes the one that turns away most bad documents
     net of good ones, the laxest of equals; with nothing to gain it has none.
     """
     measures = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _thousandths(m).alias("cutoff")) for r, m in RULES.items()]))
-    counts = staged(labelled.where("quality in (0, 1)").select("stratum", "quality", measures.alias("m")).groupBy("stratum", "m.rule", "m.cutoff")
+    different = (labelled.where("quality in (0, 1)").select("stratum", "quality", "document", measures.alias("m"))
+                 .groupBy("stratum", "quality", "document", "m.rule").agg(F.max("m.cutoff").alias("cutoff")))
+    counts = staged(different.groupBy("stratum", "rule", "cutoff")
                     .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")), "cutoff_counts")
     tests = max(1, counts.select("stratum").distinct().count() * len(RULES))
     rule = Window.partitionBy("stratum", "rule")
@@ -108,7 +114,10 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: Column, false_rejection:
     counted = staged(document_counts(docs, stratum).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))), "document_counts")
     known = labels.select("doc_id", "quality").where("doc_id is not null")
-    cutoffs = staged(certified_cutoffs(counted.where("not base_failed").join(known, "doc_id"), false_rejection, error), "cutoffs")
+    labelled = counted.where("not base_failed").join(known, "doc_id")
+    texts = docs.select(F.xxhash64(text_key(F.col("text"))).alias("text_id"), "text").join(labelled.select("text_id").distinct(), "text_id", "left_semi")
+    labelled = labelled.join(near_copies(texts), "text_id", "left").withColumn("document", F.coalesce("document", "text_id"))
+    cutoffs = staged(certified_cutoffs(labelled, false_rejection, error), "cutoffs")
     passed = [F.coalesce(_thousandths(m) < F.col(f"{r}_cutoff"), F.lit(True)) for r, m in RULES.items()]
     kept = ~F.col("base_failed")
     for rule in passed:

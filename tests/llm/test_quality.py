@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -46,12 +47,50 @@ def test_cutoffs_turn_away_junk_and_keep_the_promise(spark):
     counts = "doc_id long, stratum string, quality int, n_words long, word_chars long, n_symbols long, n_exclamations long, n_dup_lines long, n_repeat_words long"
     good = [(i, s, 1, 100, 500, i % 7, 0, 0, 0) for s in ("a", "few") for i in range(4000 if s == "a" else 50)]
     bad = [(9000 + i, s, 0, 100, 500, 150, 0, 0, 0) for s in ("a", "few") for i in range(30)]
-    found = {r.stratum: r.asDict() for r in quality_rules.certified_cutoffs(spark.createDataFrame(good + bad, counts)).collect()}
+    labelled = spark.createDataFrame(good + bad, counts).withColumn("document", F.col("doc_id"))
+    found = {r.stratum: r.asDict() for r in quality_rules.certified_cutoffs(labelled).collect()}
     assert found["a"]["symbols_cutoff"] == 300
     assert found["a"]["repeats_cutoff"] is None
     assert "few" not in found  # 50 good documents prove nothing at this confidence
 
 
+def plain_cutoff(good, bad, rate, error):
+    """The cutoff that turns away most bad documents net of good ones, by trying each; ``good`` and ``bad`` hold thousandths."""
+    best = (0, None)
+    for cutoff in sorted({*good, *bad} - {0}, reverse=True):
+        lost, won = sum(g >= cutoff for g in good), sum(b >= cutoff for b in bad)
+        if lost < len(good) * rate and sum(Fraction(math.comb(len(good), i)) * rate ** i * (1 - rate) ** (len(good) - i) for i in range(lost + 1)) <= error:
+            best = max(best, (won - lost, cutoff), key=lambda x: (x[0], x[1] or 0))
+    return best[1]
+
+
+def test_cutoffs_equal_a_plain_search(spark):
+    draw = random.Random(5)
+    # Symbols among 1000 characters, so that a document's measure in thousandths is their number.
+    good = {s: [min(999, int(draw.expovariate(1 / 20))) for _ in range(n)] for s, n in (("a", 3000), ("b", 1500), ("c", 900))}
+    bad = {s: [draw.randrange(400) for _ in range(200)] for s in good}
+    rows = [(f"{s}{quality}{i}", s, quality, 100, 1000, n, 0, 0, 0)
+            for quality, texts in ((1, good), (0, bad)) for s in good for i, n in enumerate(texts[s])]
+    copied = [row for row in rows if row[2] == 1 and row[5] < 5] * 20
+    table = spark.createDataFrame(rows + copied, "document string, stratum string, quality int, n_words long, word_chars long, n_symbols long, "
+                                  "n_exclamations long, n_dup_lines long, n_repeat_words long")
+    found = {r.stratum: r.symbols_cutoff for r in quality_rules.certified_cutoffs(table).collect()}
+    rules = len(quality_rules.RULES)
+    expected = {s: plain_cutoff(good[s], bad[s], Fraction(2, 100 * rules), Fraction(5, 300 * rules)) for s in good}
+    assert found == {s: cutoff for s, cutoff in expected.items() if cutoff is not None}
+    assert expected["a"] and not expected["c"]
+
+
+def test_copied_labels_prove_nothing(spark):
+    def text(i, end):
+        return " ".join(f"word{chr(97 + i % 26)}{chr(97 + j % 26)}{chr(97 + i * j % 26)}" for j in range(80)) + end
+
+    good = [text(i, f" copy {n}") for i in range(50) for n in range(40)]
+    texts = good + [text(90 + i, " $$$$" * 60) for i in range(40)]
+    labels = spark.createDataFrame([(i, int(i < len(good))) for i in range(len(texts))], "doc_id long, quality int")
+    assert quality_rules.judge(documents(spark, texts), labels, F.lit("all")).where("not kept and not base_failed").count() == 0
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     scored = quality_classifier.scored_documents(spark, folder)
