@@ -5,6 +5,10 @@ folder of its own (``batch=<id>``), replaced as a whole if the batch is run
 again after a failure, so a retried batch never adds rows twice.  Reading
 keeps one row per key: the one from the newest batch, or the greatest by
 given columns when late records must not replace newer ones.
+
+``compact`` merges batches into parts, to which keys are dealt by their hash.
+It rewrites only the parts that hold a changed key, so its cost follows the
+changes and not the size of the table.
 """
 
 from __future__ import annotations
@@ -17,11 +21,14 @@ from pyspark.sql.types import StructType
 
 class UpsertTable:
     def __init__(self, path: str, keys: list[str], newest_by: list[str] | None = None,
-                 schema: StructType | None = None):
+                 schema: StructType | None = None, parts: int = 16):
+        """``parts`` should leave about a file's worth of rows in each; a table merged in another number is merged anew."""
         self.path = path.rstrip("/")
         self.keys = keys
         self.newest_by = newest_by
         self.schema = schema
+        self.merged = f"{self.path}/_merged/{parts}"
+        self.part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's changed rows; idempotent per batch id."""
@@ -56,22 +63,37 @@ class UpsertTable:
         newest = self._finished(spark, self.path, "batch=")
         return -1 if newest is None else newest
 
-    def _compacted(self, spark: SparkSession) -> int | None:
-        """The newest batch that a finished compaction covers."""
-        return self._finished(spark, f"{self.path}/_compacted")
+    def merged_parts(self, spark: SparkSession, upto: int) -> dict[int, list[str]]:
+        """The folders that hold each part, newest first, as of the compaction that covers batch ``upto``.
+
+        Only the first is read. The others served readers of older compactions.
+        """
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.merged}/*/__part=*")
+        found: dict[int, list[tuple[int, str]]] = {}
+        for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path):
+            at = status.getPath()
+            covers = int(at.getParent().getName())
+            # An unfinished compaction covers a later batch than any finished one.
+            if covers <= upto:
+                found.setdefault(int(at.getName().removeprefix("__part=")), []).append((covers, at.toString()))
+        return {part: [folder for _, folder in sorted(folders, reverse=True)] for part, folders in found.items()}
+
+    def _newest(self, df: DataFrame, *dealt_by: str) -> DataFrame:
+        """One row per key."""
+        keys = [*dealt_by, *self.keys]
+        rest = [c for c in df.columns if c not in (*keys, "batch")]
+        order = [F.col(c).alias(f"__o{i}") for i, c in enumerate([*(self.newest_by or []), "batch"])]
+        newest = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest, "batch")).alias("__n"))
+        return newest.select(*keys, *[F.col(f"__n.{c}").alias(c) for c in [*rest, "batch"]]).select(*df.columns)
 
     def _current(self, spark: SparkSession) -> DataFrame | None:
         """One row per key, with the batch that it comes from."""
-        df, upto = self._batches(spark), self._compacted(spark)
-        if df is None:
-            return None
-        if upto is not None:
-            old = spark.read.parquet(f"{self.path}/_compacted/{upto}")
-            df = old.unionByName(df.filter(F.col("batch") > upto))
-        rest = [c for c in df.columns if c not in (*self.keys, "batch")]
-        order = [F.col(c).alias(f"__o{i}") for i, c in enumerate([*(self.newest_by or []), "batch"])]
-        newest = df.groupBy(*self.keys).agg(F.max(F.struct(*order, *rest, "batch")).alias("__n"))
-        return newest.select(*self.keys, *[F.col(f"__n.{c}").alias(c) for c in [*rest, "batch"]]).select(*df.columns)
+        df, upto = self._batches(spark), self._finished(spark, self.merged)
+        if df is None or upto is None:
+            return None if df is None else self._newest(df)
+        folders = [folders[0] for folders in self.merged_parts(spark, upto).values()]
+        old = spark.read.schema(df.schema).parquet(*folders) if folders else df.limit(0)
+        return old if self.newest_batch(spark) <= upto else self._newest(old.unionByName(df.filter(F.col("batch") > upto)))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """The current table: one row per key.
@@ -92,13 +114,22 @@ class UpsertTable:
         return spark.read.parquet(f"{self.path}/batch={batch_id}")
 
     def compact(self, spark: SparkSession) -> None:
-        """Store the current rows as one table, from which reads go on with later batches only.
+        """Merge the batches since the last call into the parts whose keys they change.
 
-        Batches stay where they are, so a reader that began before is not disturbed.
+        Batches and replaced parts stay where they are, so a reader that began before is not disturbed.
         """
-        newest, upto = self.newest_batch(spark), self._compacted(spark)
-        if newest > (-1 if upto is None else upto):
-            self._current(spark).write.mode("overwrite").parquet(f"{self.path}/_compacted/{newest}")
+        newest, upto = self.newest_batch(spark), self._finished(spark, self.merged)
+        if newest <= (-1 if upto is None else upto):
+            return
+        changed = self._batches(spark).filter(F.col("batch").between(-1 if upto is None else upto + 1, newest))
+        rows = changed
+        if upto is not None:
+            parts = self.merged_parts(spark, upto)
+            hit = [parts[r.part][0] for r in changed.select(self.part.alias("part")).distinct().collect() if r.part in parts]
+            if hit:
+                rows = spark.read.schema(changed.schema).parquet(*hit).unionByName(changed)
+        (self._newest(rows.withColumn("__part", self.part).repartition("__part"), "__part")
+         .write.mode("overwrite").partitionBy("__part").parquet(f"{self.merged}/{newest}"))
 
 
 def append_batch(path: str):

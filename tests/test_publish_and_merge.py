@@ -66,7 +66,7 @@ def test_a_compacted_table_reads_the_same(spark, tmp_path):
         table.write_batch(spark.createDataFrame(rows, "k int, v string"), batch)
         table.compact(spark)
     assert sorted(map(tuple, table.read(spark).collect())) == [(1, "a"), (2, "c"), (3, "d")]
-    assert spark.read.parquet(f"{table.path}/_compacted/2").count() == 3
+    assert spark.read.parquet(*[folders[0] for folders in table.merged_parts(spark, 2).values()]).count() == 3
     table.write_batch(spark.createDataFrame([(1, "e")], "k int, v string"), 3)
     assert sorted(map(tuple, table.read(spark).collect())) == [(1, "e"), (2, "c"), (3, "d")]
 
