@@ -86,7 +86,10 @@ def scan(asked: pd.DataFrame, given: pd.DataFrame, k: int) -> pd.DataFrame:
             # The k best lower bounds so far: whatever cannot reach the last of them is out.
             sure = np.partition(np.hstack([sure, near - slack]), -k, axis=1)[:, -k:]
             near += slack
-            query, vector = np.nonzero((near >= sure.min(axis=1)[:, None]) & (near > -np.inf))
+            reach = (near >= sure.min(axis=1)[:, None]) & (near > -np.inf)
+            # A query of zeros scores the same with all vectors, so the smallest ids win.
+            reach[spread[:, 0] == 0] &= np.arange(at, at + reach.shape[1]) <= k
+            query, vector = np.nonzero(reach)
             tiles.append((query, vector + at, near[query, vector]))
         query, vector, bound = (np.concatenate(c) for c in zip(*tiles, strict=True))
         left = bound >= sure.min(axis=1)[query]

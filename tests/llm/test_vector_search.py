@@ -24,7 +24,7 @@ def test_equals_all_pairs(spark, monkeypatch):
     nan = float("nan")
     rows = {i: [draw.gauss(0, 0.3) for _ in range(8)] for i in range(200)}
     rows |= {200 + i: rows[20] for i in range(40)}  # ties
-    rows |= {300: [1e6] * 8, 301: [-1e6, 3.0] * 4, 302: [0.0] * 8, 305: [3e6, -2.9e6] * 4, 306: [2.0 ** 50, 0.3] * 4, 340: [-(2.0 ** 50), 7.0] * 4,
+    rows |= {300: [1e6] * 8, 301: [-1e6, 3.0] * 4, 302: [0.0] * 8, 360: [0.0] * 8, 305: [3e6, -2.9e6] * 4, 306: [2.0 ** 50, 0.3] * 4, 340: [-(2.0 ** 50), 7.0] * 4,
               303: [1.0, 2.0, 3.0], 304: [0.5, 2.0, 3.0], 320: [5.0] * 8}
     odd = {400: None, 401: [nan] * 8, 402: [None] * 8, 403: [float("inf")] * 8, 420: [], None: [1.0] * 8}
     table = spark.createDataFrame([(i, v, "clash") for i, v in [*rows.items(), *odd.items(), (7, rows[7])]],
@@ -46,7 +46,7 @@ def test_no_vectors_and_a_single_one(spark):
 def test_few_exact_vectors_are_read(spark):
     draw = random.Random(3)
     vectors = [(i, [float(draw.gauss(0, 30) // 1) for _ in range(32)]) for i in range(3000)]
-    vectors += [(3000 + i, vectors[0][1]) for i in range(2000)]
+    vectors += [(3000 + i, vectors[0][1]) for i in range(2000)] + [(5000 + i, [0.0] * 32) for i in range(300)]
     rows = spark.createDataFrame(vectors, "vec_id long, vector array<double>").selectExpr("*", "32 as width", "vec_id % 100 = 0 as is_query")
     left = vector_search.candidates(rows, 10)
     assert left.groupBy("query_id").count().agg({"count": "max"}).first()[0] < 60
