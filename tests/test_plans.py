@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerstream.plans import approx, balances, joins, ledger, records, windows
+from ledgerstream.operators.records import quarantined, rekey
+from ledgerstream.plans import approx, balances, inputs, joins, ledger, records, windows
+from ledgerstream.schemas import TRANSACTION
 
 
 def _plan(df) -> str:
@@ -41,6 +43,13 @@ def test_no_python_no_single_partition_no_cross_join(spark, data_dir, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_a_payload_is_parsed_once_and_not_sorted(spark, data_dir):
+    raw = inputs.raw(spark, f"{data_dir}/sf0.001", "transaction_records")
+    rekeyed = _plan(rekey(raw, TRANSACTION, "accountId"))
+    assert rekeyed.count("parseJson") == 1 and "Sort" not in rekeyed
+    assert _plan(quarantined(raw, TRANSACTION, known_types_only=True)).count("parseJson") == 1
+
+
 def test_balance_check_aggregates_before_joining(spark, data_dir):
     plan = _plan(balances.verify_balances_latest(spark, f"{data_dir}/sf0.001"))
     assert "partial_sum" in plan and "partial_max" in plan
