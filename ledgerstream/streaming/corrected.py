@@ -31,8 +31,9 @@ from ledgerstream.streaming.sinks import UpsertTable, append_batch
 class RecordLog:
     """Decoded and set-aside records of topics, written by one stream to a table per topic under ``root``.
 
-    With ``by_day`` each batch is also split by the day of the records, so that
-    readers of a few days open only their files.
+    Landing copies stay in the log, as they may come in different batches;
+    readers leave them out.  With ``by_day`` each batch is also split by the
+    day of the records, so that readers of a few days open only their files.
     """
 
     def __init__(self, spark: SparkSession, root: str, by_day: bool = False):
@@ -47,7 +48,7 @@ class RecordLog:
         """
         def write(batch: DataFrame, batch_id: int) -> None:
             for table in topics:
-                rows = sorted_out(batch.filter(F.col("__table") == table), SPEC_BY_TABLE[table])
+                rows = sorted_out(batch.filter(F.col("__table") == table), SPEC_BY_TABLE[table], distinct=False)
                 rows.withColumns({"usable": F.col("reason").isNull(), "day": F.to_date("timestamp")}).select(*rows.columns, *self.parts) \
                     .write.mode("overwrite").partitionBy(*self.parts).parquet(f"{self.root}/{table}/batch={batch_id}")
             if after_batch is not None:
@@ -66,11 +67,11 @@ class RecordLog:
         schema = schema.add("day", "date") if day else schema
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
 
-    def records(self, table: str, after: int = -1) -> DataFrame:
-        """Usable records from the batches after ``after``, each once."""
+    def records(self, table: str, after: int = -1, distinct: bool = True) -> DataFrame:
+        """Usable records from the batches after ``after``, each once unless ``distinct`` is false."""
         names = SPEC_BY_TABLE[table].names
-        rows = self._rows(table).filter(F.col("usable") & (F.col("batch") > after))
-        return rows.select("partition", "offset", "timestamp", *names).distinct()
+        rows = self._rows(table).filter(F.col("usable") & (F.col("batch") > after)).select("partition", "offset", "timestamp", *names)
+        return rows.distinct() if distinct else rows
 
     def split_at(self, table: str, batch: int, days: list[date] | None = None) -> tuple[DataFrame, DataFrame]:
         """Usable records that came before ``batch``, and those that it brought first; of a log by day.
@@ -95,8 +96,8 @@ class RecordLog:
             F.explode(F.array(F.to_date(F.col("timestamp") - reach), F.to_date(F.col("timestamp") + reach))).alias("day")) for t in tables]
         return [r.day for r in reduce(DataFrame.unionByName, near).distinct().collect()]
 
-    def postings(self, after: int = -1) -> DataFrame:
-        return signed_transactions(self.records("transaction_records", after), "drop")
+    def postings(self, after: int = -1, distinct: bool = True) -> DataFrame:
+        return signed_transactions(self.records("transaction_records", after, distinct), "drop")
 
     def set_aside(self, table: str) -> DataFrame:
         """Unusable records with their envelope and reason, each once."""
@@ -173,8 +174,11 @@ def overdrafts_kept(transactions: DataFrame, root: str, name: str = "overdraft_p
     alerts = UpsertTable(f"{root}/alerts", ["partition", "offset"], schema=StructType.fromDDL("partition int, offset long, accountId long, began_at timestamp"))
 
     def refresh(done: int, newest: int) -> None:
-        changed = log.postings(done).select("accountId").distinct()
-        found = overdraft_periods(running_balances(log.postings().join(changed, "accountId", "left_semi")))
+        changed = log.postings(done, distinct=False).select("accountId").distinct()
+        postings = log.postings(distinct=False).select("accountId", "timestamp", "partition", "offset", "signed")
+        if done >= 0:
+            postings = postings.join(changed, "accountId", "left_semi")
+        found = overdraft_periods(running_balances(postings, copies=True))
         periods.write_batch(found.withColumn("version", F.lit(newest).cast("long")), newest)
         # From here on readers see the new periods of these accounts, and only those.
         versions.write_batch(changed.withColumn("version", F.lit(newest).cast("long")), newest)

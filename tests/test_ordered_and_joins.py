@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ledgerstream.operators import ledger
 from ledgerstream.operators.joins import asof_join, interval_join, window_join
 from ledgerstream.operators.ordered import previous_row, running_aggregates, time_slice
 
@@ -124,3 +125,15 @@ def test_reduce_pairs_gives_one_report_per_statement(spark):
     ], "account_partition int, account_offset long, accountId long, userId long, balance double, signed double")
     got = sorted(tuple(r) for r in reduce_pairs(pairs).collect())
     assert got == [(100, 10, 70.0, 70.0, True), (100, 10, 71.0, 70.0, False), (100, 11, -20.0, -20.0, True)]
+
+
+def test_overdrafts_count_landing_copies_once_and_number_only_overdrawn_postings(spark, monkeypatch):
+    rows = [(7, T0 + dt.timedelta(hours=h), 0, h, amount) for h, amount in enumerate([5.0, -6.0, -1.0, 4.0, 1.0, 1.0])]
+    signed = spark.createDataFrame(rows + rows[:3], "accountId long, timestamp timestamp, partition int, offset long, signed double")
+    running = ledger.running_balances(signed, copies=True)
+    assert [r.runningBalance for r in running.orderBy("offset").collect()] == [5.0, -1.0, -2.0, 2.0, 3.0, 4.0]
+    numbered = []
+    plain = ledger.running_aggregate
+    monkeypatch.setattr(ledger, "running_aggregate", lambda df, *rest: numbered.append(df.count()) or plain(df, *rest))
+    assert [(r.offset, r.postings, r.lowestBalance) for r in ledger.overdraft_periods(running).collect()] == [(1, 2, -2.0)]
+    assert numbered == [3]
