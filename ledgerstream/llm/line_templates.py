@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerstream.llm.components import connected_components
 from ledgerstream.llm.staging import staged, text_key, unused_name
-from ledgerstream.llm.text_statistics import once, window_hashes, words
+from ledgerstream.llm.text_statistics import SPACES, once, window_hashes, words
 
 #: Levels of the tree below the token count.
 LEADING_TOKENS = 2
@@ -41,20 +41,21 @@ def _templates(tokens: Column, line: Column) -> Column:
     n = F.size(tokens)
     leaf = [n, *[F.get(tokens, F.lit(i)) for i in range(LEADING_TOKENS)]]
 
-    def without(part: int) -> Column:
-        rest = n - LEADING_TOKENS
-        begin = F.floor(rest * part / STRETCHES).cast("int") + LEADING_TOKENS
-        end = F.floor(rest * (part + 1) / STRETCHES).cast("int") + LEADING_TOKENS
-        return F.xxhash64(*leaf, F.lit(part), F.slice(tokens, LEADING_TOKENS + 1, begin - LEADING_TOKENS), F.slice(tokens, end + 1, n - end))
+    def stretch(part: int) -> Column:
+        begin, end = (F.floor((n - LEADING_TOKENS) * p / STRETCHES).cast("int") + LEADING_TOKENS for p in (part, part + 1))
+        return F.xxhash64(F.slice(tokens, begin + 1, end - begin))
 
-    return (F.when(n >= GENERAL_TOKENS, F.array(*[without(p) for p in range(STRETCHES)]))
+    def without_each(stretches: Column) -> Column:
+        return F.array(*[F.xxhash64(*leaf, F.lit(part), *[F.get(stretches, F.lit(p)) for p in range(STRETCHES) if p != part]) for part in range(STRETCHES)])
+
+    return (F.when(n >= GENERAL_TOKENS, once(F.array(*[stretch(p) for p in range(STRETCHES)]), without_each))
             .when(n >= LEAST_TOKENS, F.array(F.xxhash64(*leaf, tokens)))
             .when(line.rlike(r"\p{L}"), F.array(F.xxhash64(n, words(line)))).otherwise(F.array().cast("array<bigint>")))
 
 
 def _with_fields(text: Column) -> Column:
     """The text with every token that holds a digit as a variable field."""
-    return F.regexp_replace(text, r"(?<![^ \x09-\x0D])[^ \x09-\x0D0-9]*+[0-9][^ \x09-\x0D]*+", VARIABLE)
+    return F.regexp_replace(text, rf"(?<![^{SPACES}])[^{SPACES}0123456789]*+[0123456789][^{SPACES}]*+", VARIABLE)
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:

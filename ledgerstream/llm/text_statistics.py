@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"[ \x09-\x0D]+"
+#: ASCII white space, one by one: Java looks listed characters up in a table, which is several times as fast as ranges.
+SPACES = r" \t\n\x0B\f\r"
+SPACE = f"[{SPACES}]+"
 SYMBOLS = r"[#*$%&|<>]+"
 
 
@@ -32,7 +34,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def lines_with_words(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^ \x09-\x0D]"))
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
 
 
 def duplicate_lines(lines: Column) -> Column:
