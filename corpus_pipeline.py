@@ -44,7 +44,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, each piece with its place in a training sequence."""
-    return packing.pack_documents(docs)
+    # The workers of all stages are the same processes, so what this one keeps is memory that the others lack.
+    return packing.pack_documents(docs, remembered_words=200_000)
 
 
 STAGES = [

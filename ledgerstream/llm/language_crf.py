@@ -25,7 +25,9 @@ TABLE = 1 << 16
 #: Words of a training sequence.
 WINDOW = 24
 #: Characters of the texts that are labelled together: more take less time and more memory.
-GROUP_CHARACTERS = 8_000_000
+GROUP_CHARACTERS = 4_000_000
+#: Characters whose words are looked up together: this takes about 60 bytes for each.
+LOOKUP_CHARACTERS = 250_000
 #: Pieces of a long text that a model learns from.
 PIECES = 6
 _SPACE = np.zeros(256, bool)
@@ -98,7 +100,7 @@ class Model:
         parts, counts, at = [], [], 0
         while at < len(texts):
             end, size = at, 0
-            while end < len(texts) and (end == at or size + len(texts[end]) < 1_000_000):
+            while end < len(texts) and (end == at or size + len(texts[end]) < LOOKUP_CHARACTERS):
                 size += len(texts[end])
                 end += 1
             words = Words.of(texts[at:end])

@@ -35,16 +35,18 @@ class WordEncoder:
     are those of its words one after another.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.remembered_words = remembered_words
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [_lowered((t or "").encode()).split() for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = set().union(*split).difference(self.known)
+        used = set().union(*split)
+        if len(self.known) > self.remembered_words:
+            self.known = {w: self.known[w] for w in used if w in self.known}
+        new = used.difference(self.known)
         # A full stop or comma behind a plain letter is a token of its own, so such words need no encoding.
         ended = [w for w in new if w[-1:] in (b".", b",") and 97 <= w[-2:][0] <= 122]
         new = list((new.difference(ended) | {w[:-1] for w in ended} | {b".", b","}).difference(self.known))
@@ -62,16 +64,17 @@ def _lowered(text: bytes) -> bytes:
     return text if b"<|" in text else text.lower()
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
-def _encoder(path: str) -> WordEncoder:
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+def _encoder(path: str, remembered_words: int) -> WordEncoder:
+    if (path, remembered_words) not in _encoders:
+        _encoders[path, remembered_words] = WordEncoder(path, remembered_words)
+    return _encoders[path, remembered_words]
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = False,
+                 remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Pieces of every row of ``docs(doc_id, text)``: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
 
     A null or blank text is one piece that holds the end id alone. Rows that
@@ -83,8 +86,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Pieces leave text by text group, so that a task never holds the ids of a whole batch.
-        for part in text_chunks(batches, "text", 2_000_000):
-            rows = [(doc, n, ids[at:at + width]) for doc, ids in zip(part["doc_id"], _encoder(tokenizer).encode(part["text"].tolist()), strict=True)
+        for part in text_chunks(batches, "text", 1_000_000):
+            rows = [(doc, n, ids[at:at + width]) for doc, ids in zip(part["doc_id"], _encoder(tokenizer, remembered_words).encode(part["text"].tolist()), strict=True)
                     for ids in [ids + end] for n, at in enumerate(range(0, len(ids), width))]
             found = pd.DataFrame({"doc_id": [r[0] for r in rows], "piece": [r[1] for r in rows], "length": [len(r[2]) // 4 for r in rows],
                                   "ids_crc32": [zlib.crc32(r[2]) for r in rows]})
@@ -173,15 +176,17 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     return pieces.join(placed, "_piece").drop("_piece")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, with_ids: bool = True,
+                   remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Every document's pieces with their place in the packed sequences.
 
     ``tokenizer`` is a tokenizer file, by default the word-level one in the
     folder ``TOKENIZER_DIR``. Other columns than doc_id and text are ignored; no
-    rows give no rows.
+    rows give no rows. Workers keep the ids of about ``remembered_words`` words, at some 200
+    bytes each, also while they run later jobs; fewer words take more time.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack(token_pieces(docs, tokenizer, capacity, with_ids=with_ids), capacity)
+    return pack(token_pieces(docs, tokenizer, capacity, with_ids=with_ids, remembered_words=remembered_words), capacity)
 
 
 def packed_documents(spark, sf_dir: str) -> DataFrame:

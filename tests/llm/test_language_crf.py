@@ -1,6 +1,7 @@
 """Marginals against all label sequences, and accuracy on held-out and on mixed text."""
 
 import os
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -56,6 +57,16 @@ def test_learns_from_what_follows_a_header(spark):
     assert [model.languages[i] for i in found] == list(words)
 
 
+def test_many_texts_take_little_memory():
+    model = language_crf.fit(["the and of that", "der und die das"], ["en", "de"])
+    tracemalloc.start()
+    found, _ = model.identify(["the and of that " * 200, "der und die das " * 200] * 400)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [model.languages.index(x) for x in ("en", "de")] * 400
+    assert most < 50e6
+
+
 def test_odd_rows(spark):
     texts = [None, "", "123 $$$ \n", "der", "x" * 50_000, "the and of " * 20_000, "÷×", "é"]
     model = language_crf.fit(["the and of that", "der und die das"], ["en", "de"])

@@ -23,6 +23,14 @@ def test_ids_equal_direct_encoding(text):
     assert np.frombuffer(ENCODER.encode([text])[0], "<u4").tolist() == DIRECT.encode(text, add_special_tokens=False).ids
 
 
+def test_few_remembered_words_give_the_same_ids():
+    encoder = packing.WordEncoder(PATH, remembered_words=50)
+    for i in range(20):
+        text = " ".join(f"word{i * 20 + j}, and" for j in range(30))
+        assert encoder.encode([text]) == ENCODER.encode([text])
+        assert len(encoder.known) <= 50 + 2 * len(set(text.split())) + 2
+
+
 def test_every_length_is_placed_once_without_gaps():
     draw = random.Random(3)
     for lengths in ([], [10], [6, 6, 6, 6], [draw.randint(1, 100) for _ in range(3000)], [draw.choice((1, 49, 51, 100)) for _ in range(500)]):
