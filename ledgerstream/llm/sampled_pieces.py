@@ -39,13 +39,25 @@ HIGHEST_NOISE = 80.0
 _BYTES = 1 << 24
 
 
-def _noise(seed: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Standard Gumbel noise, a hash of seed and place."""
-    x = seed + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+def _placed(place: np.ndarray) -> np.ndarray:
+    """What a place adds to a seed; that of a sum of places is the sum of theirs."""
+    return place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _noise(x: np.ndarray) -> np.ndarray:
+    """Standard Gumbel noise, a hash of seeds with their places added; overwrites ``x``."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x = (x ^ x >> np.uint64(shift)) * np.uint64(factor)
-    uniform = ((x ^ x >> np.uint64(31)) >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54
-    return -np.log(-np.log(uniform))
+        x ^= x >> np.uint64(shift)
+        x *= np.uint64(factor)
+    x ^= x >> np.uint64(31)
+    x >>= np.uint64(11)
+    noise = x.astype(np.float64)
+    noise *= 2.0**-53
+    noise += 2.0**-54
+    for _ in range(2):
+        np.log(noise, out=noise)
+        np.negative(noise, out=noise)
+    return noise
 
 
 def _extended(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -73,13 +85,14 @@ class PieceSampler:
         self.weight = np.array([-sharpness * math.log(10 - self.processor.get_score(i)) for i in usable])
         self.pieces = np.array(usable, np.int32)
         self.bytes = np.array([self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
-        # Pieces by the hash of their characters: each is in one of two tables, at a place of its own.
-        hashes = np.zeros(len(pieces), np.uint64)
-        for row, piece in enumerate(pieces):
-            for c in piece:
-                hashes[row] = _extended(hashes[row:row + 1], np.array([ord(c)], np.uint32))[0]
+        # Pieces, then other beginnings of pieces, by the hash of their characters: each is in one of a few tables, at a place of its own.
+        strings = list(dict.fromkeys([*pieces, *(piece[:n] for piece in pieces for n in range(1, len(piece)))]))
+        hashes = np.zeros(len(strings), np.uint64)
+        for n in range(self.longest):
+            rows = np.flatnonzero([len(x) > n for x in strings])
+            hashes[rows] = _extended(hashes[rows], np.array([ord(strings[i][n]) for i in rows], np.uint32))
         self.tables = []
-        left = np.arange(len(pieces))
+        left = np.arange(len(strings))
         while len(left):
             table = np.full(1 << 20, -1, np.int32)
             places = _slot(hashes[left], len(self.tables))
@@ -89,7 +102,7 @@ class PieceSampler:
         self.hashes = hashes
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of the piece with each hash, or -1."""
+        """The row of the piece, or beginning of one, with each hash, or -1."""
         found = np.full(len(hashes), -1, np.int32)
         for turn, table in enumerate(self.tables):
             row = table[_slot(hashes, turn)]
@@ -107,11 +120,13 @@ class PieceSampler:
             at = at[inside]
             hashes = _extended(hashes[inside], codes[at + n - 1])
             row = self._find(hashes)
-            hit = row >= 0
+            hit = (row >= 0) & (row < len(self.pieces))
             edges.append((at[hit], self.pieces[row[hit]], np.full(int(hit.sum()), n, np.int32), self.weight[row[hit]]))
             if n == 1:
                 lost = ~hit
                 edges.append((at[lost], (codes[at[lost]] + _BYTES).astype(np.int32), np.full(int(lost.sum()), 1, np.int32), np.full(int(lost.sum()), 2 * self.weight.min())))
+            # Where no piece begins like this, none is longer.
+            at, hashes = at[row >= 0], hashes[row >= 0]
         degree = sum(np.bincount(e[0], minlength=len(codes)) for e in edges)
         # Nodes are laid out from the ends of the words to their beginnings.
         to_end = end - np.arange(len(codes))
@@ -159,7 +174,7 @@ class PieceSampler:
         owner = np.searchsorted(text_start + text_size, word_start, side="right")
         # Noise depends on the row and the place in its text, not on the rest of the batch.
         seeds = seeds.astype(np.uint64)
-        word_place = word_start - text_start[owner]
+        word_seed = seeds[owner] + _placed((word_start - text_start[owner]) * 4096)
 
         def edges_at(word: np.ndarray, at: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
             """All edges of the nodes at some places of words: whose, which, perturbed, and where each node's edges start."""
@@ -167,10 +182,11 @@ class PieceSampler:
             n = degree[node]
             starts = np.cumsum(n) - n
             whose = np.repeat(np.arange(len(at)), n)
-            edge = np.arange(len(whose)) + (first_edge[node] - starts)[whose]
-            # One number for each edge of the text: 64 for a character, and the edge's own.
-            place = (word_place[word] + at) * 64 - starts
-            return whose, edge, chance[edge] + _noise(seeds[owner[word]][whose], (place[whose] + np.arange(len(whose))) * 64 + turn), starts
+            edge = np.arange(len(whose)) + np.repeat(first_edge[node] - starts, n)
+            # One number for each edge and turn of the text: 64 edges for a character, and 64 turns for an edge.
+            value = _noise(np.repeat(word_seed[word] + _placed(at * 4096 - starts * 64 + turn), n) + _placed(np.arange(len(whose)) * 64))
+            value += chance[edge]
+            return whose, edge, value, starts
 
         def walk(word: np.ndarray, at: np.ndarray, chosen: np.ndarray, turn: int) -> None:
             """Follow the best edges from each place to the end of its word."""
@@ -187,7 +203,7 @@ class PieceSampler:
         paths = []
         found = [[] for _ in texts]
         alive = np.arange(len(texts))
-        ceiling = _noise(seeds, np.full(len(texts), 2**40))
+        ceiling = _noise(seeds + _placed(np.full(len(texts), 2**40)))
         source, branch, branch_edge = np.zeros(len(texts), np.int64), text_start.copy(), np.full(len(texts), -1)
         queue = [np.zeros(0, t) for t in (np.int64, np.float64, np.int64, np.int64, np.int64)]
         for turn in range(k):

@@ -64,6 +64,14 @@ def test_all_are_drawn_if_there_are_few():
         assert all(chance == 0 for _, _, chance in draws)
 
 
+def test_looks_no_further_than_pieces_begin(monkeypatch):
+    looked_up, find = [], SAMPLER._find
+    monkeypatch.setattr(SAMPLER, "_find", lambda hashes: looked_up.append(len(hashes)) or find(hashes))
+    text = "\U0001f4b6" * 1000
+    assert SAMPLER.decode(SAMPLER.sample([text], np.array([5]), 1)[0][0][0].tolist()) == text
+    assert sum(looked_up) < 1100
+
+
 def test_odd_rows(spark):
     texts = [None, "", "same text here", "long text of words " * 3000, "x" * 20_000]
     table = documents(spark, texts).union(documents(spark, {2: texts[2]}))
