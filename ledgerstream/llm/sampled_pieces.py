@@ -8,8 +8,9 @@ value is the largest below it; its best edge inherits the value, and the other
 edges wait in a queue with theirs, drawn under that ceiling. The noise is a
 hash of the row's key and the place in the text, so a row always gives the same draw.
 
-No piece runs on into the next word, so a word's part of the lattice is built once for
-all its occurrences in a batch, and the texts of a batch are searched together.
+A text falls into words where no piece holds both characters beside the gap. A word's part
+of the lattice is built once for all its occurrences and kept for later batches, up to a
+limit, and the texts of a batch are searched together.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -31,12 +32,16 @@ from sentencepiece import SentencePieceProcessor
 MODEL_FILE = "piece_bpe_32k.model"
 #: How the vocabulary writes a space.
 SPACE = "▁"
-#: Spaces open a word; pieces never join what stands before them.
-_WORD = regex.compile(" +[^ ]*|[^ ]+")
 #: No draw of noise in double precision lifts an edge by more than this.
 HIGHEST_NOISE = 80.0
 #: Stands for a character without a piece of its own, which is written as bytes.
 _BYTES = 1 << 24
+#: Words are forgotten once those kept have more characters than this.
+KEPT_CHARACTERS = 1_500_000
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
 def _placed(place: np.ndarray) -> np.ndarray:
@@ -44,12 +49,18 @@ def _placed(place: np.ndarray) -> np.ndarray:
     return place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _noise(x: np.ndarray) -> np.ndarray:
-    """Standard Gumbel noise, a hash of seeds with their places added; overwrites ``x``."""
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """64-bit hashes of numbers; overwrites ``x``."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         x ^= x >> np.uint64(shift)
         x *= np.uint64(factor)
     x ^= x >> np.uint64(31)
+    return x
+
+
+def _noise(x: np.ndarray) -> np.ndarray:
+    """Standard Gumbel noise, a hash of seeds with their places added; overwrites ``x``."""
+    x = _mixed(x)
     x >>= np.uint64(11)
     noise = x.astype(np.float64)
     noise *= 2.0**-53
@@ -65,6 +76,11 @@ def _extended(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (hashes + codes + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _pair(codes: np.ndarray) -> np.ndarray:
+    """A 20-bit hash of each character and the next one."""
+    return (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA77)) >> np.uint32(12)
+
+
 def _slot(hashes: np.ndarray, turn: int) -> np.ndarray:
     return (hashes >> np.uint64(44 - 9 * turn) & np.uint64((1 << 20) - 1)).astype(np.int64)
 
@@ -100,18 +116,62 @@ class PieceSampler:
             self.tables.append(table)
             left = left[table[places] != left]
         self.hashes = hashes
+        # Pairs of characters inside pieces; another pair with the same hash only makes a word longer.
+        self.joined = np.zeros(1 << 20, bool)
+        for piece in pieces:
+            self.joined[_pair(_codes(piece))] = True
+        self.steps = self.step_places = np.zeros(0, np.int64)
+        self._forget()
+
+    def _counted(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers below ``n``, and what that many edges add to a seed."""
+        if len(self.steps) < n:
+            self.steps = np.arange(n)
+            self.step_places = _placed(self.steps * 64)
+        return self.steps[:n], self.step_places[:n]
+
+    def _forget(self) -> None:
+        """Start without words."""
+        self.kinds = {}
+        self.kind_start = np.zeros(1, np.int64)
+        self.lattice = [np.zeros(0, t) for t in (np.int32, np.uint8, np.int32, np.int32, np.float64)]
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """The row of the piece, or beginning of one, with each hash, or -1."""
-        found = np.full(len(hashes), -1, np.int32)
-        for turn, table in enumerate(self.tables):
-            row = table[_slot(hashes, turn)]
-            found = np.where((row >= 0) & (self.hashes[row] == hashes), row, found)
+        found = self.tables[0][_slot(hashes, 0)]
+        # An empty place means that there is no such string; one taken by another string, that it may be in the next table.
+        other = np.flatnonzero((self.hashes[found] != hashes) & (found >= 0))
+        for turn, table in enumerate(self.tables[1:], 1):
+            found[other] = table[_slot(hashes[other], turn)]
+            other = other[(self.hashes[found[other]] != hashes[other]) & (found[other] >= 0)]
+        found[other] = -1
         return found
 
+    def _numbered(self, text: str, codes: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The number of each word of a text, by a hash of its characters and their places; new words get their lattices."""
+        if self.kind_start[-1] > KEPT_CHARACTERS:
+            self._forget()
+        place = np.arange(len(codes)) - np.repeat(start, size)
+        hashes = np.add.reduceat(_mixed(_placed(place + 1) + codes), start) if len(start) else np.zeros(0, np.uint64)
+        hashes, which = np.unique(hashes, return_inverse=True)
+        kind = np.fromiter(map(self.kinds.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
+        new = np.flatnonzero(kind < 0)
+        if len(new):
+            kind[new] = len(self.kinds) + np.arange(len(new))
+            some = np.empty(len(hashes), np.int64)
+            some[which] = np.arange(len(start))
+            start, size = start[some[new]], size[some[new]]
+            first, *rest = self._lattices([text[a:b] for a, b in zip(start.tolist(), (start + size).tolist(), strict=True)])
+            for kept, more in zip(self.lattice, (first + len(self.lattice[2]), *rest), strict=True):
+                kept.resize(len(kept) + len(more), refcheck=False)
+                kept[len(kept) - len(more):] = more
+            self.kind_start = np.r_[self.kind_start, self.kind_start[-1] + np.cumsum(size)]
+            self.kinds.update(zip(hashes[new].tolist(), kind[new].tolist(), strict=True))
+        return kind[which]
+
     def _lattices(self, words: list[str]) -> tuple[np.ndarray, ...]:
         """For each character its first edge and number of edges; for each edge the piece, its length and its log probability given the node."""
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        codes = _codes("".join(words))
         size = np.fromiter(map(len, words), np.int64, len(words))
         end = np.repeat(np.cumsum(size), size)
         at, hashes, edges = np.arange(len(codes)), np.zeros(len(codes), np.uint64), []
@@ -124,7 +184,8 @@ class PieceSampler:
             edges.append((at[hit], self.pieces[row[hit]], np.full(int(hit.sum()), n, np.int32), self.weight[row[hit]]))
             if n == 1:
                 lost = ~hit
-                edges.append((at[lost], (codes[at[lost]] + _BYTES).astype(np.int32), np.full(int(lost.sum()), 1, np.int32), np.full(int(lost.sum()), 2 * self.weight.min())))
+                code = codes[at[lost]]
+                edges.append((at[lost], np.where(code < 128, self.bytes[code & 127], (code + _BYTES).astype(np.int32)), np.full(int(lost.sum()), 1, np.int32), np.full(int(lost.sum()), 2 * self.weight.min())))
             # Where no piece begins like this, none is longer.
             at, hashes = at[row >= 0], hashes[row >= 0]
         degree = sum(np.bincount(e[0], minlength=len(codes)) for e in edges)
@@ -158,47 +219,53 @@ class PieceSampler:
         """Up to ``k`` distinct segmentations of each text: ids, log probability and log chance of being drawn."""
         # As in the processor, a space is put before the text.
         texts = [" " + t if t else "" for t in texts]
-        words = [w for t in texts for w in _words(t)]
-        kinds = dict.fromkeys(words)
-        kinds = dict(zip(kinds, range(len(kinds)), strict=True))
-        first_edge, degree, piece, length, chance = self._lattices(list(kinds))
-        kind_size = np.fromiter(map(len, kinds), np.int64, len(kinds))
-        kind_start = np.cumsum(kind_size) - kind_size
-        kind = np.fromiter(map(kinds.__getitem__, words), np.int64, len(words))
-        size = kind_size[kind]
-        first_node = kind_start[kind]
-        word_start = np.cumsum(size) - size
-        total = int(size.sum())
         text_size = np.array([len(t) for t in texts], np.int64)
         text_start = np.cumsum(text_size) - text_size
+        joined = "".join(texts)
+        total = len(joined)
+        codes = _codes(joined)
+        opens = np.ones(total, bool)
+        opens[1:] = ~self.joined[_pair(codes)]
+        opens[text_start[text_size > 0]] = True
+        word_start = np.flatnonzero(opens)
+        word_of = np.cumsum(opens) - 1
+        size = np.diff(word_start, append=total)
+        kind = self._numbered(joined, codes, word_start, size)
+        first_edge, degree, piece, length, chance = self.lattice
+        first_node = self.kind_start[kind]
         owner = np.searchsorted(text_start + text_size, word_start, side="right")
         # Noise depends on the row and the place in its text, not on the rest of the batch.
         seeds = seeds.astype(np.uint64)
         word_seed = seeds[owner] + _placed((word_start - text_start[owner]) * 4096)
 
-        def edges_at(word: np.ndarray, at: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-            """All edges of the nodes at some places of words: whose, which, perturbed, and where each node's edges start."""
-            node = first_node[word] + at
-            n = degree[node]
+        def edges_at(node: np.ndarray, seed: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            """All edges of some nodes with their seeds: how many each has, where they start, which they are, and perturbed."""
+            n = degree[node].astype(np.int64)
             starts = np.cumsum(n) - n
-            whose = np.repeat(np.arange(len(at)), n)
-            edge = np.arange(len(whose)) + np.repeat(first_edge[node] - starts, n)
+            nth, added = self._counted(int(n.sum()))
+            edge = np.repeat(first_edge[node] - starts, n)
+            edge += nth
             # One number for each edge and turn of the text: 64 edges for a character, and 64 turns for an edge.
-            value = _noise(np.repeat(word_seed[word] + _placed(at * 4096 - starts * 64 + turn), n) + _placed(np.arange(len(whose)) * 64))
+            value = np.repeat(seed + _placed(turn - starts * 64), n)
+            value += added
+            value = _noise(value)
             value += chance[edge]
-            return whose, edge, value, starts
+            return n, starts, edge, value
 
         def walk(word: np.ndarray, at: np.ndarray, chosen: np.ndarray, turn: int) -> None:
             """Follow the best edges from each place to the end of its word."""
-            while len(word):
-                whose, edge, value, starts = edges_at(word, at, turn)
-                hit = np.flatnonzero(value == np.maximum.reduceat(value, starts)[whose])
-                if len(hit) > len(word):
-                    hit = hit[np.r_[True, whose[hit][1:] != whose[hit][:-1]]]
-                chosen[word_start[word] + at] = edge[hit]
-                at = at + length[edge[hit]]
-                inside = at < size[word]
-                word, at = word[inside], at[inside]
+            node, place, left, seed = first_node[word] + at, word_start[word] + at, size[word] - at, word_seed[word] + _placed(at * 4096)
+            while len(node):
+                n, starts, edge, value = edges_at(node, seed, turn)
+                hit = np.flatnonzero(value == np.repeat(np.maximum.reduceat(value, starts), n))
+                if len(hit) > len(node):
+                    hit = hit[np.searchsorted(hit, starts)]
+                best = edge[hit]
+                chosen[place] = best
+                step = length[best]
+                inside = np.flatnonzero(step < left)
+                step = step[inside]
+                node, place, left, seed = node[inside] + step, place[inside] + step, left[inside] - step, seed[inside] + _placed(step.astype(np.int64) * 4096)
 
         paths = []
         found = [[] for _ in texts]
@@ -218,7 +285,7 @@ class PieceSampler:
                 chosen[old] = np.choose(np.repeat(source, kept), [p[old] for p in paths])
                 chosen[branch[alive]] = branch_edge[alive]
                 fresh[alive] = branch[alive] + length[branch_edge[alive]]
-                word = np.searchsorted(word_start, branch[alive], side="right") - 1
+                word = word_of[branch[alive]]
                 at = fresh[alive] - word_start[word]
                 inside = at < size[word]
                 walk(word[inside], at[inside], chosen, turn)
@@ -228,28 +295,37 @@ class PieceSampler:
             on = np.flatnonzero(chosen >= 0)
             gained = np.r_[0.0, np.cumsum(chance[chosen[on]])]
             begins = np.searchsorted(on, np.r_[text_start, total])
+            ids = piece[chosen[on]]
             for t in alive:
-                found[t].append((chosen[on[begins[t]:begins[t + 1]]], gained[begins[t + 1]] - gained[begins[t]]))
+                found[t].append((self._ids(ids[begins[t]:begins[t + 1]]), gained[begins[t + 1]] - gained[begins[t]]))
             # The edges not taken join the queue; those too far down cannot come up any more.
             text = np.repeat(np.arange(len(texts)), np.diff(begins))
             before = gained[:-1] - gained[begins[text]]
-            near = np.flatnonzero((before > -HIGHEST_NOISE - 40 * k) & (on >= fresh[text]))
-            if len(near):
-                place, before, text = on[near], before[near], text[near]
-                word = np.searchsorted(word_start, place, side="right") - 1
-                whose, edge, value, starts = edges_at(word, place - word_start[word], turn)
-                best = np.maximum.reduceat(value, starts)[whose]
-                rest = edge != chosen[place][whose]
-                whose, edge, value, best = whose[rest], edge[rest], value[rest], best[rest]
-                top = ceiling[text[whose]]
-                gap = top - before[whose] - value + np.log1p(-np.exp(np.minimum(value - best, -1e-16)))
+            # Dealt into k + 1 hands, a text's edges have at least k + 1 values from the lowest best hand on; less can't win.
+            hands = np.full((len(texts), k + 1), -np.inf)
+            for high, low in ((np.inf, -8), (-8, -HIGHEST_NOISE - 40 * k)):
+                near = np.flatnonzero((before <= high) & (before > low) & (on >= fresh[text]))
+                if not len(near):
+                    continue
+                place, node_before, node_text = on[near], before[near], text[near]
+                word = word_of[place]
+                at = place - word_start[word]
+                n, starts, edge, value = edges_at(first_node[word] + at, word_seed[word] + _placed(at * 4096), turn)
+                best = np.maximum.reduceat(value, starts)
+                value[starts + chosen[place] - edge[starts]] = -np.inf
+                # Only edges this close to their node's best can pass the lowest hand.
+                top, least = ceiling[node_text], hands.min(axis=1)[node_text]
+                reach = np.nan_to_num(np.expm1(top - least) * np.exp(node_before + best - top), nan=np.inf, posinf=np.inf)
+                rest = np.flatnonzero(value > np.repeat(best - 1.001 * reach - 1e-9, n))
+                whose = np.searchsorted(starts, rest, side="right") - 1
+                edge, value, owners = edge[rest], value[rest], node_text[whose]
+                top = ceiling[owners]
+                gap = top - node_before[whose] - value + np.log1p(-np.exp(np.minimum(value - best[whose], -1e-16)))
                 under = top - np.maximum(gap, 0) - np.log1p(np.exp(-np.abs(gap)))
-                # Dealt into k + 1 hands, a text's edges have at least k + 1 values from the lowest best hand on; less can't win.
-                hands = np.full((len(texts), k + 1), -np.inf)
-                np.maximum.at(hands, (text[whose], np.arange(len(whose)) % (k + 1)), under)
-                able = under >= hands.min(axis=1)[text[whose]]
+                np.maximum.at(hands, (owners, np.arange(len(whose)) % (k + 1)), under)
+                able = under >= hands.min(axis=1)[owners]
                 whose, edge, under = whose[able], edge[able], under[able]
-                queue = [np.r_[q, new] for q, new in zip(queue, (text[whose], under, np.full(len(whose), turn), place[whose], edge), strict=True)]
+                queue = [np.r_[q, new] for q, new in zip(queue, (node_text[whose], under, np.full(len(whose), turn), place[whose], edge), strict=True)]
             order = np.lexsort((-queue[1], queue[0]))
             queue = [q[order] for q in queue]
             rank = np.arange(len(order)) - np.searchsorted(queue[0], queue[0])
@@ -258,26 +334,27 @@ class PieceSampler:
             ceiling = np.full(len(texts), -np.inf)
             ceiling[alive], source[alive], branch[alive], branch_edge[alive] = (q[head] for q in queue[1:])
             queue = [q[(rank > 0) & (rank <= k)] for q in queue]
-        return [[(self._ids(piece[edges]), float(p), _log_inclusion(p - last)) for edges, p in rows] for rows, last in zip(found, ceiling, strict=True)]
+        return [[(ids, float(p), _log_inclusion(p - last)) for ids, p in rows] for rows, last in zip(found, ceiling, strict=True)]
 
     def _ids(self, pieces: np.ndarray) -> np.ndarray:
         """Piece ids, with bytes for characters that have no piece."""
-        single = (pieces >= _BYTES) & (pieces < _BYTES + 128)
-        if single.any():
-            pieces = np.where(single, self.bytes[np.where(single, pieces - _BYTES, 0)], pieces)
         if pieces.max(initial=0) < _BYTES:
             return pieces
-        return np.concatenate([self.bytes[list(chr(p - _BYTES).encode())] if p >= _BYTES else [p] for p in pieces.tolist()]).astype(np.int32)
+        lost = pieces >= _BYTES
+        code = pieces[lost] - _BYTES
+        n = np.ones(len(pieces), np.int64)
+        n[lost] = 2 + (code >= 0x800) + (code >= 0x10000)
+        ids = np.repeat(pieces, n)
+        ids[np.repeat(lost, n)] = self.bytes[np.frombuffer("".join(map(chr, code.tolist())).encode(), np.uint8)]
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of any segmentation."""
         return self.processor.decode(ids)
 
-
-def _words(text: str) -> list[str]:
-    if "  " in text or "\0" in text:
-        return _WORD.findall(text)
-    return text.replace(" ", "\0 ").split("\0")[1:]
+    def decode_all(self, rows: list[np.ndarray]) -> list[str]:
+        """The text of each of one or more segmentations."""
+        return self.processor.decode(rows, num_threads=1)
 
 
 def _log_inclusion(above: float) -> float:
@@ -312,9 +389,10 @@ def sample_segmentations(docs: DataFrame, row_key: Column, k: int = 2, model: st
             # Results leave piece by piece, so that a task never holds those of a whole batch.
             for part in text_chunks([batch.fillna({"text": ""})], "text", 500_000):
                 drawn = sampler.sample(part["text"].tolist(), part["seed"].to_numpy(), k)
-                rows = [(doc, n, *draw, sampler.decode(draw[0].tolist()) == text)
-                        for doc, text, draws in zip(part["doc_id"], part["text"], drawn, strict=True) for n, draw in enumerate(draws, 1)]
-                yield pd.DataFrame(rows, columns=["doc_id", "sample", "ids", "log_probability", "log_inclusion", "reads_back"])
+                rows = [(doc, n, *draw, text) for doc, text, draws in zip(part["doc_id"], part["text"], drawn, strict=True) for n, draw in enumerate(draws, 1)]
+                found = pd.DataFrame(rows, columns=["doc_id", "sample", "ids", "log_probability", "log_inclusion", "reads_back"])
+                found["reads_back"] = [a == b for a, b in zip(sampler.decode_all(found["ids"].tolist()), found["reads_back"], strict=True)]
+                yield found
 
     # doc_id travels as a string, since pandas turns whole numbers into floats where some are null.
     found = docs.select(F.col("doc_id").cast("string"), "text", F.xxhash64(row_key).alias("seed")).mapInPandas(

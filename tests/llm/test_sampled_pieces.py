@@ -72,6 +72,28 @@ def test_looks_no_further_than_pieces_begin(monkeypatch):
     assert sum(looked_up) < 1100
 
 
+def test_known_words_are_not_looked_up_again(monkeypatch):
+    sampler = PieceSampler(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    looked_up, find = [], sampler._find
+    monkeypatch.setattr(sampler, "_find", lambda hashes: looked_up.append(len(hashes)) or find(hashes))
+    sampler.sample(["the word, then another word"], np.array([1]), 2)
+    assert sum(looked_up) > 0
+    looked_up.clear()
+    sampler.sample(["another word, then the word"], np.array([2]), 2)
+    assert not looked_up
+
+
+def test_draws_do_not_depend_on_the_rest_of_the_batch_or_kept_words(monkeypatch):
+    texts = ["the word, then another word " * 30, "", "漢字 and 💶 in\n\tone text!!", "x" * 300, "a", "ÀÉ  two  spaces " * 9]
+    seeds = np.arange(len(texts)) + 5
+    together = SAMPLER.sample(texts, seeds, 4)
+    monkeypatch.setattr("ledgerstream.llm.sampled_pieces.KEPT_CHARACTERS", 20)
+    for text, seed, draws in zip(texts, seeds, together, strict=True):
+        alone = SAMPLER.sample([text], np.array([seed]), 4)[0]
+        assert [ids.tolist() for ids, _, _ in alone] == [ids.tolist() for ids, _, _ in draws]
+        assert SAMPLER.kind_start[-1] <= 20 + len(text) + 1
+
+
 def test_odd_rows(spark):
     texts = [None, "", "same text here", "long text of words " * 3000, "x" * 20_000]
     table = documents(spark, texts).union(documents(spark, {2: texts[2]}))
