@@ -22,6 +22,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -383,19 +384,25 @@ def sample_segmentations(docs: DataFrame, row_key: Column, k: int = 2, model: st
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
-    def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(path)
         for batch in batches:
             # Results leave piece by piece, so that a task never holds those of a whole batch.
-            for part in text_chunks([batch.fillna({"text": ""})], "text", 500_000):
+            for part in text_chunks([batch.to_pandas().fillna({"text": ""})], "text", 500_000):
                 drawn = sampler.sample(part["text"].tolist(), part["seed"].to_numpy(), k)
-                rows = [(doc, n, *draw, text) for doc, text, draws in zip(part["doc_id"], part["text"], drawn, strict=True) for n, draw in enumerate(draws, 1)]
-                found = pd.DataFrame(rows, columns=["doc_id", "sample", "ids", "log_probability", "log_inclusion", "reads_back"])
-                found["reads_back"] = [a == b for a, b in zip(sampler.decode_all(found["ids"].tolist()), found["reads_back"], strict=True)]
-                yield found
+                docs, numbers, texts, draws = zip(*((doc, n, text, draw) for doc, text, draws in zip(part["doc_id"], part["text"], drawn, strict=True)
+                                                    for n, draw in enumerate(draws, 1)), strict=True)
+                ids, log_probability, log_inclusion = zip(*draws, strict=True)
+                # Arrow takes the ids as one array; as a column of arrays, pandas would hand them over one by one.
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(docs, pa.string()), pa.array(numbers, pa.int32()), pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                    pa.array(log_probability, pa.float64()), pa.array(log_inclusion, pa.float64()),
+                    pa.array([a == b for a, b in zip(sampler.decode_all(list(ids)), texts, strict=True)]),
+                ], ["doc_id", "sample", "ids", "log_probability", "log_inclusion", "reads_back"])
 
     # doc_id travels as a string, since pandas turns whole numbers into floats where some are null.
-    found = docs.select(F.col("doc_id").cast("string"), "text", F.xxhash64(row_key).alias("seed")).mapInPandas(
+    found = docs.select(F.col("doc_id").cast("string"), "text", F.xxhash64(row_key).alias("seed")).mapInArrow(
         sampled, "doc_id string, sample int, ids array<int>, log_probability double, log_inclusion double, reads_back boolean")
     return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 

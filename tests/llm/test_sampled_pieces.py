@@ -108,6 +108,12 @@ def test_odd_rows(spark):
     assert sample_segmentations(documents(spark, []), F.col("doc_id")).count() == 0
 
 
+def test_ids_leave_as_one_array(spark):
+    """Handing them over one by one takes longer than drawing them."""
+    found = sample_segmentations(documents(spark, ["same text here"]), F.col("doc_id"))
+    assert "MapInArrow" in found._jdf.queryExecution().toString()
+
+
 def test_decoding_reads_the_texts_back(spark):
     texts = {1: "same text here", 2: "漢字 and 💶 in one text", 3: "", 4: None}
     found = decode_segmentations(sample_segmentations(documents(spark, texts), F.col("doc_id"), 3)).collect()
